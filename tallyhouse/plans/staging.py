@@ -1,6 +1,7 @@
 """Staging: key, clean and type the current raw tables, one row per raw row.
 
-Each staging table is a single projection over its raw table: no filter, no
+``keep`` names extra raw columns to carry through unchanged (used when
+staging versioned history).  Each staging table is a single projection over its raw table: no filter, no
 join and no shuffle.  Foreign keys are re-hashed from the natural key rather
 than looked up, which is what keeps staging shuffle-free.
 """
@@ -25,7 +26,7 @@ STG_ORDER_ITEMS_COLUMNS = [
 ]
 
 
-def stage_customers(raw_customers: DataFrame) -> DataFrame:
+def stage_customers(raw_customers: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw_customers.select(
         surrogate_key("customer_id").alias("customer_sk"),
         F.col("customer_id").cast("bigint").alias("customer_id"),
@@ -35,10 +36,11 @@ def stage_customers(raw_customers: DataFrame) -> DataFrame:
         upper_trim("country").alias("country_code"),
         F.col("signed_up_at").cast("timestamp_ntz").alias("signed_up_at"),
         F.col("load_id"),
+        *keep,
     )
 
 
-def stage_orders(raw_orders: DataFrame) -> DataFrame:
+def stage_orders(raw_orders: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return raw_orders.select(
         surrogate_key("order_id").alias("order_sk"),
         surrogate_key("customer_id").alias("customer_sk"),
@@ -47,10 +49,11 @@ def stage_orders(raw_orders: DataFrame) -> DataFrame:
         F.col("ordered_at").cast("timestamp_ntz").alias("ordered_at"),
         lower_trim("status").alias("status"),
         F.col("load_id"),
+        *keep,
     )
 
 
-def stage_order_items(raw_items: DataFrame) -> DataFrame:
+def stage_order_items(raw_items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed order lines.
 
     ``line_total`` is computed from the *raw* double price and quantity in
@@ -70,4 +73,5 @@ def stage_order_items(raw_items: DataFrame) -> DataFrame:
         to_int(qty).alias("quantity"),
         to_cents(price * qty.cast("double")).alias("line_total"),
         F.col("load_id"),
+        *keep,
     )
