@@ -114,3 +114,32 @@ class ShopModels:
     @cached_property
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.stg_orders, self.stg_order_items)
+
+
+# ---- reference SQL ------------------------------------------------------------
+# The same layers written as plain SQL over the source tables (DuckDB dialect),
+# used by the tests as an independent statement of what each layer returns.
+
+COUNTING_LOADS_SQL = "SELECT load_id FROM load_runs WHERE status = 'completed'"
+
+
+def _raw_state_sql(table: str, key: str, columns: str) -> str:
+    return f"""
+SELECT {columns}
+FROM {table}
+WHERE load_id IN ({COUNTING_LOADS_SQL})
+QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_id DESC) = 1
+"""
+
+
+RAW_CUSTOMERS_STATE_SQL = _raw_state_sql(
+    "shop_customers", "customer_id",
+    "customer_id, email, first_name, last_name, country, signed_up_at, load_id",
+)
+RAW_ORDERS_STATE_SQL = _raw_state_sql(
+    "shop_orders", "order_id", "order_id, customer_id, ordered_at, status, channel, load_id"
+)
+RAW_ORDER_ITEMS_STATE_SQL = _raw_state_sql(
+    "shop_order_items", "order_item_id",
+    "order_item_id, order_id, sku, product_name, unit_price, quantity, load_id",
+)
