@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
-from tallyhouse.operators import quality
-from tallyhouse.plans import marts, reports
-from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, STAGING_TABLES, ShopModels
+from tallyhouse.plans import checks, marts, reports
+from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, publish_table, publish_view
 
 
@@ -97,27 +96,17 @@ def customer_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def check_suite(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the declared checks on the staging tables and write the check report."""
-    m = _models(spark, source_dir)
-    suite = quality.check_suite(m.staging_tables(), m.quality_rules)
-    return publish_table(suite, "check_report", AUDIT_DB)
+    return publish_table(checks.check_suite(_models(spark, source_dir)), "check_report", AUDIT_DB)
 
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
-    m = _models(spark, source_dir)
-    return quality.not_null_violation_rows(m.staging_tables(), m.quality_rules, STAGING_TABLES)
+    """Each staging row breaking a declared not-null check, keyed by its natural key."""
+    return checks.not_null_violations(_models(spark, source_dir))
 
 
 def mart_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which marts may be rebuilt given the current check results."""
-    m = _models(spark, source_dir)
-    return _gate(m)
-
-
-def _gate(m: ShopModels, suite: DataFrame | None = None) -> DataFrame:
-    if suite is None:
-        suite = quality.check_suite(m.staging_tables(), m.quality_rules)
-    with_refs = suite.join(m.quality_rules.select("rule_id", "ref_table"), "rule_id")
-    return quality.mart_gate(with_refs, MART_INPUTS)
+    return checks.mart_gate(_models(spark, source_dir))
 
 
 # ---- reports ---------------------------------------------------------------------------------

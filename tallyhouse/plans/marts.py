@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import customer_status, money_sum, month_start, year_start, zero_if_null
+from tallyhouse.plans.staging import STG_CUSTOMERS_SQL, STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL
 
 DIM_CUSTOMERS_COLUMNS = [
     "customer_sk", "customer_id", "email", "first_name", "last_name", "country_code",
@@ -107,3 +108,51 @@ def customer_status_report(dim: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("customers"))
         .orderBy(F.desc("customers"), F.asc("customer_status"))
     )
+
+
+# ---- reference SQL (DuckDB dialect) -------------------------------------------
+
+DIM_CUSTOMERS_SQL = f"""
+WITH stg_customers AS ({STG_CUSTOMERS_SQL}),
+     stg_orders AS ({STG_ORDERS_SQL}),
+     per_customer AS (
+       SELECT customer_sk, count(*) AS n,
+              count(*) FILTER (WHERE status = 'completed') AS n_completed,
+              count(*) FILTER (WHERE status = 'cancelled') AS n_cancelled,
+              min(ordered_at) AS first_at, max(ordered_at) AS last_at
+       FROM stg_orders GROUP BY customer_sk)
+SELECT c.customer_sk, c.customer_id, c.email, c.first_name, c.last_name, c.country_code,
+       c.signed_up_at,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS total_orders,
+       CAST(coalesce(p.n_completed, 0) AS BIGINT) AS completed_orders,
+       CAST(coalesce(p.n_cancelled, 0) AS BIGINT) AS cancelled_orders,
+       p.first_at AS first_ordered_at, p.last_at AS last_ordered_at,
+       CASE WHEN p.n IS NULL THEN 'never_ordered'
+            WHEN p.n_completed > 0 THEN 'active' ELSE 'inactive' END AS customer_status,
+       c.load_id
+FROM stg_customers c LEFT JOIN per_customer p ON c.customer_sk = p.customer_sk
+"""
+
+FCT_ORDERS_SQL = f"""
+WITH stg_orders AS ({STG_ORDERS_SQL}),
+     stg_order_items AS ({STG_ORDER_ITEMS_SQL}),
+     per_order AS (
+       SELECT order_sk, count(*) AS n, sum(quantity) AS units, sum(line_total) AS money
+       FROM stg_order_items GROUP BY order_sk)
+SELECT o.order_sk, o.customer_sk, o.order_id, o.customer_id, o.ordered_at, o.status,
+       CAST(coalesce(p.n, 0) AS BIGINT) AS item_count,
+       CAST(coalesce(p.units, 0) AS BIGINT) AS total_quantity,
+       CAST(coalesce(p.money, 0) AS DECIMAL(38,2)) AS order_total,
+       CAST(o.ordered_at AS DATE) AS ordered_date,
+       CAST(date_trunc('month', o.ordered_at) AS TIMESTAMP) AS ordered_month,
+       CAST(date_trunc('year', o.ordered_at) AS TIMESTAMP) AS ordered_year,
+       o.load_id
+FROM stg_orders o LEFT JOIN per_order p ON o.order_sk = p.order_sk
+"""
+
+CUSTOMER_STATUS_REPORT_SQL = f"""
+SELECT customer_status, count(*) AS customers
+FROM ({DIM_CUSTOMERS_SQL}) dim_customers
+GROUP BY customer_status
+ORDER BY customers DESC, customer_status ASC
+"""

@@ -12,8 +12,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.loads import counting_rows, latest_per_key
+from tallyhouse.operators.loads import counting_rows
 from tallyhouse.plans import marts, staging
+from tallyhouse.plans.raw import raw_state
 from tallyhouse.sources.tables import read_source
 
 # Source tables of the shop and the natural key of each.
@@ -64,25 +65,19 @@ class ShopModels:
     # ---- raw state ---------------------------------------------------------
 
     def raw(self, entity: str) -> DataFrame:
-        return latest_per_key(self.counting(entity), [SHOP_TABLES[entity][1]])
+        return raw_state(self.counting(entity), entity, SHOP_TABLES[entity][1])
 
     @cached_property
     def raw_customers(self) -> DataFrame:
-        return self.raw("customers").select(
-            "customer_id", "email", "first_name", "last_name", "country", "signed_up_at", "load_id"
-        )
+        return self.raw("customers")
 
     @cached_property
     def raw_orders(self) -> DataFrame:
-        return self.raw("orders").select(
-            "order_id", "customer_id", "ordered_at", "status", "channel", "load_id"
-        )
+        return self.raw("orders")
 
     @cached_property
     def raw_order_items(self) -> DataFrame:
-        return self.raw("order_items").select(
-            "order_item_id", "order_id", "sku", "product_name", "unit_price", "quantity", "load_id"
-        )
+        return self.raw("order_items")
 
     # ---- staging -----------------------------------------------------------
 
@@ -115,31 +110,3 @@ class ShopModels:
     def fct_orders(self) -> DataFrame:
         return marts.fct_orders(self.stg_orders, self.stg_order_items)
 
-
-# ---- reference SQL ------------------------------------------------------------
-# The same layers written as plain SQL over the source tables (DuckDB dialect),
-# used by the tests as an independent statement of what each layer returns.
-
-COUNTING_LOADS_SQL = "SELECT load_id FROM load_runs WHERE status = 'completed'"
-
-
-def _raw_state_sql(table: str, key: str, columns: str) -> str:
-    return f"""
-SELECT {columns}
-FROM {table}
-WHERE load_id IN ({COUNTING_LOADS_SQL})
-QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY load_id DESC) = 1
-"""
-
-
-RAW_CUSTOMERS_STATE_SQL = _raw_state_sql(
-    "shop_customers", "customer_id",
-    "customer_id, email, first_name, last_name, country, signed_up_at, load_id",
-)
-RAW_ORDERS_STATE_SQL = _raw_state_sql(
-    "shop_orders", "order_id", "order_id, customer_id, ordered_at, status, channel, load_id"
-)
-RAW_ORDER_ITEMS_STATE_SQL = _raw_state_sql(
-    "shop_order_items", "order_item_id",
-    "order_item_id, order_id, sku, product_name, unit_price, quantity, load_id",
-)

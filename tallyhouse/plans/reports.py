@@ -14,14 +14,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import money_sum, money_zero, month_start
 from tallyhouse.operators import quality
+from tallyhouse.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
+from tallyhouse.plans.raw import RAW_ORDER_ITEMS_STATE_SQL, RAW_ORDERS_STATE_SQL
+from tallyhouse.plans.staging import STG_CUSTOMERS_SQL, STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL, trim_sql
 
 ACCEPTED_STATUSES = ("completed", "pending", "cancelled")
 
-_is_completed = F.col("status") == "completed"
+
+def _is_completed():
+    return F.col("status") == "completed"
 
 
 def _completed_money(total_col: str = "order_total"):
-    return F.coalesce(money_sum(F.when(_is_completed, F.col(total_col))), money_zero())
+    return F.coalesce(money_sum(F.when(_is_completed(), F.col(total_col))), money_zero())
 
 
 # ---- order fact reports -------------------------------------------------------
@@ -38,7 +43,7 @@ def monthly_revenue_by_status(fct: DataFrame) -> DataFrame:
 def daily_order_summary(fct: DataFrame) -> DataFrame:
     return fct.groupBy("ordered_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(_is_completed).alias("completed_orders"),
+        F.count_if(_is_completed()).alias("completed_orders"),
         _completed_money().alias("completed_revenue"),
     )
 
@@ -67,7 +72,7 @@ def _orders_by_customer(fct: DataFrame) -> DataFrame:
     """Per customer id: orders, completed orders and completed money (pre-join rollup)."""
     return fct.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(_is_completed).alias("completed_orders"),
+        F.count_if(_is_completed()).alias("completed_orders"),
         _completed_money().alias("completed_revenue"),
     )
 
@@ -93,7 +98,7 @@ def top_customers_by_spend(fct: DataFrame, dim: DataFrame, k: int = 100) -> Data
     small merge; only ``k`` rows per partition ever move.
     """
     spend = (
-        fct.where(_is_completed & F.col("customer_id").isNotNull())
+        fct.where(_is_completed() & F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(money_sum("order_total").alias("spend"), F.count(F.lit(1)).alias("orders"))
         .join(dim.select("customer_id", "email"), "customer_id")
@@ -109,7 +114,7 @@ def channel_summary(fct_with_channel: DataFrame) -> DataFrame:
     """Orders and completed money per normalised sales channel (null is its own group)."""
     return fct_with_channel.groupBy("channel").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.count_if(_is_completed).alias("completed_orders"),
+        F.count_if(_is_completed()).alias("completed_orders"),
         _completed_money().alias("completed_revenue"),
     )
 
@@ -296,3 +301,136 @@ def approx_top_skus(stg_items: DataFrame, k: int = 20) -> DataFrame:
     """
     counts = stg_items.groupBy("sku").agg(F.count(F.lit(1)).alias("est_lines"))
     return counts.orderBy(F.desc("est_lines"), F.asc("sku")).limit(k)
+
+
+# ---- reference SQL (DuckDB dialect) -------------------------------------------
+# Exact statements of the reports above over the source tables.  The estimate
+# reports have none: their result is any value inside the stated error.
+
+_FCT = f"({FCT_ORDERS_SQL})"
+_DIM = f"({DIM_CUSTOMERS_SQL})"
+_COMPLETED_MONEY = "CAST(coalesce(sum(order_total) FILTER (WHERE status = 'completed'), 0) AS DECIMAL(38,2))"
+
+MONTHLY_REVENUE_BY_STATUS_SQL = f"""
+SELECT ordered_month, status, count(*) AS orders, CAST(sum(total_quantity) AS BIGINT) AS units,
+       CAST(sum(order_total) AS DECIMAL(38,2)) AS revenue
+FROM {_FCT} GROUP BY ordered_month, status
+"""
+
+DAILY_ORDER_SUMMARY_SQL = f"""
+SELECT ordered_date, count(*) AS orders,
+       count(*) FILTER (WHERE status = 'completed') AS completed_orders,
+       {_COMPLETED_MONEY} AS completed_revenue
+FROM {_FCT} GROUP BY ordered_date
+"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = f"""
+SELECT item_count, count(*) AS orders, CAST(sum(total_quantity) AS BIGINT) AS units
+FROM {_FCT} GROUP BY item_count
+"""
+
+HOT_CUSTOMER_ORDERS_SQL = f"""
+WITH fct AS (SELECT * FROM {_FCT})
+SELECT customer_id, count(*) AS orders, {_COMPLETED_MONEY} AS completed_revenue,
+       count(*) / (SELECT CAST(count(*) AS DOUBLE) FROM fct) AS share
+FROM fct GROUP BY customer_id
+"""
+
+REVENUE_BY_COUNTRY_SQL = f"""
+SELECT d.country_code, count(DISTINCT d.customer_id) AS customers, count(*) AS orders,
+       CAST(coalesce(sum(f.order_total) FILTER (WHERE f.status = 'completed'), 0) AS DECIMAL(38,2))
+         AS completed_revenue
+FROM {_FCT} f JOIN {_DIM} d ON f.customer_sk = d.customer_sk
+GROUP BY d.country_code
+"""
+
+TOP_CUSTOMERS_BY_SPEND_SQL = f"""
+WITH spend AS (
+  SELECT d.customer_id, d.email, CAST(sum(f.order_total) AS DECIMAL(38,2)) AS spend, count(*) AS orders
+  FROM {_FCT} f JOIN {_DIM} d ON f.customer_sk = d.customer_sk
+  WHERE f.status = 'completed'
+  GROUP BY d.customer_id, d.email)
+SELECT CAST(row_number() OVER (ORDER BY spend DESC, customer_id ASC) AS INTEGER) AS rank,
+       customer_id, email, spend, orders
+FROM spend ORDER BY rank LIMIT 100
+"""
+
+CHANNEL_SUMMARY_SQL = f"""
+SELECT lower({trim_sql('r.channel')}) AS channel, count(*) AS orders,
+       count(*) FILTER (WHERE f.status = 'completed') AS completed_orders,
+       CAST(coalesce(sum(f.order_total) FILTER (WHERE f.status = 'completed'), 0) AS DECIMAL(38,2))
+         AS completed_revenue
+FROM {_FCT} f JOIN ({RAW_ORDERS_STATE_SQL}) r ON f.order_id = r.order_id
+GROUP BY 1
+"""
+
+SIGNUP_COHORTS_SQL = f"""
+SELECT CAST(date_trunc('month', signed_up_at) AS TIMESTAMP) AS signup_month, count(*) AS customers,
+       count(*) FILTER (WHERE total_orders > 0) AS ordered,
+       count(*) FILTER (WHERE customer_status = 'active') AS active,
+       CAST(count(*) FILTER (WHERE customer_status = 'active') AS DOUBLE) / count(*) AS active_share
+FROM {_DIM} GROUP BY 1
+"""
+
+TIME_TO_FIRST_ORDER_SQL = f"""
+WITH lags AS (
+  SELECT CAST(date_trunc('month', signed_up_at) AS TIMESTAMP) AS signup_month,
+         CAST(trunc((epoch_us(first_ordered_at) - epoch_us(signed_up_at)) / 86400000000.0) AS BIGINT)
+           AS lag_days
+  FROM {_DIM} WHERE signed_up_at IS NOT NULL AND first_ordered_at IS NOT NULL)
+SELECT signup_month, count(*) AS customers, count(*) FILTER (WHERE lag_days < 0) AS before_signup,
+       CAST(percentile_disc(0.5) WITHIN GROUP (ORDER BY lag_days) AS BIGINT) AS median_lag_days
+FROM lags GROUP BY signup_month
+"""
+
+SKU_SALES_SUMMARY_SQL = f"""
+SELECT sku, max(product_name) AS product_name, count(*) AS lines,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS units, count(DISTINCT order_id) AS orders,
+       CAST(coalesce(sum(line_total), 0) AS DECIMAL(38,2)) AS revenue
+FROM ({STG_ORDER_ITEMS_SQL}) stg_order_items GROUP BY sku
+"""
+
+DUPLICATE_EMAILS_SQL = f"""
+SELECT email, count(*) AS n_records
+FROM ({STG_CUSTOMERS_SQL}) stg_customers
+WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1
+"""
+
+UNACCEPTED_STATUSES_SQL = f"""
+SELECT status, count(*) AS n_records
+FROM ({STG_ORDERS_SQL}) stg_orders
+WHERE status IS NOT NULL AND status NOT IN ('completed', 'pending', 'cancelled')
+GROUP BY status
+"""
+
+ORPHAN_ORDERS_SQL = f"""
+SELECT order_id, customer_id, ordered_at, status
+FROM ({STG_ORDERS_SQL}) o
+WHERE customer_sk NOT IN (SELECT customer_sk FROM ({STG_CUSTOMERS_SQL}) c)
+"""
+
+ORPHAN_ORDER_ITEMS_SQL = f"""
+SELECT order_item_id, order_id, sku, line_total
+FROM ({STG_ORDER_ITEMS_SQL}) i
+WHERE order_sk NOT IN (SELECT order_sk FROM ({STG_ORDERS_SQL}) o)
+"""
+
+ORDERS_WITHOUT_ITEMS_SQL = f"""
+SELECT order_id, customer_id, ordered_at, status
+FROM ({STG_ORDERS_SQL}) o
+WHERE order_sk NOT IN (SELECT order_sk FROM ({STG_ORDER_ITEMS_SQL}) i)
+"""
+
+RECONCILE_LAYERS_SQL = f"""
+WITH raw_orders AS ({RAW_ORDERS_STATE_SQL}), stg_orders AS ({STG_ORDERS_SQL}),
+     fct AS (SELECT * FROM {_FCT}), raw_items AS ({RAW_ORDER_ITEMS_STATE_SQL}),
+     stg_items AS ({STG_ORDER_ITEMS_SQL})
+SELECT 'raw_orders' AS table_name, count(*) AS rows, CAST(NULL AS BIGINT) AS quantity_sum,
+       CAST(NULL AS DECIMAL(38,2)) AS money_sum FROM raw_orders
+UNION ALL SELECT 'stg_orders', count(*), NULL, NULL FROM stg_orders
+UNION ALL SELECT 'fct_orders', count(*), sum(total_quantity), sum(order_total) FROM fct
+UNION ALL SELECT 'raw_order_items', count(*), sum(quantity), NULL FROM raw_items
+UNION ALL SELECT 'stg_order_items', count(*), sum(quantity), sum(line_total) FROM stg_items
+UNION ALL SELECT 'matched_order_items', count(*), sum(quantity), sum(line_total)
+          FROM stg_items WHERE order_sk IN (SELECT order_sk FROM stg_orders)
+"""

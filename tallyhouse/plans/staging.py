@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import lower_trim, surrogate_key, to_cents, to_int, trim_text, upper_trim
+from tallyhouse.functions import (
+    NULL_KEY_TEXT,
+    OUTER_SPACES,
+    lower_trim,
+    surrogate_key,
+    to_cents,
+    to_int,
+    trim_text,
+    upper_trim,
+)
+from tallyhouse.plans.raw import RAW_CUSTOMERS_STATE_SQL, RAW_ORDER_ITEMS_STATE_SQL, RAW_ORDERS_STATE_SQL
 
 STG_CUSTOMERS_COLUMNS = [
     "customer_sk", "customer_id", "email", "first_name", "last_name",
@@ -79,13 +89,6 @@ def stage_order_items(raw_items: DataFrame, keep: tuple[str, ...] = ()) -> DataF
 
 # ---- reference SQL ------------------------------------------------------------
 
-from tallyhouse.functions import NULL_KEY_TEXT, OUTER_SPACES  # noqa: E402
-from tallyhouse.plans.models import (  # noqa: E402
-    RAW_CUSTOMERS_STATE_SQL,
-    RAW_ORDER_ITEMS_STATE_SQL,
-    RAW_ORDERS_STATE_SQL,
-)
-
 _SPACES_SQL = " || ".join(f"chr({ord(ch)})" for ch in OUTER_SPACES)
 
 
@@ -93,7 +96,8 @@ def _sk_sql(col: str) -> str:
     return f"md5(coalesce(CAST({col} AS VARCHAR), '{NULL_KEY_TEXT}'))"
 
 
-def _trim_sql(col: str) -> str:
+def trim_sql(col: str) -> str:
+    """SQL that strips the outer spaces of ``OUTER_SPACES`` from ``col``."""
     return f"trim({col}, {_SPACES_SQL})"
 
 
@@ -103,10 +107,10 @@ def _cents_sql(expr: str) -> str:
 
 STG_CUSTOMERS_SQL = f"""
 SELECT {_sk_sql('customer_id')} AS customer_sk, customer_id,
-       lower({_trim_sql('email')}) AS email,
-       {_trim_sql('first_name')} AS first_name,
-       {_trim_sql('last_name')} AS last_name,
-       upper({_trim_sql('country')}) AS country_code,
+       lower({trim_sql('email')}) AS email,
+       {trim_sql('first_name')} AS first_name,
+       {trim_sql('last_name')} AS last_name,
+       upper({trim_sql('country')}) AS country_code,
        signed_up_at, load_id
 FROM ({RAW_CUSTOMERS_STATE_SQL}) raw_customers
 """
@@ -114,14 +118,14 @@ FROM ({RAW_CUSTOMERS_STATE_SQL}) raw_customers
 STG_ORDERS_SQL = f"""
 SELECT {_sk_sql('order_id')} AS order_sk, {_sk_sql('customer_id')} AS customer_sk,
        order_id, customer_id, ordered_at,
-       lower({_trim_sql('status')}) AS status, load_id
+       lower({trim_sql('status')}) AS status, load_id
 FROM ({RAW_ORDERS_STATE_SQL}) raw_orders
 """
 
 STG_ORDER_ITEMS_SQL = f"""
 SELECT {_sk_sql('order_item_id')} AS order_item_sk, {_sk_sql('order_id')} AS order_sk,
        order_item_id, order_id,
-       {_trim_sql('sku')} AS sku, {_trim_sql('product_name')} AS product_name,
+       {trim_sql('sku')} AS sku, {trim_sql('product_name')} AS product_name,
        {_cents_sql('unit_price')} AS unit_price,
        CAST(quantity AS INTEGER) AS quantity,
        {_cents_sql('unit_price * quantity')} AS line_total,
