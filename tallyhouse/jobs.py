@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
-from tallyhouse.plans import checks, marts, reports
+from tallyhouse.operators import quality
+from tallyhouse.plans import checks, history, marts, reports
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, publish_table, publish_view
 
@@ -206,3 +207,79 @@ def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFr
 
 def approx_top_skus(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.approx_top_skus(_models(spark, source_dir).stg_order_items)
+
+
+# ---- load history --------------------------------------------------------------------
+
+
+def _shop_rows(m: ShopModels) -> dict[str, tuple[DataFrame, str]]:
+    return {entity: (m.shop(entity), key) for entity, (_, key) in SHOP_TABLES.items()}
+
+
+def order_status_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's status changes from one counting load to the next."""
+    m = _models(spark, source_dir)
+    return history.order_status_history(m.shop("orders"), m.load_runs)
+
+
+def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often orders move from one status to another between loads."""
+    return history.status_transition_counts(order_status_history(spark, source_dir))
+
+
+def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per customer and load, the attributes changed since the previous version."""
+    m = _models(spark, source_dir)
+    return history.customer_change_log(m.shop("customers"), m.load_runs)
+
+
+def late_arriving_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders whose first counting load started more than two weeks after they were placed."""
+    m = _models(spark, source_dir)
+    return history.late_arriving_orders(m.shop("orders"), m.load_runs)
+
+
+def ignored_load_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows held back because their load never completed, and how many the next load re-sent."""
+    m = _models(spark, source_dir)
+    return history.ignored_load_rows(_shop_rows(m), m.load_runs)
+
+
+def in_load_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keys sent more than once inside one load, whatever the load's status."""
+    return history.in_load_duplicates(_shop_rows(_models(spark, source_dir)))
+
+
+def raw_orders_as_of(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Raw orders as they stood right after ``load_id`` (default: the middle counting load)."""
+    m = _models(spark, source_dir)
+    as_of = load_id if load_id is not None else m.middle_counting_load()
+    return _models(spark, source_dir, as_of).raw_orders
+
+
+def dim_customers_as_of(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """The customer dimension as it stood right after ``load_id`` (default: the middle counting load)."""
+    m = _models(spark, source_dir)
+    as_of = load_id if load_id is not None else m.middle_counting_load()
+    return _models(spark, source_dir, as_of).dim_customers.select(
+        "customer_id", "total_orders", "completed_orders", "cancelled_orders",
+        "first_ordered_at", "last_ordered_at", "customer_status", "load_id",
+    )
+
+
+def customer_status_moves(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers moving between never_ordered, inactive and active from each load to the next."""
+    m = _models(spark, source_dir)
+    return history.customer_status_moves(m.shop("customers"), m.shop("orders"), m.load_runs)
+
+
+def check_trend_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each declared check's failures after every counting load that delivered rows."""
+    m = _models(spark, source_dir)
+    delivered = None
+    for entity in SHOP_TABLES:
+        ids = m.shop(entity).select("load_id")
+        delivered = ids if delivered is None else delivered.unionByName(ids)
+    loads = load_ops.completed_loads(m.load_runs).join(delivered.distinct(), "load_id", "left_semi")
+    rules = quality.read_rules(m.quality_rules)
+    return history.check_failures_by_load(m.staged_versions(), rules, loads)

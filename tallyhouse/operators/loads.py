@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 LOAD_ID = "load_id"
 COMPLETED = "completed"
+NEXT_LOAD_ID = "next_load_id"
 
 
 def completed_loads(load_runs: DataFrame, up_to: str | None = None) -> DataFrame:
@@ -112,3 +113,14 @@ def next_counting_load(loads: DataFrame, load_runs: DataFrame) -> DataFrame:
         .groupBy(LOAD_ID)
         .agg(F.min("next_load_id").alias("next_load_id"))
     )
+
+
+def key_versions(rows: DataFrame, key: str) -> DataFrame:
+    """One row per (key, load) with the load id of the key's next version (or NULL).
+
+    Rows are clustered by key once; de-duplication of copies and the
+    ordering window both reuse that clustering.
+    """
+    one = rows.repartition(key).dropDuplicates([key, LOAD_ID])
+    w = Window.partitionBy(key).orderBy(LOAD_ID)
+    return one.withColumn(NEXT_LOAD_ID, F.lead(LOAD_ID).over(w)).withColumn("prev_load_id", F.lag(LOAD_ID).over(w))

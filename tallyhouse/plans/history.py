@@ -20,21 +20,20 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import customer_status, lower_trim
-from tallyhouse.operators.loads import LOAD_ID, completed_loads, counting_rows, next_counting_load
+from tallyhouse.operators import quality
+from tallyhouse.operators.loads import (
+    LOAD_ID,
+    NEXT_LOAD_ID,
+    completed_loads,
+    counting_rows,
+    key_versions,
+    next_counting_load,
+)
 from tallyhouse.operators.quality import Rule
+from tallyhouse.plans.marts import DIM_CUSTOMERS_SQL
+from tallyhouse.plans.raw import COUNTING_LOADS_SQL, RAW_ORDERS_STATE_SQL
+from tallyhouse.plans.staging import trim_sql
 
-NEXT = "next_load_id"
-
-
-def key_versions(rows: DataFrame, key: str) -> DataFrame:
-    """One row per (key, load) with the load id of the key's next version (or NULL).
-
-    Rows are clustered by key once; de-duplication of copies and the
-    ordering window both reuse that clustering.
-    """
-    one = rows.repartition(key).dropDuplicates([key, LOAD_ID])
-    w = Window.partitionBy(key).orderBy(LOAD_ID)
-    return one.withColumn(NEXT, F.lead(LOAD_ID).over(w)).withColumn("prev_load_id", F.lag(LOAD_ID).over(w))
 
 
 def _changed(col: str, prev: Column) -> Column:
@@ -109,10 +108,10 @@ def ignored_load_rows(tables: dict[str, tuple[DataFrame, str]], load_runs: DataF
         counts = held.groupBy(LOAD_ID).agg(F.count(F.lit(1)).alias("rows"))
         held_keys = held.select(LOAD_ID, key).distinct()
         nxt = next_counting_load(held_keys.select(LOAD_ID), load_runs)
-        later = rows.select(F.col(key), F.col(LOAD_ID).alias(NEXT))
+        later = rows.select(F.col(key), F.col(LOAD_ID).alias(NEXT_LOAD_ID))
         resent = (
             held_keys.join(nxt, LOAD_ID)
-            .join(later, [key, NEXT], "left_semi")
+            .join(later, [key, NEXT_LOAD_ID], "left_semi")
             .groupBy(LOAD_ID)
             .agg(F.count(F.lit(1)).alias("resent"))
         )
@@ -155,8 +154,8 @@ def in_load_duplicates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
 def _open_close(v: DataFrame, value_cols: list[Column], weight_cols: dict[str, Column]) -> DataFrame:
     """Change events of versions: weights added at the version's load, removed at the next one."""
     opened = v.select(*value_cols, F.col(LOAD_ID), *[c.alias(n) for n, c in weight_cols.items()])
-    closed = v.where(F.col(NEXT).isNotNull()).select(
-        *value_cols, F.col(NEXT).alias(LOAD_ID), *[(-c).alias(n) for n, c in weight_cols.items()]
+    closed = v.where(F.col(NEXT_LOAD_ID).isNotNull()).select(
+        *value_cols, F.col(NEXT_LOAD_ID).alias(LOAD_ID), *[(-c).alias(n) for n, c in weight_cols.items()]
     )
     return opened.unionByName(closed)
 
@@ -207,63 +206,147 @@ def customer_status_moves(customers: DataFrame, orders: DataFrame, load_runs: Da
     )
 
 
-def _threshold_deltas(events: DataFrame, value: str, present) -> DataFrame:
-    """(load_id, delta) of the number of values whose running count satisfies ``present``."""
-    per = events.groupBy(value, LOAD_ID).agg(F.sum("d").alias("d"))
-    w = Window.partitionBy(value).orderBy(LOAD_ID)
-    n = F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, 0))
-    flagged = per.withColumn("_on", present(n).cast("int"))
-    delta = F.col("_on") - F.coalesce(F.lag("_on").over(w), F.lit(0))
-    return flagged.select(LOAD_ID, delta.alias("delta")).where(F.col("delta") != 0)
-
-
-def rule_failure_deltas(rule: Rule, versions: dict[str, DataFrame]) -> DataFrame:
-    """(load_id, delta): how much the rule's failure count changes at each load.
+def check_failures_by_load(
+    versions: dict[str, DataFrame], rules: list[Rule], loads: DataFrame
+) -> DataFrame:
+    """(load_id, rule_id, failures) of every rule after each load in ``loads``.
 
     ``versions`` maps a staging table name to its staged versions (staging
-    columns plus ``load_id`` and ``next_load_id``).
+    columns plus ``load_id`` and ``next_load_id``).  Every version emits its
+    tagged cells once for all rules; a cell counts from its load until its
+    next version's load.  Per (rule, value) a running sum over the loads
+    gives the per-role counts after each load and so the value's failures;
+    the change of those failures, summed per (rule, load) and run over the
+    loads, gives each rule's failures after every load.  Work grows with the
+    number of versions, never with loads times table size.
     """
-    v = versions[rule.table_name]
-    c = F.col(rule.column_name)
-    if rule.check_name == "not_null":
-        ev = _open_close(v.where(c.isNull()), [], {"delta": F.lit(1)})
-        return ev.select(LOAD_ID, "delta")
-    if rule.check_name == "unique":
-        ev = _open_close(v.where(c.isNotNull()), [c.alias("_v")], {"d": F.lit(1)})
-        return _threshold_deltas(ev, "_v", lambda n: n > 1)
-    if rule.check_name == "accepted_values":
-        outside = c.isNotNull() & ~c.isin(list(rule.accepted_values or ()))
-        ev = _open_close(v.where(outside), [c.alias("_v")], {"d": F.lit(1)})
-        return _threshold_deltas(ev, "_v", lambda n: n > 0)
-    if rule.check_name == "relationships":
-        child = _open_close(v.where(c.isNotNull()), [c.alias("_v")], {"dc": F.lit(1), "dp": F.lit(0)})
-        p = versions[rule.ref_table]
-        pc = F.col(rule.ref_column)
-        parent = _open_close(p.where(pc.isNotNull()), [pc.alias("_v")], {"dc": F.lit(0), "dp": F.lit(1)})
-        per = child.unionByName(parent).groupBy("_v", LOAD_ID).agg(F.sum("dc").alias("dc"), F.sum("dp").alias("dp"))
-        w = Window.partitionBy("_v").orderBy(LOAD_ID)
-        run = w.rowsBetween(Window.unboundedPreceding, 0)
-        state = per.withColumn("_c", F.sum("dc").over(run)).withColumn("_p", F.sum("dp").over(run))
-        orphans = F.when(F.col("_p") == 0, F.col("_c")).otherwise(F.lit(0))
-        state = state.withColumn("_o", orphans)
-        delta = F.col("_o") - F.coalesce(F.lag("_o").over(w), F.lit(0))
-        return state.select(LOAD_ID, delta.alias("delta")).where(F.col("delta") != 0)
-    raise ValueError(rule.check_name)
-
-
-def failures_by_load(deltas: DataFrame, loads: DataFrame, rule_id: int) -> DataFrame:
-    """Failure count of one rule after each load in ``loads`` (running sum of deltas).
-
-    The running sum is over the load log, one row per load, so a single
-    ordered window over it is small whatever the data size.
-    """
-    zero = loads.select(LOAD_ID, F.lit(0).cast("bigint").alias("delta"))
-    per = deltas.select(LOAD_ID, F.col("delta").cast("bigint")).unionByName(zero).groupBy(LOAD_ID).agg(
-        F.sum("delta").alias("delta")
+    cells = quality.rule_cells(versions, rules, carry=(LOAD_ID, NEXT_LOAD_ID))
+    opened = cells.select("rule_id", "value", "role", LOAD_ID, F.lit(1).alias("d"))
+    closed = cells.where(F.col(NEXT_LOAD_ID).isNotNull()).select(
+        "rule_id", "value", "role", F.col(NEXT_LOAD_ID).alias(LOAD_ID), F.lit(-1).alias("d")
+    )
+    per_load = opened.unionByName(closed).groupBy("rule_id", "value", LOAD_ID).agg(
+        *quality.role_counts(F.col("d"))
     )
-    w = Window.orderBy(LOAD_ID).rowsBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy("rule_id", "value").orderBy(LOAD_ID)
+    run = w.rowsBetween(Window.unboundedPreceding, 0)
+    state = {r: F.sum(f"n_{r}").over(run) for r in quality.ROLES}
+    fails = per_load.select("rule_id", "value", LOAD_ID, quality.value_failures(state).alias("f"))
+    delta = F.col("f") - F.coalesce(F.lag("f").over(w), F.lit(0))
+    deltas = fails.select("rule_id", LOAD_ID, delta.alias("delta"))
+    ids = F.array(*[F.lit(r.rule_id).cast("bigint") for r in rules])
+    zeros = loads.select(LOAD_ID, F.explode(ids).alias("rule_id"), F.lit(0).cast("bigint").alias("delta"))
+    per_rule = deltas.unionByName(zeros).groupBy("rule_id", LOAD_ID).agg(F.sum("delta").alias("delta"))
+    wr = Window.partitionBy("rule_id").orderBy(LOAD_ID).rowsBetween(Window.unboundedPreceding, 0)
     return (
-        per.withColumn("failures", F.sum("delta").over(w))
+        per_rule.withColumn("failures", F.sum("delta").over(wr))
         .join(loads, LOAD_ID, "left_semi")
-        .select(LOAD_ID, F.lit(rule_id).cast("bigint").alias("rule_id"), F.col("failures").cast("bigint"))
+        .select(LOAD_ID, F.col("rule_id").cast("bigint"), F.col("failures").cast("bigint"))
     )
+
+
+# ---- reference SQL (DuckDB dialect) -------------------------------------------
+
+_COUNTING = COUNTING_LOADS_SQL
+_STATUS = f"lower({trim_sql('status')})"
+
+ORDER_STATUS_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT order_id, load_id, {_STATUS} AS status FROM shop_orders
+           WHERE load_id IN ({_COUNTING})),
+v AS (SELECT *, lag(status) OVER w AS old_status, row_number() OVER w AS n FROM r
+      WINDOW w AS (PARTITION BY order_id ORDER BY load_id))
+SELECT order_id, load_id, old_status, status AS new_status FROM v
+WHERE n > 1 AND old_status IS DISTINCT FROM status
+"""
+
+STATUS_TRANSITION_COUNTS_SQL = f"""
+SELECT old_status, new_status, count(*) AS transitions, count(DISTINCT order_id) AS orders
+FROM ({ORDER_STATUS_HISTORY_SQL}) GROUP BY old_status, new_status
+"""
+
+_ATTRS = ", ".join(CUSTOMER_ATTRIBUTES)
+_PREV = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in CUSTOMER_ATTRIBUTES)
+_DIFFS = ", ".join(f"CASE WHEN p.{c} IS DISTINCT FROM p.p_{c} THEN '{c}' END" for c in CUSTOMER_ATTRIBUTES)
+
+CUSTOMER_CHANGE_LOG_SQL = f"""
+WITH r AS (SELECT DISTINCT customer_id, load_id, {_ATTRS} FROM shop_customers
+           WHERE load_id IN ({_COUNTING})),
+v AS (SELECT customer_id, load_id, row_number() OVER w AS n,
+             list_filter([{_DIFFS}], lambda x: x IS NOT NULL) AS changed
+      FROM (SELECT *, {_PREV} FROM r WINDOW w AS (PARTITION BY customer_id ORDER BY load_id)) p
+      WINDOW w AS (PARTITION BY customer_id ORDER BY load_id))
+SELECT customer_id, load_id, changed FROM v WHERE n > 1 AND len(changed) > 0
+"""
+
+LATE_ARRIVING_ORDERS_SQL = f"""
+WITH f AS (SELECT order_id, load_id, ordered_at FROM shop_orders WHERE load_id IN ({_COUNTING})
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY load_id) = 1)
+SELECT f.order_id, f.ordered_at, f.load_id AS first_load_id,
+       CAST(floor((epoch_us(l.started_at) - epoch_us(f.ordered_at)) / 86400000000.0) AS BIGINT) AS days_late
+FROM f JOIN load_runs l ON l.load_id = f.load_id
+WHERE epoch_us(l.started_at) - epoch_us(f.ordered_at) > {LATE_AFTER_MICROS}
+"""
+
+_SHOP_KEYS_SQL = """
+  SELECT 'customers' AS table_name, load_id, customer_id AS k FROM shop_customers
+  UNION ALL SELECT 'orders', load_id, order_id FROM shop_orders
+  UNION ALL SELECT 'order_items', load_id, order_item_id FROM shop_order_items"""
+
+IGNORED_LOAD_ROWS_SQL = f"""
+WITH received AS ({_SHOP_KEYS_SQL}),
+held AS (SELECT * FROM received WHERE load_id NOT IN ({_COUNTING})),
+nxt AS (SELECT h.load_id, min(c.load_id) AS next_id
+        FROM (SELECT DISTINCT load_id FROM held) h
+        LEFT JOIN ({_COUNTING}) c ON c.load_id > h.load_id GROUP BY h.load_id),
+resent AS (SELECT h.table_name, h.load_id, count(DISTINCT h.k) AS n
+           FROM held h JOIN nxt ON nxt.load_id = h.load_id
+           JOIN received r ON r.table_name = h.table_name AND r.k = h.k AND r.load_id = nxt.next_id
+           GROUP BY h.table_name, h.load_id),
+counts AS (SELECT table_name, load_id, count(*) AS n FROM held GROUP BY table_name, load_id)
+SELECT c.load_id, c.table_name, l.status, c.n AS rows, CAST(coalesce(r.n, 0) AS BIGINT) AS resent
+FROM counts c LEFT JOIN resent r ON r.table_name = c.table_name AND r.load_id = c.load_id
+LEFT JOIN load_runs l ON l.load_id = c.load_id
+"""
+
+IN_LOAD_DUPLICATES_SQL = f"""
+SELECT table_name, load_id, k AS key_value, count(*) AS copies
+FROM ({_SHOP_KEYS_SQL}) GROUP BY table_name, load_id, k HAVING count(*) > 1
+"""
+
+# The middle counting load, the default audit point of the as-of jobs.
+MIDDLE_COUNTING_LOAD_SQL = f"""
+SELECT load_id FROM (
+  SELECT load_id, row_number() OVER (ORDER BY load_id) AS rn, count(*) OVER () AS n
+  FROM ({_COUNTING})) WHERE rn = (n - 1) // 2 + 1
+"""
+
+# The as-of layers: every raw state reads only counting loads up to the audit point.
+_COUNTING_AS_OF = f"{_COUNTING} AND load_id <= ({MIDDLE_COUNTING_LOAD_SQL})"
+
+RAW_ORDERS_AS_OF_SQL = RAW_ORDERS_STATE_SQL.replace(_COUNTING, _COUNTING_AS_OF)
+
+DIM_CUSTOMERS_AS_OF_SQL = f"""
+SELECT customer_id, total_orders, completed_orders, cancelled_orders, first_ordered_at,
+       last_ordered_at, customer_status, load_id
+FROM ({DIM_CUSTOMERS_SQL.replace(_COUNTING, _COUNTING_AS_OF)})
+"""
+
+CUSTOMER_STATUS_MOVES_SQL = f"""
+WITH loads AS (SELECT load_id, lag(load_id) OVER (ORDER BY load_id) AS prev FROM ({_COUNTING})),
+cust AS (SELECT DISTINCT l.load_id AS as_of, c.customer_id FROM loads l
+         JOIN shop_customers c ON c.load_id <= l.load_id AND c.load_id IN ({_COUNTING})),
+ord AS (SELECT l.load_id AS as_of, o.customer_id, {_STATUS.replace('status', 'o.status')} AS st
+        FROM loads l JOIN shop_orders o ON o.load_id <= l.load_id AND o.load_id IN ({_COUNTING})
+        QUALIFY row_number() OVER (PARTITION BY l.load_id, o.order_id ORDER BY o.load_id DESC) = 1),
+per AS (SELECT as_of, customer_id, count(*) AS n, count(*) FILTER (WHERE st = 'completed') AS nc
+        FROM ord WHERE customer_id IS NOT NULL GROUP BY as_of, customer_id),
+state AS (SELECT c.as_of, c.customer_id,
+                 CASE WHEN p.n IS NULL THEN 'never_ordered' WHEN p.nc > 0 THEN 'active'
+                      ELSE 'inactive' END AS s
+          FROM cust c LEFT JOIN per p ON p.as_of = c.as_of AND p.customer_id = c.customer_id)
+SELECT l.load_id, b.s AS from_status, a.s AS to_status, count(*) AS customers
+FROM loads l JOIN state a ON a.as_of = l.load_id
+LEFT JOIN state b ON b.as_of = l.prev AND b.customer_id = a.customer_id
+WHERE l.prev IS NOT NULL AND b.s IS DISTINCT FROM a.s
+GROUP BY l.load_id, b.s, a.s
+"""

@@ -12,7 +12,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.operators.loads import counting_rows
+from tallyhouse.operators.loads import NEXT_LOAD_ID, completed_loads, counting_rows, key_versions
 from tallyhouse.plans import marts, staging
 from tallyhouse.plans.raw import raw_state
 from tallyhouse.sources.tables import read_source
@@ -58,6 +58,15 @@ class ShopModels:
         """All rows of a shop table, whatever their load's status."""
         return self.source(SHOP_TABLES[entity][0])
 
+    def middle_counting_load(self) -> str | None:
+        """The counting load halfway through the load log (the default audit point).
+
+        The load log holds one row per weekly load, so reading its ids to
+        the driver is cheap at any data size.
+        """
+        ids = [r[0] for r in completed_loads(self.load_runs).orderBy("load_id").collect()]
+        return ids[(len(ids) - 1) // 2] if ids else None
+
     def counting(self, entity: str) -> DataFrame:
         """Rows of a shop table from counting loads (up to ``as_of``)."""
         return counting_rows(self.shop(entity), self.load_runs, self.as_of)
@@ -100,6 +109,25 @@ class ShopModels:
             "stg_order_items": self.stg_order_items,
         }
 
+    # ---- versions ----------------------------------------------------------
+
+    def staged_versions(self) -> dict[str, DataFrame]:
+        """Every staging table as versions: staged rows with ``load_id`` and ``next_load_id``.
+
+        A version is the row a counting load delivered for a key; it is
+        current from its load until the key's next counting load.
+        """
+        stage = {
+            "customers": staging.stage_customers,
+            "orders": staging.stage_orders,
+            "order_items": staging.stage_order_items,
+        }
+        out = {}
+        for entity, (_, key) in SHOP_TABLES.items():
+            v = key_versions(self.counting(entity), key)
+            out[f"stg_{entity}"] = stage[entity](v, keep=(NEXT_LOAD_ID,))
+        return out
+
     # ---- marts -------------------------------------------------------------
 
     @cached_property
