@@ -14,10 +14,19 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
-from tallyhouse.operators import quality
+from tallyhouse.operators import extract_loads, quality
 from tallyhouse.plans import checks, history, marts, reports
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
-from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, publish_table, publish_view
+from tallyhouse.sources import extracts
+from tallyhouse.sources.tables import (
+    AUDIT_DB,
+    PROD_DB,
+    RAW_DB,
+    ensure_checkpoint_dir,
+    publish_table,
+    publish_view,
+    read_source,
+)
 
 
 def _models(spark: SparkSession, source_dir: str, as_of: str | None = None) -> ShopModels:
@@ -283,3 +292,48 @@ def check_trend_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     loads = load_ops.completed_loads(m.load_runs).join(delivered.distinct(), "load_id", "left_semi")
     rules = quality.read_rules(m.quality_rules)
     return history.check_failures_by_load(m.staged_versions(), rules, loads)
+
+
+# ---- JSON extract files --------------------------------------------------------------
+
+
+def _judged(spark: SparkSession, source_dir: str) -> DataFrame:
+    return extracts.judge_files(read_source(spark, source_dir, "source_files"))
+
+
+def json_file_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Extract files that cannot be loaded, with the first failing reason."""
+    return extracts.quarantine(_judged(spark, source_dir))
+
+
+def json_customers_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted customers files as typed rows, one per array element."""
+    return extracts.scan(_judged(spark, source_dir), "customers")
+
+
+def json_orders_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted orders files as typed rows, one per array element."""
+    return extracts.scan(_judged(spark, source_dir), "orders")
+
+
+def json_order_items_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted order-lines files as typed rows, one per array element."""
+    return extracts.scan(_judged(spark, source_dir), "order_items")
+
+
+def schema_evolution_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every field seen in accepted files per entity, its JSON type and first load."""
+    return extracts.field_report(_judged(spark, source_dir))
+
+
+def load_json_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Judge the extract files, quarantine bad ones, upsert good records into raw tables.
+
+    Bodies are parsed once: the judged files are checkpointed to the
+    cluster's checkpoint folder and every output reads them from there.
+    Returns the per-load file report.
+    """
+    ensure_checkpoint_dir(spark)
+    judged = _judged(spark, source_dir).checkpoint(eager=True)
+    load_runs = read_source(spark, source_dir, "load_runs")
+    return extract_loads.load_judged(judged, load_runs)

@@ -50,6 +50,17 @@ def scratch_root(spark: SparkSession) -> str:
     return f"{warehouse_root(spark)}/_scratch"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint directory, set to a folder under the warehouse root only when unset."""
+    jsc = spark.sparkContext._jsc
+    cp = jsc.sc().getCheckpointDir()
+    if cp.isDefined():
+        return cp.get()
+    root = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_root(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(root)
+    return root
+
+
 def new_version_id() -> str:
     """Sortable, unique version name: nanosecond time plus a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
