@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality
-from tallyhouse.plans import checks, history, marts, reports
+from tallyhouse.plans import checks, history, marts, refresh, reports
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources import extracts
 from tallyhouse.sources.tables import (
@@ -53,16 +53,8 @@ def raw_order_items_state(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def load_raw_layer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the three raw tables and report, per load and table, what the load did."""
-    m = _models(spark, source_dir)
-    reports_ = []
-    for entity, (_, key) in SHOP_TABLES.items():
-        rows = load_ops.null_key_guard(m.counting(entity), [key])
-        publish_table(getattr(m, f"raw_{entity}"), f"raw_{entity}", RAW_DB)
-        reports_.append(load_ops.load_report(rows, key, entity))
-    out = reports_[0]
-    for r in reports_[1:]:
-        out = out.unionByName(r)
-    return out
+    _, report = refresh.load_raw(_models(spark, source_dir))
+    return report
 
 
 # ---- staging -----------------------------------------------------------------------
@@ -337,3 +329,18 @@ def load_json_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     judged = _judged(spark, source_dir).checkpoint(eager=True)
     load_runs = read_source(spark, source_dir, "load_runs")
     return extract_loads.load_judged(judged, load_runs)
+
+
+# ---- refresh and publishing ------------------------------------------------------------
+
+REFRESH_SCHEMA = "mart string, built boolean, rows bigint"
+
+
+def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load, stage, check and rebuild each mart whose inputs passed; report per mart."""
+    return spark.createDataFrame(refresh.refresh(_models(spark, source_dir)), REFRESH_SCHEMA)
+
+
+def publish_table_swap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publish the order fact as a new version in one atomic catalog switch; return it read back."""
+    return publish_table(_models(spark, source_dir).fct_orders, "fct_orders", PROD_DB)
