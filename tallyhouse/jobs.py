@@ -17,15 +17,17 @@ from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality
 from tallyhouse.plans import checks, history, marts, refresh, reports
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
-from tallyhouse.sources import extracts
+from tallyhouse.sources import extracts, json_arrays
 from tallyhouse.sources.tables import (
     AUDIT_DB,
     PROD_DB,
     RAW_DB,
     ensure_checkpoint_dir,
+    new_version_id,
     publish_table,
     publish_view,
     read_source,
+    warehouse_root,
 )
 
 
@@ -344,3 +346,33 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
 def publish_table_swap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the order fact as a new version in one atomic catalog switch; return it read back."""
     return publish_table(_models(spark, source_dir).fct_orders, "fct_orders", PROD_DB)
+
+
+# ---- JSON export -------------------------------------------------------------------------
+
+# Rows per exported file when the shard count is not given.
+EXPORT_ROWS_PER_FILE = 100_000
+FCT_EXPORT_FIELDS = (
+    ("order_id", "bigint"), ("customer_id", "bigint"), ("ordered_at", "timestamp_ntz"), ("status", "string"),
+    ("item_count", "bigint"), ("total_quantity", "bigint"), ("order_total", "decimal(38,2)"),
+    ("ordered_date", "date"),
+)
+
+
+def fct_orders_json_export(
+    spark: SparkSession, source_dir: str, shards: int | None = None, path: str | None = None
+) -> DataFrame:
+    """Write the order fact as sharded JSON array files and return the rows read back from them.
+
+    Without ``shards``, one file per ``EXPORT_ROWS_PER_FILE`` orders (the
+    order count comes from the Parquet footers of the source).  Without
+    ``path``, a new folder under the warehouse root is used.
+    """
+    m = _models(spark, source_dir)
+    if shards is None:
+        shards = max(1, -(-m.shop("orders").count() // EXPORT_ROWS_PER_FILE))
+    if path is None:
+        path = f"{warehouse_root(spark)}/exports/fct_orders/v={new_version_id()}"
+    json_arrays.write_json_arrays(m.fct_orders, path, shards, ["order_id"])
+    judged = extracts.judge_files(json_arrays.read_json_array_files(spark, path, "fct_orders"))
+    return extracts.read_typed(judged, FCT_EXPORT_FIELDS)
