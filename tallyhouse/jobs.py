@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality
-from tallyhouse.plans import checks, history, marts, refresh, reports
+from tallyhouse.operators.incremental import LoadLog
+from tallyhouse.plans import checks, history, incremental, marts, refresh, reports
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources import extracts, json_arrays
 from tallyhouse.sources.tables import (
@@ -376,3 +377,50 @@ def fct_orders_json_export(
     json_arrays.write_json_arrays(m.fct_orders, path, shards, ["order_id"])
     judged = extracts.judge_files(json_arrays.read_json_array_files(spark, path, "fct_orders"))
     return extracts.read_typed(judged, FCT_EXPORT_FIELDS)
+
+
+# ---- restartable and incremental loading ---------------------------------------------------
+
+# Loads applied per step when not given.
+LOADS_PER_STEP = 10
+
+
+def _load_log(spark: SparkSession, source_dir: str, work: str | None, name: str) -> LoadLog:
+    m = _models(spark, source_dir)
+    if work is None:
+        work = f"{ensure_checkpoint_dir(spark).rstrip('/')}/incremental/{name}/{new_version_id()}"
+    shop = {entity: m.shop(entity) for entity in SHOP_TABLES}
+    return LoadLog(spark, work, shop, m.load_runs)
+
+
+def resume_after_stop(
+    spark: SparkSession, source_dir: str, work: str | None = None,
+    loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
+) -> DataFrame:
+    """Apply the counting loads after the last logged one; return the applied-load log.
+
+    Run again with the same ``work`` folder after a stop to resume.
+    """
+    log = _load_log(spark, source_dir, work, "raw")
+    log.apply(loads_per_step, max_loads)
+    return log.applied()
+
+
+def incremental_fct_orders(
+    spark: SparkSession, source_dir: str, work: str | None = None,
+    loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
+) -> DataFrame:
+    """Apply loads step by step, merging only touched orders into the fact; return the fact."""
+    log = _load_log(spark, source_dir, work, "fct_orders")
+    log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.fct_step(log, *a))
+    return log.current_mart("fct_orders", "order_id", incremental.FCT_COLUMNS)
+
+
+def incremental_dim_customers(
+    spark: SparkSession, source_dir: str, work: str | None = None,
+    loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
+) -> DataFrame:
+    """Apply loads step by step, merging only touched customers into the dimension; return it."""
+    log = _load_log(spark, source_dir, work, "dim_customers")
+    log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.dim_step(log, *a))
+    return log.current_mart("dim_customers", "customer_id", incremental.DIM_COLUMNS)
