@@ -231,6 +231,11 @@ def status_transition_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.status_transition_counts(order_status_history(spark, source_dir))
 
 
+def sku_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each product code's list-price changes from load to load, to spot repricing and price errors."""
+    m = _models(spark, source_dir)
+    return history.sku_price_history(m.shop("order_items"), m.load_runs)
+
 def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and load, the attributes changed since the previous version."""
     m = _models(spark, source_dir)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import customer_status, lower_trim
+from tallyhouse.functions import customer_status, lower_trim, to_cents, trim_text
 from tallyhouse.operators import quality
 from tallyhouse.operators.loads import (
     LOAD_ID,
@@ -59,6 +59,42 @@ def status_transition_counts(history: DataFrame) -> DataFrame:
     )
 
 
+def sku_price_history(items: DataFrame, load_runs: DataFrame) -> DataFrame:
+    """Per product code, each counting load whose list price differs from the code's previous one.
+
+    The list price of a code in a load is the cent price most of its lines
+    carry, the higher price on a tie, since discounts only lower it.  Rows
+    with a null price do not vote.  A code's first priced load is listed with
+    a null ``previous_list_price``.
+
+    Copies of a line inside one load are equal rows, dropped by a keys-only
+    hash aggregation whose shuffle includes the line key, so it spreads
+    evenly however hot a code is.  Lines are then counted
+    per (code, load, price) with a map-side partial aggregation, so even a
+    code on a third of all lines sends only a few rows per task to the
+    shuffle; the window per code runs over one row per load.
+    """
+    lines = (
+        counting_rows(items, load_runs)
+        .where(F.col("unit_price").isNotNull())
+        .select("order_item_id", LOAD_ID, trim_text("sku").alias("sku"), to_cents("unit_price").alias("price"))
+        .distinct()
+    )
+    per_price = lines.groupBy("sku", LOAD_ID, "price").agg(F.count(F.lit(1)).alias("n"))
+    per_load = per_price.groupBy("sku", LOAD_ID).agg(
+        F.max_by("price", F.struct("n", "price")).alias("list_price"),
+        F.min("price").alias("min_price"),
+        F.max("price").alias("max_price"),
+        F.sum("n").alias("lines"),
+    )
+    prev = F.lag("list_price").over(Window.partitionBy("sku").orderBy(LOAD_ID))
+    return (
+        per_load.withColumn("previous_list_price", prev)
+        .where(_changed("list_price", F.col("previous_list_price")))
+        .select("sku", LOAD_ID, "previous_list_price", "list_price", "min_price", "max_price", "lines")
+    )
+
+
 CUSTOMER_ATTRIBUTES = ("email", "first_name", "last_name", "country", "signed_up_at")
 
 
@@ -264,6 +300,23 @@ SELECT old_status, new_status, count(*) AS transitions, count(DISTINCT order_id)
 FROM ({ORDER_STATUS_HISTORY_SQL}) GROUP BY old_status, new_status
 """
 
+_SKU = trim_sql("sku")
+_PRICE = "CAST(round(unit_price * 100.0) / 100.0 AS DECIMAL(10,2))"
+
+SKU_PRICE_HISTORY_SQL = f"""
+WITH r AS (SELECT DISTINCT order_item_id, load_id, {_SKU} AS sku, {_PRICE} AS price
+           FROM shop_order_items
+           WHERE load_id IN ({_COUNTING}) AND unit_price IS NOT NULL),
+p AS (SELECT sku, load_id, price, count(*) AS n FROM r GROUP BY sku, load_id, price),
+l AS (SELECT sku, load_id, price AS list_price,
+             min(price) OVER s AS min_price, max(price) OVER s AS max_price, sum(n) OVER s AS lines
+      FROM p WINDOW s AS (PARTITION BY sku, load_id)
+      QUALIFY row_number() OVER (PARTITION BY sku, load_id ORDER BY n DESC, price DESC) = 1),
+h AS (SELECT *, lag(list_price) OVER (PARTITION BY sku ORDER BY load_id) AS previous_list_price FROM l)
+SELECT sku, load_id, previous_list_price, list_price, min_price, max_price, CAST(lines AS BIGINT) AS lines
+FROM h WHERE previous_list_price IS DISTINCT FROM list_price
+"""
+
 _ATTRS = ", ".join(CUSTOMER_ATTRIBUTES)
 _PREV = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in CUSTOMER_ATTRIBUTES)
 _DIFFS = ", ".join(f"CASE WHEN p.{c} IS DISTINCT FROM p.p_{c} THEN '{c}' END" for c in CUSTOMER_ATTRIBUTES)

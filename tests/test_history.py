@@ -21,6 +21,7 @@ CASES = {
     "raw_orders_as_of": (jobs.raw_orders_as_of, history.RAW_ORDERS_AS_OF_SQL),
     "dim_customers_as_of": (jobs.dim_customers_as_of, history.DIM_CUSTOMERS_AS_OF_SQL),
     "customer_status_moves": (jobs.customer_status_moves, history.CUSTOMER_STATUS_MOVES_SQL),
+    "sku_price_history": (jobs.sku_price_history, history.SKU_PRICE_HISTORY_SQL),
 }
 
 
