@@ -236,6 +236,12 @@ def sku_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return history.sku_price_history(m.shop("order_items"), m.load_runs)
 
+def load_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counting loads whose row count for a shop table is far outside the recent weekly range."""
+    m = _models(spark, source_dir)
+    tables = {table: m.shop(entity) for entity, (table, _) in SHOP_TABLES.items()}
+    return history.load_volume_anomalies(tables, m.load_runs)
+
 def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and load, the attributes changed since the previous version."""
     m = _models(spark, source_dir)

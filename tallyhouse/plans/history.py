@@ -95,6 +95,68 @@ def sku_price_history(items: DataFrame, load_runs: DataFrame) -> DataFrame:
     )
 
 
+# Load volume baseline: the previous counting loads a load is compared with,
+# how many of them must exist, and the ratios to their median that flag it.
+VOLUME_BASELINE_LOADS = 8
+VOLUME_MIN_HISTORY = 4
+VOLUME_LOW_RATIO = 0.5
+VOLUME_HIGH_RATIO = 2.0
+
+
+def load_volume_anomalies(tables: dict[str, DataFrame], load_runs: DataFrame) -> DataFrame:
+    """Counting loads whose row count for a table is far outside its recent range.
+
+    Per table, a load's ``rows_received`` is compared with the median of the
+    previous ``VOLUME_BASELINE_LOADS`` counting loads; it is flagged ``low``
+    below ``VOLUME_LOW_RATIO`` times that median and ``high`` above
+    ``VOLUME_HIGH_RATIO`` times it, once ``VOLUME_MIN_HISTORY`` earlier loads
+    exist.  A counting load that delivered no rows of a table counts as zero,
+    so a missing extract shows up as ``low``.
+
+    Each table is reduced to one count per load by a partial aggregation
+    before any shuffle; the window then runs over one row per (table, load).
+    """
+    loads = completed_loads(load_runs)
+    counts = [
+        counting_rows(rows, load_runs)
+        .groupBy(LOAD_ID)
+        .agg(F.count(F.lit(1)).alias("rows_received"))
+        .withColumn("table_name", F.lit(name))
+        for name, rows in tables.items()
+    ]
+    received = counts[0]
+    for c in counts[1:]:
+        received = received.unionByName(c)
+    names = F.array(*[F.lit(n) for n in tables])
+    grid = loads.select(F.explode(names).alias("table_name"), LOAD_ID)
+    per_load = grid.join(received, ["table_name", LOAD_ID], "left").select(
+        "table_name", LOAD_ID, F.coalesce("rows_received", F.lit(0)).cast("bigint").alias("rows_received")
+    )
+    w = Window.partitionBy("table_name").orderBy(LOAD_ID).rowsBetween(-VOLUME_BASELINE_LOADS, -1)
+    # the frame holds at most VOLUME_BASELINE_LOADS counts, so its sorted list is small
+    prev = per_load.select("*", F.sort_array(F.collect_list("rows_received").over(w)).alias("prev"))
+    k = F.size("prev")
+    mid_hi = F.element_at("prev", (F.floor(k / 2) + 1).cast("int"))
+    mid_lo = F.element_at("prev", F.floor((k + 1) / 2).cast("int"))
+    scored = prev.select(
+        "table_name",
+        LOAD_ID,
+        "rows_received",
+        F.when(k > 0, (mid_lo + mid_hi) / F.lit(2.0)).alias("baseline_rows"),
+        k.cast("bigint").alias("previous_loads"),
+    )
+    low = F.col("rows_received") < F.lit(VOLUME_LOW_RATIO) * F.col("baseline_rows")
+    high = F.col("rows_received") > F.lit(VOLUME_HIGH_RATIO) * F.col("baseline_rows")
+    return scored.where((F.col("previous_loads") >= VOLUME_MIN_HISTORY) & (low | high)).select(
+        "table_name",
+        LOAD_ID,
+        "rows_received",
+        F.col("baseline_rows").cast("double").alias("baseline_rows"),
+        "previous_loads",
+        F.when(low, F.lit("low")).otherwise(F.lit("high")).alias("direction"),
+    )
+
+
 CUSTOMER_ATTRIBUTES = ("email", "first_name", "last_name", "country", "signed_up_at")
 
 
@@ -317,6 +379,27 @@ SELECT sku, load_id, previous_list_price, list_price, min_price, max_price, CAST
 FROM h WHERE previous_list_price IS DISTINCT FROM list_price
 """
 
+_VOLUME_COUNTS_SQL = "\n  UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, load_id, count(*) AS n FROM {t} WHERE load_id IN ({_COUNTING}) GROUP BY load_id"
+    for t in ("shop_customers", "shop_orders", "shop_order_items")
+)
+
+LOAD_VOLUME_ANOMALIES_SQL = f"""
+WITH c AS ({_VOLUME_COUNTS_SQL}),
+g AS (SELECT t.table_name, l.load_id, CAST(coalesce(c.n, 0) AS BIGINT) AS rows_received
+      FROM ({_COUNTING}) l
+      JOIN (VALUES ('shop_customers'), ('shop_orders'), ('shop_order_items')) t(table_name) ON true
+      LEFT JOIN c ON c.table_name = t.table_name AND c.load_id = l.load_id),
+s AS (SELECT *, median(rows_received) OVER f AS baseline_rows, count(*) OVER f AS previous_loads FROM g
+      WINDOW f AS (PARTITION BY table_name ORDER BY load_id
+                   ROWS BETWEEN {VOLUME_BASELINE_LOADS} PRECEDING AND 1 PRECEDING))
+SELECT table_name, load_id, rows_received, CAST(baseline_rows AS DOUBLE) AS baseline_rows, previous_loads,
+       CASE WHEN rows_received < {VOLUME_LOW_RATIO} * baseline_rows THEN 'low' ELSE 'high' END AS direction
+FROM s
+WHERE previous_loads >= {VOLUME_MIN_HISTORY}
+  AND (rows_received < {VOLUME_LOW_RATIO} * baseline_rows OR rows_received > {VOLUME_HIGH_RATIO} * baseline_rows)
+"""
+
 _ATTRS = ", ".join(CUSTOMER_ATTRIBUTES)
 _PREV = ", ".join(f"lag({c}) OVER w AS p_{c}" for c in CUSTOMER_ATTRIBUTES)
 _DIFFS = ", ".join(f"CASE WHEN p.{c} IS DISTINCT FROM p.p_{c} THEN '{c}' END" for c in CUSTOMER_ATTRIBUTES)

@@ -22,6 +22,7 @@ CASES = {
     "dim_customers_as_of": (jobs.dim_customers_as_of, history.DIM_CUSTOMERS_AS_OF_SQL),
     "customer_status_moves": (jobs.customer_status_moves, history.CUSTOMER_STATUS_MOVES_SQL),
     "sku_price_history": (jobs.sku_price_history, history.SKU_PRICE_HISTORY_SQL),
+    "load_volume_anomalies": (jobs.load_volume_anomalies, history.LOAD_VOLUME_ANOMALIES_SQL),
 }
 
 
@@ -58,3 +59,23 @@ def test_check_trend_equals_check_runs_per_load(spark, sample):
     # the last load's trend is the check suite of the current warehouse
     current = {r["rule_id"]: r["failures"] for r in check_suite(ShopModels(spark, folder)).collect()}
     assert {rid: trend[(loads[-1], rid)] for rid in current} == current
+
+
+def test_load_volume_anomalies_on_built_loads(spark):
+    """A dip, a spike, a missing extract and a failed load, on small made-up loads."""
+    loads = [(f"0{i}", "completed") for i in range(1, 8)] + [("08", "failed")]
+    load_runs = spark.createDataFrame(loads, "load_id string, status string")
+    a_counts = {"01": 10, "02": 10, "03": 10, "04": 10, "05": 10, "06": 2, "07": 30, "08": 500}
+    a = spark.createDataFrame(
+        [(i, load) for load, n in a_counts.items() for i in range(n)], "id bigint, load_id string"
+    )
+    b = spark.createDataFrame(
+        [(i, f"0{load}") for load in range(1, 6) for i in range(5)], "id bigint, load_id string"
+    )
+    got = history.load_volume_anomalies({"a": a, "b": b}, load_runs).collect()
+    assert sorted(tuple(r) for r in got) == [
+        ("a", "06", 2, 10.0, 5, "low"),
+        ("a", "07", 30, 10.0, 6, "high"),
+        ("b", "06", 0, 5.0, 5, "low"),
+        ("b", "07", 0, 5.0, 6, "low"),
+    ]
