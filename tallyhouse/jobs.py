@@ -242,6 +242,14 @@ def load_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     tables = {table: m.shop(entity) for entity, (table, _) in SHOP_TABLES.items()}
     return history.load_volume_anomalies(tables, m.load_runs)
 
+def storefront_load_comparison(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per load and entity, rows and line money of the shop beside the JSON-extract storefront."""
+    m = _models(spark, source_dir)
+    judged = _judged(spark, source_dir)
+    shop = {entity: m.shop(entity) for entity in SHOP_TABLES}
+    scans = {entity: extracts.scan(judged, entity) for entity in SHOP_TABLES}
+    return history.storefront_load_comparison(shop, scans, m.load_runs)
+
 def customer_change_log(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per customer and load, the attributes changed since the previous version."""
     m = _models(spark, source_dir)

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions import customer_status, lower_trim, to_cents, trim_text
+from tallyhouse.functions import customer_status, lower_trim, money_sum, money_zero, to_cents, trim_text
 from tallyhouse.operators import quality
 from tallyhouse.operators.loads import (
     LOAD_ID,
@@ -157,6 +157,55 @@ def load_volume_anomalies(tables: dict[str, DataFrame], load_runs: DataFrame) ->
     )
 
 
+def _per_load_volume(rows: DataFrame, load_runs: DataFrame, entity: str, side: str) -> DataFrame:
+    """Rows per counting load and, for order lines, their exact line money."""
+    money = (
+        money_sum(to_cents(F.col("unit_price").cast("double") * F.col("quantity").cast("double")))
+        if entity == "order_items"
+        else F.lit(None).cast("decimal(38,2)")
+    )
+    return (
+        counting_rows(rows, load_runs)
+        .groupBy(LOAD_ID)
+        .agg(F.count(F.lit(1)).alias(f"{side}_rows"), money.alias(f"{side}_line_money"))
+        .withColumn("entity", F.lit(entity))
+    )
+
+
+def storefront_load_comparison(
+    shop: dict[str, DataFrame], extracts: dict[str, DataFrame], load_runs: DataFrame
+) -> DataFrame:
+    """Per counting load and entity, the shop's rows beside the extract storefront's.
+
+    The two storefronts share no ids, so they are compared by volume: rows
+    received and, for order lines, line money in exact cents.  Every counting
+    load is listed for every entity, with zeros where a side sent nothing,
+    so a feed that dried up stands out.  Each side is reduced to one row per
+    load by a partial aggregation before any shuffle.
+    """
+    def sides(tables: dict[str, DataFrame], side: str) -> DataFrame:
+        parts = [_per_load_volume(rows, load_runs, entity, side) for entity, rows in tables.items()]
+        out = parts[0]
+        for p in parts[1:]:
+            out = out.unionByName(p)
+        return out
+
+    entities = F.array(*[F.lit(e) for e in shop])
+    grid = completed_loads(load_runs).select(LOAD_ID, F.explode(entities).alias("entity"))
+    items = F.col("entity") == F.lit("order_items")
+    out = grid.join(sides(shop, "shop"), ["entity", LOAD_ID], "left").join(
+        sides(extracts, "extract"), ["entity", LOAD_ID], "left"
+    )
+    return out.select(
+        "entity",
+        LOAD_ID,
+        F.coalesce("shop_rows", F.lit(0)).cast("bigint").alias("shop_rows"),
+        F.coalesce("extract_rows", F.lit(0)).cast("bigint").alias("extract_rows"),
+        F.when(items, F.coalesce("shop_line_money", money_zero())).alias("shop_line_money"),
+        F.when(items, F.coalesce("extract_line_money", money_zero())).alias("extract_line_money"),
+    )
+
+
 CUSTOMER_ATTRIBUTES = ("email", "first_name", "last_name", "country", "signed_up_at")
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from decimal import ROUND_HALF_UP, Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallyhouse import jobs
 from tallyhouse.plans import history
 from tallyhouse.plans.checks import check_suite
 from tallyhouse.plans.models import ShopModels
+from tallyhouse.plans.raw import COUNTING_LOADS_SQL
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -79,3 +82,40 @@ def test_load_volume_anomalies_on_built_loads(spark):
         ("b", "06", 0, 5.0, 5, "low"),
         ("b", "07", 0, 5.0, 6, "low"),
     ]
+
+
+def _cents(x: float) -> Decimal:
+    return Decimal(x * 100.0).quantize(Decimal(1), rounding=ROUND_HALF_UP) / 100
+
+
+def test_storefront_load_comparison_matches_both_sides(spark, sample):
+    folder, con = sample
+    got = {(r["entity"], r["load_id"]): r for r in jobs.storefront_load_comparison(spark, folder).collect()}
+    counting = [r[0] for r in con.execute(COUNTING_LOADS_SQL).fetchall()]
+    entities = ("customers", "orders", "order_items")
+    assert set(got) == {(e, load) for e in entities for load in counting}
+    for entity in entities:
+        shop = dict(
+            con.execute(f"SELECT load_id, count(*) FROM shop_{entity} GROUP BY load_id").fetchall()
+        )
+        scan = getattr(jobs, f"json_{entity}_scan")(spark, folder).collect()
+        for load in counting:
+            row = got[(entity, load)]
+            assert row["shop_rows"] == shop.get(load, 0)
+            lines = [r for r in scan if r["load_id"] == load]
+            assert row["extract_rows"] == len(lines)
+            if entity != "order_items":
+                assert row["shop_line_money"] is None and row["extract_line_money"] is None
+                continue
+            money = sum(
+                (_cents(r["unit_price"] * r["quantity"]) for r in lines
+                 if r["unit_price"] is not None and r["quantity"] is not None),
+                Decimal(0),
+            )
+            assert row["extract_line_money"] == money
+            shop_money = con.execute(
+                "SELECT coalesce(sum(CAST(round(unit_price * quantity * 100.0) / 100.0 AS DECIMAL(10,2))), 0) "
+                "FROM shop_order_items WHERE load_id = ?",
+                [load],
+            ).fetchone()[0]
+            assert row["shop_line_money"] == shop_money
