@@ -29,12 +29,14 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
 from tallyhouse.llm.words import mix, shingles, small_batches, words_of
-from tallyhouse.sources.tables import ensure_checkpoint_dir
+from tallyhouse.sources.tables import ensure_checkpoint_dir, new_version_id
 
 SIMILARITY = 0.8
 #: 20 bands of 4 registers: texts of similarity 0.8 share none with a chance of 1 in 40,000.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
+#: Further hubs that a bucket with several classes gets at a time.
+HUBS = 8
 
 _ID_BITS = np.uint64(52)
 
@@ -126,22 +128,22 @@ def text_node(text: Column) -> Column:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are similar.  Only texts in a pair are moved, and each once per pair."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    used = texts.join(wanted, "node", "left_semi").dropDuplicates(["node"])
+    """The pairs (a, b) that are similar."""
     return (
-        pairs.join(used.select(F.col("node").alias("a"), "text"), "a")
-        .join(used.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
+        pairs.join(texts.select(F.col("node").alias("a"), "text"), "a")
+        .join(texts.select(F.col("node").alias("b"), F.col("text").alias("other")), "b")
         .select("a", "b", "text", "other")
         .mapInArrow(_similar, "a long, b long")
     )
 
 
-def _hub_pairs(members: DataFrame, turn: int) -> DataFrame:
-    """Each member (node, bucket, component) with its bucket's hub of this turn, if that is of another component."""
-    order = F.col("node").bitwiseXOR(F.xxhash64(F.col("bucket"), F.lit(turn)))
-    hubs = members.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
-    pairs = members.join(hubs, "bucket").where("component != hub.component")
+def _hub_pairs(members: DataFrame, turns: range) -> DataFrame:
+    """Each member (node, bucket, component) with its bucket's hub of each turn, if that is of another component."""
+    turn = F.explode(F.array(*map(F.lit, turns)))
+    members = members.select("*", turn.alias("turn"))
+    order = F.col("node").bitwiseXOR(F.xxhash64("bucket", "turn"))
+    hubs = members.groupBy("bucket", "turn").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
+    pairs = members.join(hubs, ["bucket", "turn"]).where("component != hub.component")
     return pairs.select(
         F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
     ).distinct()
@@ -158,20 +160,37 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
     )
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = buckets.join(shared, "bucket").checkpoint()
-    links = _verified(_hub_pairs(members.withColumn("component", F.col("node")), 0), texts).checkpoint()
-    turn = 0
+    # Only texts that share a bucket are compared; they are set apart once.
+    path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/compared_texts/{new_version_id()}"
+    texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).write.parquet(path)
+    compared = docs.sparkSession.read.parquet(path)
+    links = _verified(_hub_pairs(members.withColumn("component", F.col("node")), range(1)), compared)
+    classes = connected_components(links)
+    turn = 1
     while True:
-        turn += 1
-        classes = connected_components(links)
         now = members.join(classes, "node", "left").select(
             "node", "bucket", F.coalesce("component", "node").alias("component")
         )
         split = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        open_buckets = now.join(split.where("low < high").select("bucket"), "bucket")
-        new = _verified(_hub_pairs(open_buckets, turn), texts).checkpoint()
-        if new.isEmpty():
+        left = now.join(split.where("low < high").select("bucket"), "bucket").checkpoint()
+        links = _verified(_hub_pairs(left, range(turn, turn + HUBS)), compared).checkpoint()
+        if links.isEmpty():
             return classes
-        links = links.union(new)
+        # From here on, whole classes are linked: a small graph.
+        name = left.select("node", "component").distinct()
+        between = links.join(name.withColumnsRenamed({"node": "a", "component": "x"}), "a").join(
+            name.withColumnsRenamed({"node": "b", "component": "y"}), "b"
+        )
+        merged = connected_components(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
+        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        alone = merged.join(classes, "component", "left_anti").select(F.col("component").alias("node"), "component")
+        classes = (
+            classes.union(alone)
+            .join(merged, "component", "left")
+            .select("node", F.coalesce("merged", "component").alias("component"))
+            .checkpoint()
+        )
+        turn += HUBS
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
