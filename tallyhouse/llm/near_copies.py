@@ -8,10 +8,11 @@ the time by which all registers are filled are never made.
 
 Registers are joined to bands, and texts that share a band form a bucket.
 Instead of all pairs, every text of a bucket is compared with one other, the
-bucket's hub, which differs from band to band; the exact similarity decides.
-Buckets whose texts are still in several classes then get further hubs, until
-a whole round finds no new link.  Work and links thus grow with the members of
-a group, not with its square.
+bucket's hub; the exact similarity decides.  Where a bucket's texts are still
+in several classes, they are grouped anew by every two buckets that they share,
+which sets unlike texts apart, and compared with several hubs of each such
+group, until a whole round finds no new link.  Work and links thus grow with
+the members of a group, not with its square.
 
 Rows of the same text are copies, whatever their other columns say; a null
 text counts as empty.  Texts without words are only compared for equality.
@@ -35,8 +36,8 @@ SIMILARITY = 0.8
 #: 20 bands of 4 registers: texts of similarity 0.8 share none with a chance of 1 in 40,000.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
-#: Further hubs that a bucket with several classes gets at a time.
-HUBS = 8
+#: Further hubs that a finer bucket with several classes gets at a time.
+HUBS = 4
 
 _ID_BITS = np.uint64(52)
 
@@ -137,21 +138,46 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _hub_pairs(members: DataFrame, turns: range) -> DataFrame:
-    """Each member (node, bucket, component) with its bucket's hub of each turn, if that is of another component."""
-    turn = F.explode(F.array(*map(F.lit, turns)))
-    members = members.select("*", turn.alias("turn"))
-    order = F.col("node").bitwiseXOR(F.xxhash64("bucket", "turn"))
-    hubs = members.groupBy("bucket", "turn").agg(F.min(F.struct(order.alias("order"), "node", "component")).alias("hub"))
-    pairs = members.join(hubs, ["bucket", "turn"]).where("component != hub.component")
+def _hub_pairs(members: DataFrame, hubs: range) -> DataFrame:
+    """Each member (node, bucket, component) with its bucket's hubs of the given numbers, if of another component."""
+    # Hub 0 is the smallest node, so that a group meets few hubs; of further ones, each bucket has its own.
+    order = [F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(i))) if i else F.col("node") for i in hubs]
+    chosen = members.groupBy("bucket").agg(
+        F.array(*(F.min(F.struct(o.alias("order"), "node", "component")) for o in order)).alias("hubs")
+    )
+    pairs = members.join(chosen, "bucket").select(
+        "node", F.explode(F.array_distinct(F.filter("hubs", lambda h: h["component"] != F.col("component")))).alias("hub")
+    )
     return pairs.select(
         F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
     ).distinct()
 
 
+def _finer_buckets(members: DataFrame) -> DataFrame:
+    """The members by every two of their buckets, where these hold more than one component.
+
+    Texts that are alike share many buckets, others seldom two.
+    """
+    both = F.flatten(
+        F.transform("buckets", lambda x: F.transform(F.filter("buckets", lambda y: y > x), lambda y: F.xxhash64(x, y)))
+    )
+    finer = (
+        members.groupBy("node", "component")
+        .agg(F.collect_list("bucket").alias("buckets"))
+        .select("node", "component", F.explode(both).alias("bucket"))
+    )
+    return _split_buckets(finer)
+
+
+def _split_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold more than one component."""
+    ends = members.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(ends.where("low < high").select("bucket"), "bucket")
+
+
 def similar_text_classes(docs: DataFrame) -> DataFrame:
     """(node, component) of every distinct text that has near-copies among the others."""
-    ensure_checkpoint_dir(docs.sparkSession)
+    folder = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/compared_texts/{new_version_id()}"
     texts = docs.select(text_node(F.col("text")).alias("node"), "text")
     buckets = (
         texts.mapInArrow(_bands, "node long, bands array<long>")
@@ -161,19 +187,17 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = buckets.join(shared, "bucket").checkpoint()
     # Only texts that share a bucket are compared; they are set apart once.
-    path = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/compared_texts/{new_version_id()}"
-    texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).write.parquet(path)
-    compared = docs.sparkSession.read.parquet(path)
+    texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).write.parquet(folder)
+    compared = docs.sparkSession.read.parquet(folder)
     links = _verified(_hub_pairs(members.withColumn("component", F.col("node")), range(1)), compared)
     classes = connected_components(links)
-    turn = 1
+    hubs = range(1, 1 + HUBS)
     while True:
         now = members.join(classes, "node", "left").select(
             "node", "bucket", F.coalesce("component", "node").alias("component")
         )
-        split = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        left = now.join(split.where("low < high").select("bucket"), "bucket").checkpoint()
-        links = _verified(_hub_pairs(left, range(turn, turn + HUBS)), compared).checkpoint()
+        left = _finer_buckets(_split_buckets(now)).checkpoint()
+        links = _verified(_hub_pairs(left, hubs), compared).checkpoint()
         if links.isEmpty():
             return classes
         # From here on, whole classes are linked: a small graph.
@@ -190,7 +214,7 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
             .select("node", F.coalesce("merged", "component").alias("component"))
             .checkpoint()
         )
-        turn += HUBS
+        hubs = range(hubs.stop, hubs.stop + HUBS)
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:
