@@ -24,11 +24,15 @@ OUTER_SPACES = (
 )
 
 # Spark's lower() and upper() use full, context-sensitive case mapping, while
-# the cleaning rules want the simple one-character mapping.  These three
-# characters are the ones that differ; each pair maps the source character to
-# its simple-mapping result before the case change is applied.
+# the cleaning rules want the simple one-character mapping.  For lower case two
+# characters differ; they are mapped before the case change.
 LOWER_FIXUPS = ("\u0130\u03a3", "\u0069\u03c3")  # capital I with dot -> i, capital sigma -> small sigma
-UPPER_FIXUPS = ("\u00df", "\u1e9e")  # sharp s -> capital sharp s
+# For upper case, characters that would grow to several (such as the fi
+# ligature) are set aside as private-use characters during the change and come
+# back as their one-character capital, or as they were if they have none.
+_GROWING = "".join(c for c in map(chr, range(0x80, 0xFFFF)) if len(c.upper()) > 1)
+_SET_ASIDE = "".join(chr(0xF0000 + i) for i in range(len(_GROWING)))
+_CAPITALS = "".join("\u1e9e" if c == "\u00df" else c.title() if len(c.title()) == 1 else c for c in _GROWING)
 
 
 def _col(c) -> Column:
@@ -59,8 +63,7 @@ def lower_trim(c) -> Column:
 
 def upper_trim(c) -> Column:
     """Trimmed, then upper-cased per character."""
-    src, dst = UPPER_FIXUPS
-    return F.upper(F.translate(trim_text(c), src, dst))
+    return F.translate(F.upper(F.translate(trim_text(c), _GROWING, _SET_ASIDE)), _SET_ASIDE, _CAPITALS)
 
 
 def to_cents(c) -> Column:

@@ -50,17 +50,6 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order_col: str = LOAD_I
     return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
-def upsert(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Merge ``batch`` into ``target``: new keys are inserted, matching keys replaced.
-
-    Keys absent from the batch keep their row.  Copies of one key inside the
-    batch collapse to one row.  New batch columns join as nullable columns.
-    """
-    batch_one = latest_per_key(batch, keys)
-    kept = target.join(batch_one.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(batch_one, allowMissingColumns=True)
-
-
 def null_key_guard(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fail the query on a NULL key instead of loading it.
 

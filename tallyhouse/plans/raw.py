@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.operators.loads import latest_per_key
 
-# Source columns of each raw table, in order; ``load_id`` is the row's load.
+# Known columns of each raw table, in order; columns that a source adds follow them;
+# ``load_id`` is the row's load.
 RAW_COLUMNS = {
     "customers": ("customer_id", "email", "first_name", "last_name", "country", "signed_up_at", "load_id"),
     "orders": ("order_id", "customer_id", "ordered_at", "status", "channel", "load_id"),
@@ -20,8 +21,10 @@ RAW_COLUMNS = {
 
 
 def raw_state(counting: DataFrame, entity: str, key: str) -> DataFrame:
-    """Current raw rows of one entity: the latest counting row per key."""
-    return latest_per_key(counting, [key]).select(*RAW_COLUMNS[entity])
+    """Current raw rows of one entity: the latest counting row per key, with every column the source has."""
+    known = RAW_COLUMNS[entity]
+    added = [f"`{c}`" for c in counting.columns if c not in known]
+    return latest_per_key(counting, [key]).select(*known, *added)
 
 
 # ---- reference SQL (DuckDB dialect) -------------------------------------------

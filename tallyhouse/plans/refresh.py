@@ -21,7 +21,8 @@ from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import quality
 from tallyhouse.plans import marts, staging
 from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, ShopModels
-from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, publish_table
+from tallyhouse.plans.raw import raw_state
+from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, point_table_at, publish_table, write_version
 
 log = logging.getLogger(__name__)
 
@@ -33,12 +34,17 @@ STAGERS = {
 
 
 def load_raw(m: ShopModels) -> tuple[dict[str, DataFrame], DataFrame]:
-    """Publish the three raw tables; return them (read back) and the per-load report."""
-    published, reports = {}, []
+    """Publish the three raw tables; return them (read back) and the per-load report.
+
+    All three are written before readers are switched to any, so a null key,
+    which fails its table's write, leaves every table as it was.
+    """
+    written, reports = {}, []
     for entity, (_, key) in SHOP_TABLES.items():
         rows = load_ops.null_key_guard(m.counting(entity), [key])
-        published[entity] = publish_table(m.raw(entity), f"raw_{entity}", RAW_DB)
+        written[entity] = write_version(raw_state(rows, entity, key), f"raw_{entity}", RAW_DB)
         reports.append(load_ops.load_report(rows, key, entity))
+    published = {e: point_table_at(m.spark, f"raw_{e}", RAW_DB, at) for e, at in written.items()}
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)

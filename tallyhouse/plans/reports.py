@@ -9,7 +9,7 @@ task with all of its orders.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import money_sum, money_zero, month_start
@@ -244,30 +244,34 @@ def reconcile_layers(
 
 # ---- estimates ------------------------------------------------------------------
 
-# Relative standard deviation asked of HyperLogLog++; three deviations stay
-# inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of the sketch's buckets: a standard error of 0.8%, and far
+# less in groups much smaller than the number of buckets.
+SKETCH_SIZE = 14
 # percentile_approx accuracy: rank error at most 1/ACCURACY of the group size.
 QUANTILE_ACCURACY = 1000
 
 
+def _about_distinct(column: str) -> Column:
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, SKETCH_SIZE)).cast("bigint")
+
+
 def approx_monthly_buyers(fct: DataFrame) -> DataFrame:
     return fct.groupBy("ordered_month").agg(
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("buyers")
+        _about_distinct("customer_id").alias("buyers")
     )
 
 
 def approx_daily_buyers(fct: DataFrame) -> DataFrame:
     return fct.groupBy("ordered_date").agg(
         F.count(F.lit(1)).alias("orders"),
-        F.approx_count_distinct("customer_id", DISTINCT_RSD).cast("bigint").alias("buyers"),
+        _about_distinct("customer_id").alias("buyers"),
     )
 
 
 def approx_emails_per_country(stg_customers: DataFrame) -> DataFrame:
     return stg_customers.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("customers"),
-        F.approx_count_distinct("email", DISTINCT_RSD).cast("bigint").alias("emails"),
+        _about_distinct("email").alias("emails"),
     )
 
 

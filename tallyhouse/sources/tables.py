@@ -34,22 +34,6 @@ def warehouse_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def scratch_root(spark: SparkSession) -> str:
-    """Shared folder for intermediate tables: the cluster's checkpoint directory.
-
-    Falls back to a ``_scratch`` folder under the warehouse root only when no
-    checkpoint directory is configured (for example in a local test session).
-    """
-    jsc = spark.sparkContext._jsc
-    cp = jsc.sc().getCheckpointDir()
-    if cp.isDefined():
-        return cp.get().rstrip("/")
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        return conf.rstrip("/")
-    return f"{warehouse_root(spark)}/_scratch"
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint directory, set to a folder under the warehouse root only when unset."""
     jsc = spark.sparkContext._jsc
@@ -74,36 +58,44 @@ def table_location(spark: SparkSession, name: str, database: str) -> str:
     return f"{warehouse_root(spark)}/{database}/{name}"
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    database: str = PROD_DB,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
+def write_version(df: DataFrame, name: str, database: str = PROD_DB) -> str:
+    """Write ``df`` as a version of ``database.name`` that no reader sees yet; return its location."""
+    location = f"{table_location(df.sparkSession, name, database)}/v={new_version_id()}"
+    df.write.mode("errorifexists").parquet(location)
+    return location
+
+
+def publish_table(df: DataFrame, name: str, database: str = PROD_DB) -> DataFrame:
     """Write ``df`` as a new version of ``database.name`` and switch readers to it.
 
     Returns the published table as a DataFrame read back from storage.
     """
-    spark = df.sparkSession
-    location = f"{table_location(spark, name, database)}/v={new_version_id()}"
-    writer = df.write.mode("errorifexists").format("parquet")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
-    point_table_at(spark, name, database, location)
-    return spark.table(f"{_quote(database)}.{_quote(name)}")
-
-
-def point_table_at(spark: SparkSession, name: str, database: str, location: str) -> None:
-    """Register ``database.name`` as the Parquet data at ``location`` (atomic in the catalog)."""
+    return point_table_at(df.sparkSession, name, database, write_version(df, name, database))
+
+
+def point_table_at(spark: SparkSession, name: str, database: str, location: str) -> DataFrame:
+    """Register ``database.name`` as the Parquet data at ``location`` and return the table.
+
+    Columns new to the table join it before the switch, so readers of the old
+    version see them as null; columns that the new version lacks stay, as null.
+    The switch is atomic in the catalog, except where a column changes its
+    type: then the table is registered anew.
+    """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(name)}"
     if spark.catalog.tableExists(f"{database}.{name}"):
-        spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {full}")
-    else:
-        spark.sql(f"CREATE TABLE {full} USING parquet LOCATION '{location}'")
-        spark.sql(f"REFRESH TABLE {full}")
+        held = {f.name.lower(): f.dataType for f in spark.table(full).schema}
+        fields = spark.read.parquet(location).schema.fields
+        if any(held.get(f.name.lower(), f.dataType) != f.dataType for f in fields):
+            spark.sql(f"DROP TABLE {full}")
+        else:
+            new = [f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields if f.name.lower() not in held]
+            if new:
+                spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(new)})")
+            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    spark.sql(f"REFRESH TABLE {full}")
+    return spark.table(full)
 
 
 def current_location(spark: SparkSession, name: str, database: str = PROD_DB) -> str | None:

@@ -1,66 +1,36 @@
-"""Keyed upsert streams: the current table of an entity kept by Structured Streaming.
-
-Extract files land in a folder, one or more files per load.  A streaming
-query reads them as they arrive, drops rows of loads that do not count
-(a stream-static semi join with the load log), and keeps per key the row
-of the greatest load in Spark's state store: ``max(struct(load_id, ...))``
-is the upsert "newer load wins", and because that merge is commutative and
-idempotent the result does not depend on arrival order or on a batch being
-replayed after a failure.
-
-Each micro-batch writes the keys it changed to its own folder
-``batch=<id>`` (overwritten if the batch is replayed), so the change log
-is exactly-once.  The current table is the change log compacted: per key,
-the row of the latest batch.  Progress lives in the query's checkpoint, so
-a restarted query resumes after the last committed batch.
+"""Current tables kept by Structured Streaming from landed extract files.
+
+Extract files land in a folder, one or more files per load.  A streaming query
+reads them as they arrive and appends their rows to a log, without keeping
+state: each micro-batch writes its own folder ``batch=<id>``, overwritten if
+the batch is replayed, so every row is in the log once.  Progress lives in the
+query's checkpoint, so a restarted query resumes after the last committed
+batch.
+
+Which loads count is decided when the current table is read: per key, the row
+of the greatest load that is marked completed by then.  A load that lands
+before it is marked completed therefore isn't lost.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.loads import LOAD_ID, completed_loads
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tallyhouse.operators.loads import counting_rows, latest_per_key
 
 
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep streaming state in RocksDB (spills to local disk) unless a provider is configured."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB_PROVIDER)
-
-
-def upsert_stream(
-    spark: SparkSession,
-    landing: str,
-    schema: StructType,
-    key: str,
-    load_runs: DataFrame,
-    changes: str,
-    checkpoint: str,
-    loads_per_batch: int = 1,
+def append_stream(
+    spark: SparkSession, landing: str, schema: StructType, log: str, checkpoint: str, files_per_batch: int
 ) -> None:
-    """Run the upsert stream over every file now in ``landing``, then stop.
-
-    ``schema`` is the landed rows' schema, ``load_id`` included.  Changed
-    rows go to ``changes``; progress and state to ``checkpoint``.
-    """
-    use_rocksdb_state(spark)
-    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", loads_per_batch).parquet(landing)
-    counting = rows.join(F.broadcast(completed_loads(load_runs)), LOAD_ID, "left_semi")
-    others = [c for c in schema.fieldNames() if c not in (key, LOAD_ID)]
-    latest = counting.groupBy(key).agg(F.max(F.struct(LOAD_ID, *others)).alias("_v")).select(key, "_v.*")
+    """Append the rows of every file now in ``landing`` to ``log``, then stop."""
+    rows = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changes}/batch={batch_id}")
+        batch.write.mode("overwrite").parquet(f"{log}/batch={batch_id}")
 
     query = (
-        latest.writeStream.outputMode("update")
-        .foreachBatch(write_batch)
+        rows.writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -68,8 +38,6 @@ def upsert_stream(
     query.awaitTermination()
 
 
-def current_table(spark: SparkSession, changes: str, key: str, columns: list[str]) -> DataFrame:
-    """The change log compacted: per key, the row written by the latest batch."""
-    log = spark.read.parquet(changes)
-    w = Window.partitionBy(key).orderBy(F.col("batch").desc())
-    return log.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*columns)
+def current_table(spark: SparkSession, log: str, key: str, load_runs: DataFrame, columns: list[str]) -> DataFrame:
+    """Per key, the logged row of the greatest counting load."""
+    return latest_per_key(counting_rows(spark.read.parquet(log), load_runs), [key]).select(*columns)

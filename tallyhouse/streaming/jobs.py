@@ -1,8 +1,7 @@
 """Streaming jobs over landed extract files.
 
-Each job runs the keyed upsert stream of the entities it needs (see
-``changelog``) and states its result over the current tables the streams
-keep.  ``landing`` maps an entity (``customers``, ``orders``,
+Each job runs the append stream of the entities it needs (see ``changelog``)
+and states its result over the current tables read from their logs.  ``landing`` maps an entity (``customers``, ``orders``,
 ``order_items``) to the folder its files land in; ``work`` is a folder for
 change logs and checkpoints.  Re-running a job with the same ``work``
 folder resumes each stream from its checkpoint: only files that arrived
@@ -18,9 +17,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from tallyhouse.operators import quality
 from tallyhouse.plans import marts, staging
 from tallyhouse.plans.raw import RAW_COLUMNS
-from tallyhouse.streaming.changelog import current_table, upsert_stream
+from tallyhouse.streaming.changelog import append_stream, current_table
 
-# Load files read per micro-batch.  The upsert is order-independent, so
+# Load files read per micro-batch.  The current table doesn't depend on order, so
 # grouping arrived loads into one batch gives the same tables as one load per
 # batch while paying the per-batch cost less often.
 LOADS_PER_BATCH = 10
@@ -46,11 +45,11 @@ def current(
     spark: SparkSession, entity: str, landing: dict[str, str], load_runs: DataFrame, work: str,
     loads_per_batch: int = LOADS_PER_BATCH,
 ) -> DataFrame:
-    """Run the entity's upsert stream to the end of what has landed; return its current table."""
+    """Run the entity's stream to the end of what has landed; return its current table."""
     schema = landed_schema(spark, landing[entity])
-    changes, checkpoint = f"{work}/{entity}/changes", f"{work}/{entity}/checkpoint"
-    upsert_stream(spark, landing[entity], schema, KEYS[entity], load_runs, changes, checkpoint, loads_per_batch)
-    return current_table(spark, changes, KEYS[entity], list(RAW_COLUMNS[entity]))
+    log, checkpoint = f"{work}/{entity}/log", f"{work}/{entity}/checkpoint"
+    append_stream(spark, landing[entity], schema, log, checkpoint, loads_per_batch)
+    return current_table(spark, log, KEYS[entity], load_runs, list(RAW_COLUMNS[entity]))
 
 
 def orders_upsert(spark, landing, load_runs, work) -> DataFrame:

@@ -14,6 +14,7 @@ import json
 import pytest
 from pyspark.sql import Row
 
+from tallyhouse import jobs
 from tallyhouse.operators import extract_loads
 from tallyhouse.sources import extracts
 
@@ -157,7 +158,7 @@ def test_field_report(judged):
 
 def test_upsert_keeps_latest_counting_record(judged, load_runs):
     extra = extract_loads.extra_fields(judged)
-    assert extra["customers"] == ("coupon_code",)
+    assert extra["customers"] == {"coupon_code": ("coupon_code",)}
     customers = {r["customer_id"]: r for r in
                  extract_loads.upsert_records(judged, load_runs, "customers", extra["customers"]).collect()}
     assert customers[1]["email"] == "new@x.test" and customers[1]["load_id"] == "1000000003.000000"
@@ -175,3 +176,31 @@ def test_file_report(judged):
     assert got[("orders", "1000000002.000000")] == (0, 3, 0)
     assert got[("orders", "1000000004.000000")] == (1, 0, 1)
     assert sum(a + r for a, r, _ in got.values()) == len(FILES)
+
+
+def test_exactly_one_value(spark):
+    """The bodies are made up for the test."""
+    good = ['[{"order_id": 1}]', ' [ ] \n', '[{"order_id": 1, "order_id": 2}]']
+    bad = ['[{"order_id": 1}]]', '[{"order_id": 1}]] and more', '[{"order_id": 1}],', '[],[]', '[] 7', "", '["', None]
+    rows = [(i, "L1", "orders", b) for i, b in enumerate(good + bad)]
+    files = spark.createDataFrame(rows, "file_id long, load_id string, entity string, body string")
+    got = [r["reason"] for r in extracts.judge_files(files).orderBy("file_id").collect()]
+    assert got == [None] * len(good) + ["malformed"] * len(bad)
+
+
+def test_any_field_name_loads_and_later_fields_join(spark, tmp_path):
+    """The bodies are made up for the test."""
+    columns = "file_id long, load_id string, entity string, received_at timestamp_ntz, body string"
+    first = (1, "L1", "orders", T0, '[{"order_id": 1, "it\'s": "a", "a.b": "b", "Status": "c", "load_id": "d"}]')
+    second = (2, "L2", "orders", T0, '[{"order_id": 2, "New `one`": 5, "new `ONE`": null}]')
+    for name, files in (("one", [first]), ("two", [first, second])):
+        spark.createDataFrame(files, columns).write.parquet(f"{tmp_path}/{name}/source_files.parquet")
+        spark.createDataFrame([("L1", "completed"), ("L2", "completed")], "load_id string, status string").write.parquet(
+            f"{tmp_path}/{name}/load_runs.parquet"
+        )
+        jobs.load_json_extracts(spark, f"{tmp_path}/{name}")
+    rows = {r["order_id"]: r.asDict() for r in spark.table("shop_raw.json_orders").collect()}
+    assert [rows[1][c] for c in ("it's", "a.b", "status", "status_text", "load_id", "load_id_text")] == [
+        "a", "b", None, "c", "L1", "d"
+    ]
+    assert rows[1]["new `one`"] is None and rows[2]["new `one`"] == "5"

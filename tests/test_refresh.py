@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.plans.models import ShopModels
-from tallyhouse.sources.tables import PROD_DB, current_location, publish_table
+from tallyhouse.sources.tables import PROD_DB, RAW_DB, current_location, publish_table
 from tests.conftest import data_dir
 
 T = dt.datetime(2024, 5, 1, 12, 0, 0)
@@ -108,3 +108,33 @@ def test_failed_write_keeps_previous_version_readable(spark, warehouse):
         publish_table(bad, "swap_target")
     assert current_location(spark, "swap_target") == before
     assert sorted(r["v"] for r in spark.table(f"{PROD_DB}.swap_target").collect()) == [0, 2, 4, 6, 8]
+
+
+def test_null_key_fails_the_load_and_leaves_all_tables(spark, scratch):
+    good, bad = (tempfile.mkdtemp(prefix="keys-", dir=scratch) for _ in range(2))
+    _write_shop(spark, good, ORDERS)
+    _write_shop(spark, bad, [*ORDERS, (None, 1, T, "pending", None, L2)])
+    jobs.load_raw_layer(spark, good)
+    names = ("raw_customers", "raw_orders", "raw_order_items")
+    before = [current_location(spark, n, RAW_DB) for n in names]
+    for job in (jobs.load_raw_layer, jobs.refresh_warehouse):
+        with pytest.raises(Exception, match="null key"):
+            job(spark, bad)
+    assert [current_location(spark, n, RAW_DB) for n in names] == before
+
+
+def test_new_columns_join_a_published_table(spark):
+    publish_table(spark.sql("SELECT 1 AS id, 'a' AS old"), "grown", PROD_DB)
+    both = spark.sql("SELECT 1 AS id, 'a' AS old, CAST(NULL AS DOUBLE) AS `new col`").union(spark.sql("SELECT 2, NULL, 0.5D"))
+    assert sorted(map(tuple, publish_table(both, "grown", PROD_DB).collect())) == [(1, "a", None), (2, None, 0.5)]
+    assert list(map(tuple, publish_table(spark.sql("SELECT 3 AS id"), "grown", PROD_DB).collect())) == [(3, None, None)]
+    assert publish_table(spark.sql("SELECT 'x' AS id"), "grown", PROD_DB).first()["id"] == "x"
+
+
+def test_source_columns_reach_the_raw_table(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="columns-", dir=scratch)
+    _write_shop(spark, folder, ORDERS)
+    orders = spark.read.parquet(f"{folder}/shop_orders.parquet").checkpoint()
+    orders.withColumn("gift note", F.lit("hi")).write.mode("overwrite").parquet(f"{folder}/shop_orders.parquet")
+    jobs.load_raw_layer(spark, folder)
+    assert {r["gift note"] for r in spark.table(f"{RAW_DB}.raw_orders").collect()} == {"hi"}

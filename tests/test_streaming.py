@@ -81,3 +81,17 @@ def test_order_checks(spark, streamed):
         (F.col("table_name") == "stg_orders") & F.col("check_name").isin("not_null", "accepted_values")
     )
     assert got == {r["rule_id"]: r["failures"] for r in suite.collect()}
+
+
+def test_load_marked_completed_later_is_not_lost(spark, scratch):
+    """The order rows are made up for the test."""
+    root = tempfile.mkdtemp(prefix="late-", dir=scratch)
+    columns = "order_id long, customer_id long, ordered_at timestamp_ntz, status string, channel string, load_id string"
+    for i in (1, 2):
+        spark.createDataFrame([(i, 7, None, "pending", None, f"L{i}")], columns).write.parquet(f"{root}/landing/{i}.parquet")
+    log = [spark.createDataFrame([("L1", "completed"), ("L2", status)], "load_id string, status string")
+           for status in ("running", "completed")]
+    landing = {"orders": f"{root}/landing/*.parquet"}
+    got = [[r[0] for r in stream_jobs.orders_upsert(spark, landing, runs, f"{root}/work").orderBy("order_id").collect()]
+           for runs in log]
+    assert got == [[1], [1, 2]]
