@@ -169,6 +169,20 @@ def duplicate_emails(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.duplicate_emails(_models(spark, source_dir).stg_customers)
 
 
+def customer_merge_candidates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_merge_candidates(_models(spark, source_dir).stg_customers)
+
+
+def repeat_order_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return reports.repeat_order_retention(m.stg_orders, m.stg_customers)
+
+
+def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
+    m = _models(spark, source_dir)
+    return reports.products_bought_together(m.stg_order_items, m.stg_orders)
+
+
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return reports.orphan_orders(m.stg_orders, m.stg_customers)

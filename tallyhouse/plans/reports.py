@@ -174,6 +174,66 @@ def duplicate_emails(stg_customers: DataFrame) -> DataFrame:
     return quality.unique_violations(stg_customers, "email").withColumnRenamed("value", "email")
 
 
+def customer_merge_candidates(stg_customers: DataFrame) -> DataFrame:
+    """Customers who share their cleaned email with another, for review of duplicate accounts.
+
+    Emails are counted first, so a group of any size is joined to one row and never gathered.
+    """
+    shared = stg_customers.groupBy("email").agg(F.count("email").alias("group_size")).where("group_size > 1")
+    return stg_customers.join(shared, "email").select(
+        "email", "group_size", "customer_id", "first_name", "last_name", "country_code", "signed_up_at"
+    )
+
+
+def repeat_order_retention(stg_orders: DataFrame, stg_customers: DataFrame) -> DataFrame:
+    """Per month of first order, how many customers ordered in each later month.
+
+    Orders are reduced to a row per customer and month before anything is
+    joined or ordered, so a customer with very many orders weighs no more than others.
+    """
+    months = (
+        stg_orders.where("ordered_at IS NOT NULL")
+        .groupBy("customer_id", month_start("ordered_at").alias("month"))
+        .agg(F.lit(1).alias("_"))
+        .join(stg_customers.select("customer_id"), "customer_id", "left_semi")
+    )
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    counted = (
+        months.withColumn("cohort_month", cohort)
+        .withColumn("months_later", F.months_between("month", "cohort_month").cast("int"))
+        .groupBy("cohort_month", "months_later")
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    size = F.max(F.when(F.col("months_later") == 0, F.col("customers"))).over(Window.partitionBy("cohort_month"))
+    return counted.withColumn("cohort_size", size).withColumn("share", F.col("customers") / F.col("cohort_size"))
+
+
+def products_bought_together(stg_items: DataFrame, stg_orders: DataFrame) -> DataFrame:
+    """Pairs of products in the same order, and how much more often than by chance (lift)."""
+    held = (
+        stg_items.where("sku IS NOT NULL AND order_id IS NOT NULL")
+        .select("order_id", "sku")
+        .distinct()
+        .join(stg_orders.select("order_id"), "order_id", "left_semi")
+    )
+    single = held.groupBy("sku").agg(F.count(F.lit(1)).alias("orders"))
+    total = held.select("order_id").distinct().agg(F.count(F.lit(1)).alias("n"))
+    pairs = (
+        held.withColumnRenamed("sku", "sku_a")
+        .join(held.withColumnRenamed("sku", "sku_b"), "order_id")
+        .where("sku_a < sku_b")
+        .groupBy("sku_a", "sku_b")
+        .agg(F.count(F.lit(1)).alias("orders_both"))
+    )
+    lift = F.col("orders_both").cast("double") * F.col("n") / (F.col("orders_a").cast("double") * F.col("orders_b"))
+    return (
+        pairs.join(single.withColumnsRenamed({"sku": "sku_a", "orders": "orders_a"}), "sku_a")
+        .join(single.withColumnsRenamed({"sku": "sku_b", "orders": "orders_b"}), "sku_b")
+        .join(total)  # one row
+        .select("sku_a", "sku_b", "orders_both", "orders_a", "orders_b", lift.alias("lift"))
+    )
+
+
 def unaccepted_statuses(stg_orders: DataFrame) -> DataFrame:
     return quality.accepted_values_violations(stg_orders, "status", ACCEPTED_STATUSES).withColumnRenamed(
         "value", "status"
@@ -438,3 +498,39 @@ UNION ALL SELECT 'stg_order_items', count(*), sum(quantity), sum(line_total) FRO
 UNION ALL SELECT 'matched_order_items', count(*), sum(quantity), sum(line_total)
           FROM stg_items WHERE order_sk IN (SELECT order_sk FROM stg_orders)
 """
+
+CUSTOMER_MERGE_CANDIDATES_SQL = f"""
+SELECT * FROM (
+  SELECT email, count(*) OVER (PARTITION BY email) AS group_size, customer_id, first_name, last_name,
+         country_code, signed_up_at
+  FROM ({STG_CUSTOMERS_SQL}) WHERE email IS NOT NULL)
+WHERE group_size > 1
+"""
+
+REPEAT_ORDER_RETENTION_SQL = f"""
+WITH cohorts AS (
+  SELECT customer_id, date_trunc('month', first_ordered_at) AS cohort_month
+  FROM {_DIM} WHERE first_ordered_at IS NOT NULL),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohorts GROUP BY 1),
+counted AS (
+  SELECT cohort_month, date_diff('month', cohort_month, date_trunc('month', ordered_at)) AS months_later,
+         count(DISTINCT customer_id) AS customers
+  FROM ({STG_ORDERS_SQL}) JOIN cohorts USING (customer_id) WHERE ordered_at IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(cohort_month AS TIMESTAMP) AS cohort_month, CAST(months_later AS INTEGER) AS months_later, customers,
+       cohort_size, customers / cohort_size AS share
+FROM counted JOIN sizes USING (cohort_month)
+"""
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = f"""
+WITH held AS (
+  SELECT DISTINCT order_id, sku FROM ({STG_ORDER_ITEMS_SQL})
+  WHERE sku IS NOT NULL AND order_id IN (SELECT order_id FROM ({STG_ORDERS_SQL}))),
+single AS (SELECT sku, count(*) AS orders FROM held GROUP BY sku)
+SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS orders_both, any_value(x.orders) AS orders_a,
+       any_value(y.orders) AS orders_b,
+       CAST(count(*) AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM held)
+         / (CAST(any_value(x.orders) AS DOUBLE) * any_value(y.orders)) AS lift
+FROM held a JOIN held b ON a.order_id = b.order_id AND a.sku < b.sku
+JOIN single x ON x.sku = a.sku JOIN single y ON y.sku = b.sku
+GROUP BY a.sku, b.sku
+"""

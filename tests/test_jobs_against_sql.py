@@ -26,6 +26,9 @@ CASES = {
     "daily_order_summary": (jobs.daily_order_summary, reports.DAILY_ORDER_SUMMARY_SQL, False),
     "revenue_by_country": (jobs.revenue_by_country, reports.REVENUE_BY_COUNTRY_SQL, False),
     "top_customers_by_spend": (jobs.top_customers_by_spend, reports.TOP_CUSTOMERS_BY_SPEND_SQL, True),
+    "customer_merge_candidates": (jobs.customer_merge_candidates, reports.CUSTOMER_MERGE_CANDIDATES_SQL, False),
+    "repeat_order_retention": (jobs.repeat_order_retention, reports.REPEAT_ORDER_RETENTION_SQL, False),
+    "products_bought_together": (jobs.products_bought_together, reports.PRODUCTS_BOUGHT_TOGETHER_SQL, False),
     "sku_sales_summary": (jobs.sku_sales_summary, reports.SKU_SALES_SUMMARY_SQL, False),
     "channel_summary": (jobs.channel_summary, reports.CHANNEL_SUMMARY_SQL, False),
     "signup_cohorts": (jobs.signup_cohorts, reports.SIGNUP_COHORTS_SQL, False),
