@@ -16,7 +16,7 @@ from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality
 from tallyhouse.operators.incremental import LoadLog
-from tallyhouse.plans import checks, history, incremental, marts, refresh, reports
+from tallyhouse.plans import checks, history, incremental, lineage, marts, refresh, reports, staging
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources import extracts, json_arrays
 from tallyhouse.sources.tables import (
@@ -91,6 +91,29 @@ def fct_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return publish_table(_models(spark, source_dir).fct_orders, "fct_orders", PROD_DB)
 
 
+def mart_row_lineage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All loads that delivered the inputs of each mart row."""
+    m = _models(spark, source_dir)
+    return lineage.mart_row_lineage(m.stg_customers, m.stg_orders, m.stg_order_items)
+
+
+def orders_with_customer_then(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order with the customer details known when it was placed."""
+    m = _models(spark, source_dir)
+    return lineage.orders_with_customer_then(m.fct_orders, m.counting("customers"), m.load_runs)
+
+
+def combined_order_fact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build and publish one order fact over the weekly shop tables and the JSON extracts."""
+    m = _models(spark, source_dir)
+    ensure_checkpoint_dir(spark)
+    judged = _judged(spark, source_dir).checkpoint()
+    orders, items = (extract_loads.upsert_records(judged, m.load_runs, e) for e in ("orders", "order_items"))
+    extracted = marts.fct_orders(staging.stage_orders(orders), staging.stage_order_items(items))
+    both = marts.combined_order_fact({"shop": m.fct_orders, "extracts": extracted})
+    return publish_table(both, "combined_order_fact", PROD_DB)
+
+
 def customer_status_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers per status from the customer dimension, largest first."""
     return marts.customer_status_report(_models(spark, source_dir).dim_customers)
@@ -367,6 +390,12 @@ def load_json_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
     return extract_loads.load_judged(judged, load_runs)
 
 
+def all_or_nothing_extract_loads(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extract files load by load, each wholly or not at all; report how the raw tables grow."""
+    ensure_checkpoint_dir(spark)
+    return extract_loads.load_whole_loads(_judged(spark, source_dir).checkpoint(), read_source(spark, source_dir, "load_runs"))
+
+
 # ---- refresh and publishing ------------------------------------------------------------
 
 REFRESH_SCHEMA = "mart string, built boolean, rows bigint"
@@ -377,6 +406,11 @@ def refresh_warehouse(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(refresh.refresh(_models(spark, source_dir)), REFRESH_SCHEMA)
 
 
+def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild both marts without the rows that break a declared check; return the rows set aside."""
+    return refresh.refresh_with_quarantine(_models(spark, source_dir))
+
+
 def publish_table_swap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the order fact as a new version in one atomic catalog switch; return it read back."""
     return publish_table(_models(spark, source_dir).fct_orders, "fct_orders", PROD_DB)

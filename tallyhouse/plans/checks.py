@@ -109,3 +109,35 @@ blocking AS (
 SELECT m.mart, coalesce(len(b.labels), 0) = 0 AS built, coalesce(b.labels, []) AS blocking_checks
 FROM marts m LEFT JOIN blocking b ON b.mart = m.mart
 """
+
+# Staging cells with how often their value is held, judged table by table.
+_JUDGED_TABLES = list(_STAGING)
+
+
+def _broken_sql(table: str) -> str:
+    """(rule_id, table_name, row_key) broken in ``table``, given the rows set aside in the tables before it."""
+    before = _JUDGED_TABLES[: _JUDGED_TABLES.index(table)]
+    gone = " UNION ALL ".join(f"SELECT table_name, row_key FROM broken_{t}" for t in before) or "SELECT NULL, NULL"
+    return f"""broken_{table} AS (
+  SELECT r.rule_id, x.table_name, x.row_key
+  FROM quality_rules r JOIN held x ON x.table_name = r.table_name AND x.column_name = r.column_name
+  LEFT JOIN (SELECT DISTINCT p.table_name, p.column_name, p.v FROM held p
+             LEFT JOIN ({gone}) g(t, k) ON g.t = p.table_name AND g.k = p.row_key WHERE g.t IS NULL) p
+    ON p.table_name = r.ref_table AND p.column_name = r.ref_column AND p.v = x.v
+  WHERE r.table_name = '{table}' AND CASE r.check_name
+    WHEN 'not_null' THEN x.v IS NULL
+    WHEN 'unique' THEN x.v IS NOT NULL AND x.n > 1
+    WHEN 'accepted_values' THEN x.v IS NOT NULL AND NOT list_contains(r.accepted_values, x.v)
+    ELSE x.v IS NOT NULL AND p.v IS NULL END)"""
+
+
+REFRESH_WITH_QUARANTINE_SQL = f"""
+WITH {_STAGING_CTES},
+cells AS ({_CELLS}),
+held AS (SELECT *, count(*) OVER (PARTITION BY table_name, column_name, v) AS n FROM cells),
+{", ".join(_broken_sql(t) for t in _JUDGED_TABLES)}
+SELECT b.table_name, b.row_key, list_sort(list(b.rule_id)) AS rule_ids, any_value(l.v) AS load_id
+FROM ({" UNION ALL ".join(f"SELECT * FROM broken_{t}" for t in _JUDGED_TABLES)}) b
+JOIN cells l ON l.table_name = b.table_name AND l.row_key = b.row_key AND l.column_name = 'load_id'
+GROUP BY b.table_name, b.row_key
+"""

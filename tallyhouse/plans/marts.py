@@ -15,6 +15,8 @@ only one partial row per map task reaches the hot reducer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -101,6 +103,17 @@ def fct_orders(stg_orders: DataFrame, stg_order_items: DataFrame, keep: tuple[st
     )
 
 
+COMBINED_ORDER_COLUMNS = [
+    "order_id", "customer_id", "ordered_at", "status", "item_count", "total_quantity", "order_total", "ordered_date", "load_id",
+]
+
+
+def combined_order_fact(facts: dict[str, DataFrame]) -> DataFrame:
+    """The order facts of several storefronts in one; the storefronts share no ids."""
+    parts = [fct.select(F.lit(name).alias("storefront"), *COMBINED_ORDER_COLUMNS) for name, fct in facts.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def customer_status_report(dim: DataFrame) -> DataFrame:
     """Customers per status, largest group first (ties by status name)."""
     return (

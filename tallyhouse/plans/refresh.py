@@ -14,15 +14,26 @@ as not built.
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import quality
 from tallyhouse.plans import marts, staging
-from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, ShopModels
+from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, STAGING_TABLES, ShopModels
 from tallyhouse.plans.raw import raw_state
-from tallyhouse.sources.tables import AUDIT_DB, PROD_DB, RAW_DB, STAGING_DB, point_table_at, publish_table, write_version
+from tallyhouse.sources.tables import (
+    AUDIT_DB,
+    PROD_DB,
+    RAW_DB,
+    STAGING_DB,
+    ensure_checkpoint_dir,
+    point_table_at,
+    publish_table,
+    write_version,
+)
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +62,36 @@ def load_raw(m: ShopModels) -> tuple[dict[str, DataFrame], DataFrame]:
     return published, out
 
 
-def refresh(m: ShopModels) -> list[tuple[str, bool, int | None]]:
-    """Run every step; return (mart, built, rows) per mart."""
+def load_staging(m: ShopModels) -> dict[str, DataFrame]:
+    """Publish the raw and the staging tables; return the latter, read back."""
     raw, _ = load_raw(m)
-    staged = {
+    return {
         f"stg_{entity}": publish_table(STAGERS[entity](raw[entity]), f"stg_{entity}", STAGING_DB)
         for entity in SHOP_TABLES
     }
+
+
+def refresh_with_quarantine(m: ShopModels) -> DataFrame:
+    """Rebuild both marts without the staging rows that break a check; return the rows set aside.
+
+    Parents are judged before their children, so the orders of a customer
+    set aside go too, and their lines with them.
+    """
+    ensure_checkpoint_dir(m.spark)
+    tables, rules, aside = load_staging(m), quality.read_rules(m.quality_rules), []
+    for table, key in STAGING_TABLES.items():
+        broken = quality.broken_rows(table, tables, rules, STAGING_TABLES).checkpoint()
+        tables[table] = tables[table].join(broken.select(F.col("row_key").alias(key)), key, "left_anti")
+        aside.append(broken)
+    quarantine = publish_table(reduce(DataFrame.unionByName, aside), "rows_set_aside", AUDIT_DB)
+    publish_table(marts.dim_customers(tables["stg_customers"], tables["stg_orders"]), "dim_customers", PROD_DB)
+    publish_table(marts.fct_orders(tables["stg_orders"], tables["stg_order_items"]), "fct_orders", PROD_DB)
+    return quarantine
+
+
+def refresh(m: ShopModels) -> list[tuple[str, bool, int | None]]:
+    """Run every step; return (mart, built, rows) per mart."""
+    staged = load_staging(m)
     suite = publish_table(quality.check_suite(staged, m.quality_rules), "check_report", AUDIT_DB)
     with_refs = suite.join(m.quality_rules.select("rule_id", "ref_table"), "rule_id")
     gate = {r["mart"]: r["built"] for r in quality.mart_gate(with_refs, MART_INPUTS).collect()}

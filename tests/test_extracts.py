@@ -17,6 +17,7 @@ from pyspark.sql import Row
 from tallyhouse import jobs
 from tallyhouse.operators import extract_loads
 from tallyhouse.sources import extracts
+from tests.conftest import data_dir
 
 T0 = dt.datetime(2024, 1, 1)
 
@@ -204,3 +205,45 @@ def test_any_field_name_loads_and_later_fields_join(spark, tmp_path):
         "a", "b", None, "c", "L1", "d"
     ]
     assert rows[1]["new `one`"] is None and rows[2]["new `one`"] == "5"
+
+
+def test_loads_apply_wholly_or_not_at_all(spark, tmp_path):
+    """The bodies are made up for the test."""
+    files = [
+        (1, "L1", "orders", T0, '[{"order_id": 1}, {"order_id": 2, "gift": null}]'),
+        (2, "L2", "orders", T0, '[{"order_id": 3, "late": 1}]'),
+        (3, "L2", "customers", T0, '[{"customer_id": null}]'),
+        (4, "L3", "orders", T0, '[{"order_id": 2, "Zone": "a"}, {"order_id": 4}]'),
+        (5, "L4", "orders", T0, '[{"order_id": 5}]'),
+    ]
+    columns = "file_id long, load_id string, entity string, received_at timestamp_ntz, body string"
+    spark.createDataFrame(files, columns).write.parquet(f"{tmp_path}/source_files.parquet")
+    runs = [("L1", "completed"), ("L2", "completed"), ("L3", "completed"), ("L4", "aborted"), ("L5", "completed")]
+    spark.createDataFrame(runs, "load_id string, status string").write.parquet(f"{tmp_path}/load_runs.parquet")
+    report = jobs.all_or_nothing_extract_loads(spark, str(tmp_path))
+    rows = {(r["load_id"], r["entity"]): tuple(r)[2:] for r in report.collect()}
+    assert len(rows) == 9
+    assert rows["L1", "orders"] == (True, 0, 2, ["gift", "order_id"])
+    assert rows["L2", "orders"] == (False, 0, 2, ["gift", "order_id"])
+    assert rows["L2", "customers"] == (False, 1, 0, [])
+    assert rows["L3", "orders"] == (True, 0, 3, ["Zone", "gift", "order_id"])
+    held = {r["order_id"]: (r["load_id"], r["zone"]) for r in spark.table("shop_raw.whole_orders").collect()}
+    assert held == {1: ("L1", None), 2: ("L3", "a"), 4: ("L3", None)}
+
+
+def test_one_order_fact_over_both_storefronts(spark):
+    """On the sample, the shop part is the order fact, and extract lines count only for extract orders."""
+    folder = data_dir("sf0.001")
+    both = jobs.combined_order_fact(spark, folder)
+    shop = jobs.fct_orders(spark, folder).select([c for c in both.columns if c != "storefront"])
+    assert both.where("storefront = 'shop'").drop("storefront").exceptAll(shop).isEmpty()
+    assert both.where("storefront = 'shop'").count() == shop.count()
+    judged = extracts.judge_files(spark.read.parquet(f"{folder}/source_files.parquet"))
+    runs = spark.read.parquet(f"{folder}/load_runs.parquet")
+    orders, items = (extract_loads.upsert_records(judged, runs, e) for e in ("orders", "order_items"))
+    want = {r["order_id"]: 0 for r in orders.collect()}
+    for r in items.collect():
+        if r["order_id"] in want:
+            want[r["order_id"]] += 1
+    got = {r["order_id"]: r["item_count"] for r in both.where("storefront = 'extracts'").collect()}
+    assert got == want

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallyhouse import jobs
-from tallyhouse.plans import checks, marts, raw, reports, staging
+from tallyhouse.plans import checks, lineage, marts, raw, reports, staging
 from tests.compare import assert_same_rows
 
 CASES = {
@@ -40,6 +40,9 @@ CASES = {
     "orphan_order_items": (jobs.orphan_order_items, reports.ORPHAN_ORDER_ITEMS_SQL, False),
     "unaccepted_statuses": (jobs.unaccepted_statuses, reports.UNACCEPTED_STATUSES_SQL, False),
     "orders_without_items": (jobs.orders_without_items, reports.ORDERS_WITHOUT_ITEMS_SQL, False),
+    "mart_row_lineage": (jobs.mart_row_lineage, lineage.MART_ROW_LINEAGE_SQL, False),
+    "orders_with_customer_then": (jobs.orders_with_customer_then, lineage.ORDERS_WITH_CUSTOMER_THEN_SQL, False),
+    "refresh_with_quarantine": (jobs.refresh_with_quarantine, checks.REFRESH_WITH_QUARANTINE_SQL, False),
     "reconcile_layers": (jobs.reconcile_layers, reports.RECONCILE_LAYERS_SQL, False),
 }
 
