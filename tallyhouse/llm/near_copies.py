@@ -12,7 +12,9 @@ bucket's hub; the exact similarity decides.  Where a bucket's texts are still
 in several classes, they are grouped anew by every two buckets that they share,
 which sets unlike texts apart, and compared with several hubs of each such
 group, until a whole round finds no new link.  Work and links thus grow with
-the members of a group, not with its square.
+the members of a group, not with its square.  A text's outline, the parity of
+its shingles in 256 cells, bounds how many shingles two texts can share, so
+that most pairs of unlike texts are told apart without reading them.
 
 Rows of the same text are copies, whatever their other columns say; a null
 text counts as empty.  Texts without words are only compared for equality.
@@ -106,6 +108,39 @@ def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def outlines(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Number of distinct shingles of each text, and the parity of their number in each of 256 cells.
+
+    Each cell in which two texts differ holds at least one shingle that only one of them has.
+    """
+    sizes = np.zeros(len(offsets) - 1, np.int64)
+    cells = np.zeros((len(sizes), 256), np.uint8)
+    for i in range(len(sizes)):
+        own = np.unique(hashes[offsets[i] : offsets[i + 1]])
+        sizes[i] = len(own)
+        cells[i] = np.bincount((own & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return sizes, np.packbits(cells, axis=1).view(np.int64)
+
+
+_OUTLINE = ["size", "p0", "p1", "p2", "p3"]
+
+
+def _outlined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        words = words_of(batch["text"])
+        sizes, parity = outlines(*shingles(words.hashes(), words.offsets))
+        columns = [pa.array(c) for c in (sizes, *np.ascontiguousarray(parity.T))]
+        outline = pa.StructArray.from_arrays(columns, _OUTLINE)
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["text"], outline], ["node", "text", "outline"])
+
+
+def _may_be_similar(x: Column, y: Column) -> Column:
+    """False only for outlines of texts whose similarity is below the limit."""
+    differing = sum((F.bit_count(x[p].bitwiseXOR(y[p])) for p in _OUTLINE[1:]), F.lit(0))
+    differing = F.greatest(differing, F.abs(x["size"] - y["size"]))
+    return differing * (1 + SIMILARITY) <= (x["size"] + y["size"]) * (1 - SIMILARITY) + 1e-6
+
+
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keeps the pairs whose texts share enough distinct shingles."""
     for batch in small_batches(batches):
@@ -139,22 +174,31 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _hub_pairs(members: DataFrame, hubs: range) -> DataFrame:
-    """Each member (node, bucket, component) with its bucket's hubs of the given numbers, if of another component."""
+    """Each member (node, bucket, component) with its bucket's hubs of the given numbers, if of another component.
+
+    Where members have outlines, hubs that can't be similar are left out.
+    """
+    carried = [c for c in members.columns if c != "bucket"]
+
+    def worth_comparing(hub: Column) -> Column:
+        other = hub["component"] != F.col("component")
+        return other & _may_be_similar(hub["outline"], F.col("outline")) if "outline" in carried else other
+
     # Hub 0 is the smallest node, so that a group meets few hubs; of further ones, each bucket has its own.
     order = [F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(i))) if i else F.col("node") for i in hubs]
     chosen = members.groupBy("bucket").agg(
-        F.array(*(F.min(F.struct(o.alias("order"), "node", "component")) for o in order)).alias("hubs")
+        F.array(*(F.min(F.struct(o.alias("order"), *carried)) for o in order)).alias("hubs")
     )
     pairs = members.join(chosen, "bucket").select(
-        "node", F.explode(F.array_distinct(F.filter("hubs", lambda h: h["component"] != F.col("component")))).alias("hub")
+        "node", F.explode(F.array_distinct(F.filter("hubs", worth_comparing))).alias("hub")
     )
     return pairs.select(
         F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
     ).distinct()
 
 
-def _finer_buckets(members: DataFrame) -> DataFrame:
-    """The members by every two of their buckets, where these hold more than one component.
+def _finer_buckets(members: DataFrame, compared: DataFrame) -> DataFrame:
+    """The members and their outlines by every two of their buckets, where these hold more than one component.
 
     Texts that are alike share many buckets, others seldom two.
     """
@@ -164,7 +208,8 @@ def _finer_buckets(members: DataFrame) -> DataFrame:
     finer = (
         members.groupBy("node", "component")
         .agg(F.collect_list("bucket").alias("buckets"))
-        .select("node", "component", F.explode(both).alias("bucket"))
+        .join(compared.select("node", "outline"), "node")
+        .select("node", "component", "outline", F.explode(both).alias("bucket"))
     )
     return _split_buckets(finer)
 
@@ -187,7 +232,9 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
     shared = buckets.groupBy("bucket").count().where("count > 1").select("bucket")
     members = buckets.join(shared, "bucket").checkpoint()
     # Only texts that share a bucket are compared; they are set apart once.
-    texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).write.parquet(folder)
+    texts.join(members.select("node").distinct(), "node").dropDuplicates(["node"]).select("node", "text").mapInArrow(
+        _outlined, f"node long, text string, outline struct<{', '.join(f'{p}: long' for p in _OUTLINE)}>"
+    ).write.parquet(folder)
     compared = docs.sparkSession.read.parquet(folder)
     links = _verified(_hub_pairs(members.withColumn("component", F.col("node")), range(1)), compared)
     classes = connected_components(links)
@@ -196,7 +243,7 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
         now = members.join(classes, "node", "left").select(
             "node", "bucket", F.coalesce("component", "node").alias("component")
         )
-        left = _finer_buckets(_split_buckets(now)).checkpoint()
+        left = _finer_buckets(_split_buckets(now), compared).checkpoint()
         links = _verified(_hub_pairs(left, hubs), compared).checkpoint()
         if links.isEmpty():
             return classes

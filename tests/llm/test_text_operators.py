@@ -11,6 +11,7 @@ import random
 import re
 import zlib
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -260,8 +261,20 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(right) >= 0.98 * len(held)
 
 
+def test_outlines_never_part_similar_texts():
+    """Two texts differ in at most as many cells as there are shingles that only one of them has."""
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        first = rng.integers(0, 2**63, size).astype(np.uint64)
+        second = np.concatenate([first[: size * 9 // 10], first[:3], rng.integers(0, 2**63, size // 10).astype(np.uint64)])
+        offsets = np.array([0, len(first), len(first) + len(second), len(first) + len(second)])
+        sizes, parity = near_copies.outlines(np.concatenate([first, second]), offsets)
+        assert sizes.tolist() == [len(set(first)), len(set(second)), 0] and not parity[2].any()
+        cells = sum(int(x).bit_count() for x in (parity[0] ^ parity[1]).view(np.uint64))
+        assert cells <= len(set(first) ^ set(second))
+
+
 def test_nearest_examples_match_comparing_with_all():
-    import numpy as np
 
     draw = np.random.default_rng(2)
     counts = draw.poisson(0.15, (700, 30))
