@@ -9,6 +9,8 @@ published table; the others return a DataFrame for the caller to consume.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -227,7 +229,7 @@ def orders_without_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
-    return reports.reconcile_layers(m.raw_orders, m.stg_orders, m.fct_orders, m.raw_order_items, m.stg_order_items)
+    return reports.reconcile_layers(m.raw_orders, m.raw_order_items, m.fct_orders)
 
 
 def approx_monthly_buyers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -455,7 +457,8 @@ LOADS_PER_STEP = 10
 def _load_log(spark: SparkSession, source_dir: str, work: str | None, name: str) -> LoadLog:
     m = _models(spark, source_dir)
     if work is None:
-        work = f"{ensure_checkpoint_dir(spark).rstrip('/')}/incremental/{name}/{new_version_id()}"
+        source = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()
+        work = f"{warehouse_root(spark)}/incremental/{name}/{source}"
     shop = {entity: m.shop(entity) for entity in SHOP_TABLES}
     return LoadLog(spark, work, shop, m.load_runs)
 
@@ -466,7 +469,8 @@ def resume_after_stop(
 ) -> DataFrame:
     """Apply the counting loads after the last logged one; return the applied-load log.
 
-    Run again with the same ``work`` folder after a stop to resume.
+    Run again after a stop to resume.  Without ``work``, each source folder
+    has its own place under the warehouse root.
     """
     log = _load_log(spark, source_dir, work, "raw")
     log.apply(loads_per_step, max_loads)
@@ -477,17 +481,17 @@ def incremental_fct_orders(
     spark: SparkSession, source_dir: str, work: str | None = None,
     loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
 ) -> DataFrame:
-    """Apply loads step by step, merging only touched orders into the fact; return the fact."""
+    """Apply loads step by step, merging only touched orders into the fact; publish and return it."""
     log = _load_log(spark, source_dir, work, "fct_orders")
     log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.fct_step(log, *a))
-    return log.current_mart("fct_orders", "order_id", incremental.FCT_COLUMNS)
+    return publish_table(log.current_mart("fct_orders", "order_id", incremental.FCT_COLUMNS), "fct_orders_by_load", PROD_DB)
 
 
 def incremental_dim_customers(
     spark: SparkSession, source_dir: str, work: str | None = None,
     loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
 ) -> DataFrame:
-    """Apply loads step by step, merging only touched customers into the dimension; return it."""
+    """Apply loads step by step, merging only touched customers into the dimension; publish and return it."""
     log = _load_log(spark, source_dir, work, "dim_customers")
     log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.dim_step(log, *a))
-    return log.current_mart("dim_customers", "customer_id", incremental.DIM_COLUMNS)
+    return publish_table(log.current_mart("dim_customers", "customer_id", incremental.DIM_COLUMNS), "dim_customers_by_load", PROD_DB)

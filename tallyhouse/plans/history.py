@@ -368,11 +368,11 @@ def check_failures_by_load(
     number of versions, never with loads times table size.
     """
     cells = quality.rule_cells(versions, rules, carry=(LOAD_ID, NEXT_LOAD_ID))
-    opened = cells.select("rule_id", "value", "role", LOAD_ID, F.lit(1).alias("d"))
-    closed = cells.where(F.col(NEXT_LOAD_ID).isNotNull()).select(
-        "rule_id", "value", "role", F.col(NEXT_LOAD_ID).alias(LOAD_ID), F.lit(-1).alias("d")
+    events = F.array(
+        F.struct(F.col(LOAD_ID), F.lit(1).alias("d")), F.struct(F.col(NEXT_LOAD_ID).alias(LOAD_ID), F.lit(-1).alias("d"))
     )
-    per_load = opened.unionByName(closed).groupBy("rule_id", "value", LOAD_ID).agg(
+    changes = cells.select("rule_id", "value", "role", F.inline(events)).where(F.col(LOAD_ID).isNotNull())
+    per_load = changes.groupBy("rule_id", "value", LOAD_ID).agg(
         *quality.role_counts(F.col("d"))
     )
     w = Window.partitionBy("rule_id", "value").orderBy(LOAD_ID)

@@ -9,6 +9,8 @@ task with all of its orders.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,14 @@ from tallyhouse.functions import money_sum, money_zero, month_start
 from tallyhouse.operators import quality
 from tallyhouse.plans.marts import DIM_CUSTOMERS_SQL, FCT_ORDERS_SQL
 from tallyhouse.plans.raw import RAW_ORDER_ITEMS_STATE_SQL, RAW_ORDERS_STATE_SQL
-from tallyhouse.plans.staging import STG_CUSTOMERS_SQL, STG_ORDER_ITEMS_SQL, STG_ORDERS_SQL, trim_sql
+from tallyhouse.plans.staging import (
+    STG_CUSTOMERS_SQL,
+    STG_ORDER_ITEMS_SQL,
+    STG_ORDERS_SQL,
+    stage_order_items,
+    stage_orders,
+    trim_sql,
+)
 
 ACCEPTED_STATUSES = ("completed", "pending", "cancelled")
 
@@ -266,40 +275,43 @@ def orders_without_items(stg_orders: DataFrame, stg_items: DataFrame) -> DataFra
     )
 
 
-def reconcile_layers(
-    raw_orders: DataFrame,
-    stg_orders: DataFrame,
-    fct: DataFrame,
-    raw_items: DataFrame,
-    stg_items: DataFrame,
-) -> DataFrame:
-    """Row counts, units and money from raw through staging to the order fact."""
-    null_qty = F.lit(None).cast("bigint")
-    null_money = F.lit(None).cast("decimal(38,2)")
-    matched = stg_items.join(
-        stg_orders.select(F.col("order_id").alias("_oid")), F.col("order_id") == F.col("_oid"), "left_semi"
-    )
+def reconcile_layers(raw_orders: DataFrame, raw_items: DataFrame, fct: DataFrame) -> DataFrame:
+    """Row counts, units and money from raw through staging to the order fact.
 
-    def row(df, name, qty, money):
-        return df.agg(
-            F.lit(name).alias("table_name"),
-            F.count(F.lit(1)).alias("rows"),
-            qty.cast("bigint").alias("quantity_sum"),
-            money.cast("decimal(38,2)").alias("money_sum"),
+    Raw and staged figures come from the same pass.  Lines are summed per
+    order before they meet the orders, so no order id is too frequent.
+    """
+    orders = stage_orders(raw_orders)
+    lines = stage_order_items(raw_items.withColumn("raw_quantity", F.col("quantity")), keep=("raw_quantity",))
+    per_order = lines.groupBy("order_id").agg(
+        F.count("*").alias("rows"), F.sum("raw_quantity").alias("raw_units"), F.sum("quantity").alias("units"),
+        money_sum("line_total").alias("money"),
+    )
+    known = orders.select("order_id", F.lit(True).alias("known"))
+    matched = per_order.join(known, "order_id", "left")
+
+    def figures(name: str, rows: str, units: str | None = None, money: str | None = None) -> Column:
+        return F.struct(
+            F.lit(name).alias("table_name"), F.coalesce(F.col(rows), F.lit(0)).cast("bigint").alias("rows"),
+            (F.col(units) if units else F.lit(None)).cast("bigint").alias("quantity_sum"),
+            (F.col(money) if money else F.lit(None)).cast("decimal(38,2)").alias("money_sum"),
         )
 
     parts = [
-        row(raw_orders, "raw_orders", null_qty, null_money),
-        row(stg_orders, "stg_orders", null_qty, null_money),
-        row(fct, "fct_orders", F.sum("total_quantity"), money_sum("order_total")),
-        row(raw_items, "raw_order_items", F.sum("quantity"), null_money),
-        row(stg_items, "stg_order_items", F.sum("quantity"), money_sum("line_total")),
-        row(matched, "matched_order_items", F.sum("quantity"), money_sum("line_total")),
+        orders.agg(F.count("*").alias("rows")).select(F.inline(F.array(figures("raw_orders", "rows"), figures("stg_orders", "rows")))),
+        fct.agg(
+            F.count("*").alias("rows"), F.sum("total_quantity").alias("units"), money_sum("order_total").alias("money")
+        ).select(F.inline(F.array(figures("fct_orders", "rows", "units", "money")))),
+        matched.agg(
+            *(F.sum(c).alias(c) for c in ("rows", "raw_units", "units", "money")),
+            *(F.sum(F.when(F.col("known"), F.col(c))).alias(f"known_{c}") for c in ("rows", "units", "money")),
+        ).select(F.inline(F.array(
+            figures("raw_order_items", "rows", "raw_units"),
+            figures("stg_order_items", "rows", "units", "money"),
+            figures("matched_order_items", "known_rows", "known_units", "known_money"),
+        ))),
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---- estimates ------------------------------------------------------------------
