@@ -109,6 +109,39 @@ def test_pasted_passage_is_found_and_cut(spark):
     assert "rights" in left[3] and c not in left[3]
 
 
+def plain_repeats(texts: list[str | None], width: int) -> set[tuple[int, int, int, int]]:
+    """(text, first word, one after the last, earliest text) of every passage, by looking up all windows."""
+    met, out = {}, []
+    for i, t in enumerate(texts):
+        w = (t or "").lower().split()
+        for a in range(len(w) - width + 1):
+            text, place = met.setdefault(tuple(w[a : a + width]), (i, a))
+            if text != i or a - place >= width:
+                if out and out[-1][0] == i and a <= out[-1][2]:
+                    out[-1][2:] = [a + width, min(out[-1][3], text)]
+                else:
+                    out.append([i, a, a + width, text])
+    return set(map(tuple, out))
+
+
+def test_passages_within_sentences_match_comparing_all_windows(spark):
+    shared, draw = words(21, 300), random.Random(22)
+    texts = [" ".join(words(23, 90) + shared + words(24, 90)), None, "the " * 300, "Caf\u00c9\u2003\U0001f600 " * 70]
+    # Passages of 39, 40 and 51 words that begin and end in mid-sentence, in texts without any capital or stop.
+    for i, n in enumerate([39, 40, 51, 51, 120, 299] * 3):
+        a = draw.randrange(len(shared) - n)
+        texts.append(" ".join(words(30 + i, 50) + shared[a : a + n] + words(60 + i, 50)))
+    texts.append(sentences(90, 15) + " And then " + sentences(1, 51)[20:] + " " + texts[4].upper())
+    want = plain_repeats(texts, repeats.PASSAGE_WORDS)
+    assert len(want) > 15
+    got = set()
+    for r in repeats.repeated_passages(table(spark, texts)).collect():
+        first = len(texts[r.doc_id][: r.start].split())
+        assert len(texts[r.doc_id][r.start : r.stop].split()) == r.n_words
+        got.add((r.doc_id, first, first + r.n_words, r.first_doc_id))
+    assert got == want
+
+
 # Languages
 
 
