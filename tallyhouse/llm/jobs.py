@@ -7,7 +7,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.llm import contamination, language, licenses, near_copies, pieces, repeats, token_files, toxicity, urls, vectors
+from tallyhouse.llm import (
+    contamination, language, licenses, near_copies, pieces, quality_rules, repeats, token_files, toxicity, urls, vectors,
+)
 from tallyhouse.sources.tables import ensure_checkpoint_dir, new_version_id, read_source
 
 
@@ -65,3 +67,9 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Toxicity of every document, with the nearest labelled examples."""
     docs, labels = (read_source(spark, source_dir, t) for t in ("documents", "labels"))
     return toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels))
+
+
+def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of every document, and whether learned rules keep it."""
+    docs, labels = (read_source(spark, source_dir, t) for t in ("documents", "labels"))
+    return quality_rules.judge_quality(docs, quality_rules.rules_from_labels(docs, labels))

@@ -1,7 +1,7 @@
 """Words of whole texts as flat numpy arrays, shared by the text operators.
 
 A word is a run of ASCII letters and digits and of any non-ASCII characters,
-in lower case.  Words are handled by 64-bit hash: one pass over a batch's
+in lower case, or for some operators whatever stands between white space.  Words are handled by 64-bit hash: one pass over a batch's
 bytes gives the hash of every word, or of any part of it, without a Python
 object per word.  Null texts have no words.
 """
@@ -21,6 +21,8 @@ _BASE = 0x9E3779B97F4A7C15 | 1
 _IN_WORD = np.zeros(256, bool)
 _IN_WORD[list(b"0123456789abcdefghijklmnopqrstuvwxyz")] = True
 _IN_WORD[128:] = True
+_NOT_SPACE = np.ones(256, bool)
+_NOT_SPACE[list(b" \t\n\v\f\r")] = False
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
@@ -81,7 +83,15 @@ class Words:
 
 def words_of(texts: pa.Array) -> Words:
     """The words of each text; positions count the bytes of the lower-case texts joined."""
-    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
+    return _split(pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), "")), _IN_WORD)
+
+
+def spaced_words_of(texts: pa.Array) -> Words:
+    """Runs of any characters but ASCII white space, in their own case."""
+    return _split(pc.fill_null(texts.cast(pa.large_string()), ""), _NOT_SPACE)
+
+
+def _split(texts: pa.Array, in_word: np.ndarray) -> Words:
     bounds = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
     body = texts.buffers()[2]
     data = np.frombuffer(body, np.uint8)[bounds[0] : bounds[-1]] if body else np.zeros(0, np.uint8)
@@ -89,7 +99,7 @@ def words_of(texts: pa.Array) -> Words:
     powers, inverse = _powers_up_to(len(data))
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[: len(data)], out=sums[1:])
-    inside = _IN_WORD[data]
+    inside = in_word[data]
     opens, closes = np.zeros((2, len(data) + 1), bool)
     opens[1:-1] = inside[:-1]
     opens[bounds] = False
