@@ -1,6 +1,8 @@
 from tallyhouse.functions.columns import (
+    LOWER_FIXUPS,
     NULL_KEY_TEXT,
     OUTER_SPACES,
+    UPPER_FIXUPS,
     customer_status,
     lower_trim,
     money_sum,
@@ -16,8 +18,10 @@ from tallyhouse.functions.columns import (
 )
 
 __all__ = [
+    "LOWER_FIXUPS",
     "NULL_KEY_TEXT",
     "OUTER_SPACES",
+    "UPPER_FIXUPS",
     "customer_status",
     "lower_trim",
     "money_sum",

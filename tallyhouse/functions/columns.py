@@ -34,6 +34,8 @@ _GROWING = "".join(c for c in map(chr, range(0x80, 0xFFFF)) if len(c.upper()) >
 _SET_ASIDE = "".join(chr(0xF0000 + i) for i in range(len(_GROWING)))
 _CAPITALS = "".join("\u1e9e" if c == "\u00df" else c.title() if len(c.title()) == 1 else c for c in _GROWING)
 
+UPPER_FIXUPS = (_GROWING, _SET_ASIDE, _CAPITALS)
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c

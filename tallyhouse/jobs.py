@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
-from tallyhouse.operators import extract_loads, quality
+from tallyhouse.operators import extract_loads, quality, typed_loads
 from tallyhouse.operators.incremental import LoadLog
 from tallyhouse.plans import checks, history, incremental, lineage, marts, refresh, reports, staging
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
@@ -398,6 +398,19 @@ def all_or_nothing_extract_loads(spark: SparkSession, source_dir: str) -> DataFr
     return extract_loads.load_whole_loads(_judged(spark, source_dir).checkpoint(), read_source(spark, source_dir, "load_runs"))
 
 
+def typed_extract_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the extract files with every field typed by its values; report each new or widened column."""
+    ensure_checkpoint_dir(spark)
+    return typed_loads.load_typed(_judged(spark, source_dir).checkpoint(), read_source(spark, source_dir, "load_runs"))
+
+
+def recover_rejected_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load the sound records of rejected extract files too; list all their records, with what is wrong."""
+    ensure_checkpoint_dir(spark)
+    judged = _judged(spark, source_dir).checkpoint()
+    return extract_loads.load_with_recovered(judged, read_source(spark, source_dir, "load_runs"))
+
+
 # ---- refresh and publishing ------------------------------------------------------------
 
 REFRESH_SCHEMA = "mart string, built boolean, rows bigint"
@@ -413,6 +426,11 @@ def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.refresh_with_quarantine(_models(spark, source_dir))
 
 
+def publish_warehouse(spark: SparkSession, source_dir: str, databases: tuple[str, str, str] = refresh.LAYERS) -> DataFrame:
+    """Publish raw tables, staging views and marts by name in one step; report what a reader finds."""
+    return refresh.publish_warehouse(_models(spark, source_dir), databases)
+
+
 def publish_table_swap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the order fact as a new version in one atomic catalog switch; return it read back."""
     return publish_table(_models(spark, source_dir).fct_orders, "fct_orders", PROD_DB)

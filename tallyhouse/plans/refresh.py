@@ -30,8 +30,9 @@ from tallyhouse.sources.tables import (
     RAW_DB,
     STAGING_DB,
     ensure_checkpoint_dir,
-    point_table_at,
     publish_table,
+    publish_together,
+    version_table,
     write_version,
 )
 
@@ -47,15 +48,16 @@ STAGERS = {
 def load_raw(m: ShopModels) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish the three raw tables; return them (read back) and the per-load report.
 
-    All three are written before readers are switched to any, so a null key,
-    which fails its table's write, leaves every table as it was.
+    Readers are switched to all three in one step once all are written.  A
+    null key, which fails its table's write, leaves every table as it was.
     """
     written, reports = {}, []
     for entity, (_, key) in SHOP_TABLES.items():
         rows = load_ops.null_key_guard(m.counting(entity), [key])
         written[entity] = write_version(raw_state(rows, entity, key), f"raw_{entity}", RAW_DB)
         reports.append(load_ops.load_report(rows, key, entity))
-    published = {e: point_table_at(m.spark, f"raw_{e}", RAW_DB, at) for e, at in written.items()}
+    tables = publish_together(m.spark, "raw", {(RAW_DB, f"raw_{e}"): at for e, at in written.items()})
+    published = {e: tables[RAW_DB, f"raw_{e}"] for e in written}
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
@@ -111,3 +113,37 @@ def refresh(m: ShopModels) -> list[tuple[str, bool, int | None]]:
             log.exception("building %s failed; its previous version stays published", mart)
             out.append((mart, False, None))
     return out
+
+
+LAYERS = ("raw_ecommerce", "prep_ecommerce", "prod_ecommerce")
+PUBLISHED_SCHEMA = "database_name string, relation_name string, kind string, rows bigint, columns array<string>"
+
+
+def publish_warehouse(m: ShopModels, databases: tuple[str, str, str] = LAYERS) -> DataFrame:
+    """Publish raw tables, staging views and marts under their names, all in one step.
+
+    ``databases`` are those of the three layers.  Returns what another session
+    finds there, a row per relation.  A table's rows are stored; a view's are
+    made from the raw table whenever it is read.
+    """
+    raw_db, prep_db, prod_db = (d.strip() for d in databases)
+    relations, staged = {}, {}
+    for entity, (_, key) in SHOP_TABLES.items():
+        rows = load_ops.null_key_guard(m.counting(entity), [key])
+        at = relations[raw_db, entity] = write_version(raw_state(rows, entity, key), entity, raw_db)
+        source = version_table(m.spark, at)
+        staged[entity] = STAGERS[entity](m.spark.table(source))
+        relations[prep_db, f"stg_{entity}"] = staging.VIEW_SQL[entity].format(source=source)
+    built = {
+        "dim_customers": marts.dim_customers(staged["customers"], staged["orders"]),
+        "fct_orders": marts.fct_orders(staged["orders"], staged["order_items"]),
+    }
+    for mart, rows in built.items():
+        relations[prod_db, mart] = write_version(rows, mart, prod_db)
+    publish_together(m.spark, "_".join((raw_db, prep_db, prod_db)), relations)
+
+    reader, report = m.spark.newSession(), []
+    for database, name in relations:
+        found = reader.table(f"`{database}`.`{name}`")
+        report.append((database, name, "view" if database == prep_db else "table", found.count(), found.columns))
+    return m.spark.createDataFrame(report, PUBLISHED_SCHEMA)

@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions import (
+    LOWER_FIXUPS,
     NULL_KEY_TEXT,
     OUTER_SPACES,
+    UPPER_FIXUPS,
     lower_trim,
     surrogate_key,
     to_cents,
@@ -87,6 +89,49 @@ def stage_order_items(raw_items: DataFrame, keep: tuple[str, ...] = ()) -> DataF
     )
 
 
+# ---- the same projections as stored views, in Spark's SQL; {source} is the raw table -------------
+
+
+def _key(column: str) -> str:
+    return f"md5(coalesce(CAST({column} AS STRING), '{NULL_KEY_TEXT}'))"
+
+
+def _trimmed(column: str) -> str:
+    return f"btrim({column}, '{OUTER_SPACES}')"
+
+
+def _lower(column: str) -> str:
+    return f"lower(translate({_trimmed(column)}, '{LOWER_FIXUPS[0]}', '{LOWER_FIXUPS[1]}'))"
+
+
+def _upper(column: str) -> str:
+    growing, aside, capitals = UPPER_FIXUPS
+    return f"translate(upper(translate({_trimmed(column)}, '{growing}', '{aside}')), '{aside}', '{capitals}')"
+
+
+def _cents(amount: str) -> str:
+    return f"CAST(round({amount} * 100D, 0) / 100D AS DECIMAL(10,2))"
+
+
+VIEW_SQL = {
+    "customers": f"""
+SELECT {_key('customer_id')} AS customer_sk, customer_id, {_lower('email')} AS email,
+       {_trimmed('first_name')} AS first_name, {_trimmed('last_name')} AS last_name,
+       {_upper('country')} AS country_code, signed_up_at, load_id
+FROM {{source}}""",
+    "orders": f"""
+SELECT {_key('order_id')} AS order_sk, {_key('customer_id')} AS customer_sk, order_id, customer_id,
+       ordered_at, {_lower('status')} AS status, load_id
+FROM {{source}}""",
+    "order_items": f"""
+SELECT {_key('order_item_id')} AS order_item_sk, {_key('order_id')} AS order_sk, order_item_id, order_id,
+       {_trimmed('sku')} AS sku, {_trimmed('product_name')} AS product_name,
+       {_cents('CAST(unit_price AS DOUBLE)')} AS unit_price, CAST(quantity AS INT) AS quantity,
+       {_cents('(CAST(unit_price AS DOUBLE) * CAST(quantity AS DOUBLE))')} AS line_total, load_id
+FROM {{source}}""",
+}
+
+
 # ---- reference SQL ------------------------------------------------------------
 
 _SPACES_SQL = " || ".join(f"chr({ord(ch)})" for ch in OUTER_SPACES)

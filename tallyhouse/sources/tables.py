@@ -6,6 +6,11 @@ the write has committed is the catalog name pointed at it.  A reader
 therefore sees the old or the new version, never a partial one, and a failed
 write leaves the previous version in place.  This needs no transaction log:
 the catalog update is the single atomic step.
+
+A published name is a catalog view of its newest version, which the catalog
+lists as a table of its own.  Replacing a view is one step even when columns
+are new or change their type, and other sessions find the new version without
+refreshing anything.
 """
 
 from __future__ import annotations
@@ -73,40 +78,128 @@ def publish_table(df: DataFrame, name: str, database: str = PROD_DB) -> DataFram
     return point_table_at(df.sparkSession, name, database, write_version(df, name, database))
 
 
+#: Property of a published name that holds where its rows lie.
+LOCATION = "tallyhouse.location"
+
+
+def replace_view(spark: SparkSession, full_name: str, query: str, properties: dict[str, str], binding: str = "") -> None:
+    """Create or replace a catalog view in one step; a table that holds the name gives way, its files stay."""
+    if spark.catalog.tableExists(full_name.replace("`", "")) and spark.catalog.getTable(full_name).tableType != "VIEW":
+        spark.sql(f"DROP TABLE {full_name}")
+    props = ", ".join(f"'{k}' = '{v}'" for k, v in properties.items())
+    spark.sql(f"CREATE OR REPLACE VIEW {full_name} TBLPROPERTIES ({props}) {binding} AS {query}")
+
+
+VERSION_DB = "shop_versions"
+
+
+def version_table(spark: SparkSession, location: str) -> str:
+    """Full catalog name of the written version at ``location``; its schema is read only once."""
+    database, name, version = location.rstrip("/").split("/")[-3:]
+    full = f"{VERSION_DB}.{_quote('_'.join((database, name, version.removeprefix('v=').replace('-', '_'))))}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {VERSION_DB}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
+    return full
+
+
 def point_table_at(spark: SparkSession, name: str, database: str, location: str) -> DataFrame:
-    """Register ``database.name`` as the Parquet data at ``location`` and return the table.
+    """Make ``database.name`` the written version at ``location`` and return the table.
 
-    Columns new to the table join it before the switch, so readers of the old
-    version see them as null; columns that the new version lacks stay, as null.
-    The switch is atomic in the catalog, except where a column changes its
-    type: then the table is registered anew.
+    Columns that the table had and the new version lacks stay, as null.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
     full = f"{_quote(database)}.{_quote(name)}"
+    version = version_table(spark, location)
+    columns = [_quote(f.name) for f in spark.table(version).schema]
     if spark.catalog.tableExists(f"{database}.{name}"):
-        held = {f.name.lower(): f.dataType for f in spark.table(full).schema}
-        fields = spark.read.parquet(location).schema.fields
-        if any(held.get(f.name.lower(), f.dataType) != f.dataType for f in fields):
-            spark.sql(f"DROP TABLE {full}")
-        else:
-            new = [f"{_quote(f.name)} {f.dataType.simpleString()}" for f in fields if f.name.lower() not in held]
-            if new:
-                spark.sql(f"ALTER TABLE {full} ADD COLUMNS ({', '.join(new)})")
-            spark.sql(f"ALTER TABLE {full} SET LOCATION '{location}'")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {full} USING parquet LOCATION '{location}'")
-    spark.sql(f"REFRESH TABLE {full}")
+        new = {c.lower() for c in columns}
+        for f in spark.table(full).schema:
+            if _quote(f.name).lower() not in new:
+                columns.append(f"CAST(NULL AS {f.dataType.simpleString()}) AS {_quote(f.name)}")
+    replace_view(spark, full, f"SELECT {', '.join(columns)} FROM {version}", {LOCATION: location})
     return spark.table(full)
 
 
 def current_location(spark: SparkSession, name: str, database: str = PROD_DB) -> str | None:
-    """Storage location the catalog name points at, or None when unpublished."""
+    """Storage location of the published version, or None when unpublished."""
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        return None
+    held = _properties(spark, f"{_quote(database)}.{_quote(name)}")
+    if RELEASE in held:
+        return _properties(spark, held[RELEASE]).get(f"{LOCATION}.{database}.{name}")
+    return held.get(LOCATION)
+
+
+#: Property of a name that is published together with others: the view they share.
+RELEASE = "tallyhouse.release"
+#: Property of that view: whether anything has been published in it.
+RELEASED = "tallyhouse.released"
+RELEASE_DB = "shop_releases"
+
+
+def publish_together(spark: SparkSession, release: str, relations: dict[tuple[str, str], str]) -> dict[tuple[str, str], DataFrame]:
+    """Publish several relations, ``(database, name)`` each, in a single step; return them.
+
+    A relation is the location of a written version, or a query (``SELECT ...``)
+    that is run whenever it is read.
+
+    All names read from one common view that holds every relation as a branch
+    of its own, so replacing that view switches all of them.  Spark leaves the
+    other branches out of a reader's plan, and columns and filters reach the
+    files as ever.  Before the first release the names exist, but reading them
+    fails.  A name that joins a later release can be read right after it.
+    """
+    for database in sorted({RELEASE_DB, *(d for d, _ in relations)}):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quote(database)}")
+    common = f"{_quote(RELEASE_DB)}.{_quote(release)}"
+    queries = {
+        k: v if v.lstrip().upper().startswith("SELECT") else f"SELECT * FROM {version_table(spark, v)}"
+        for k, v in relations.items()
+    }
+    labels = {k: _quote(".".join(k)) for k in relations}
+    nulls = {k: f"CAST(NULL AS {_struct_type(spark.sql(q))}) AS {labels[k]}" for k, q in queries.items()}
+    branches = [
+        f"SELECT '{'.'.join(own)}' AS relation, "
+        + ", ".join(f"struct(*) AS {labels[k]}" if k == own else nulls[k] for k in relations)
+        + f" FROM ({query})"
+        for own, query in queries.items()
+    ]
+    places = {f"{LOCATION}.{'.'.join(k)}": v for k, v in relations.items() if queries[k] != v}
+
+    def name_relations() -> None:
+        for (database, name), label in labels.items():
+            full = f"{_quote(database)}.{_quote(name)}"
+            query = f"SELECT {label}.* FROM {common} WHERE relation = '{database}.{name}'"
+            if current_release(spark, name, database) != common:
+                replace_view(spark, full, query, {RELEASE: common}, "WITH SCHEMA EVOLUTION")
+
+    if not published_before(spark, common):
+        missing = "CAST(raise_error('nothing has been published here yet') AS STRING) AS relation"
+        replace_view(spark, common, f"SELECT {missing}, {', '.join(nulls.values())}", {RELEASED: "false"})
+        name_relations()
+    replace_view(spark, common, " UNION ALL ".join(branches), {RELEASED: "true", **places})
+    name_relations()
+    return {(d, n): spark.table(f"{_quote(d)}.{_quote(n)}") for d, n in relations}
+
+
+def published_before(spark: SparkSession, common: str) -> bool:
+    """Whether a common view holds a release, and not just the promise of one."""
+    return spark.catalog.tableExists(common.replace("`", "")) and _properties(spark, common).get(RELEASED) == "true"
+
+
+def current_release(spark: SparkSession, name: str, database: str) -> str | None:
+    """The common view that ``database.name`` reads from, if it is published together with others."""
     if not spark.catalog.tableExists(f"{database}.{name}"):
         return None
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(database)}.{_quote(name)}").collect()
-    for r in rows:
-        if r["col_name"] == "Location":
-            return r["data_type"]
-    return None
+    return _properties(spark, f"{_quote(database)}.{_quote(name)}").get(RELEASE)
+
+
+def _properties(spark: SparkSession, full_name: str) -> dict[str, str]:
+    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {full_name}").collect()}
+
+
+def _struct_type(df: DataFrame) -> str:
+    return "STRUCT<" + ", ".join(f"{_quote(f.name)}: {f.dataType.simpleString()}" for f in df.schema) + ">"
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:

@@ -15,8 +15,8 @@ import pytest
 from pyspark.sql import Row
 
 from tallyhouse import jobs
-from tallyhouse.operators import extract_loads
-from tallyhouse.sources import extracts
+from tallyhouse.operators import extract_loads, typed_loads
+from tallyhouse.sources import broken_files, extracts
 from tests.conftest import data_dir
 
 T0 = dt.datetime(2024, 1, 1)
@@ -181,8 +181,8 @@ def test_file_report(judged):
 
 def test_exactly_one_value(spark):
     """The bodies are made up for the test."""
-    good = ['[{"order_id": 1}]', ' [ ] \n', '[{"order_id": 1, "order_id": 2}]']
-    bad = ['[{"order_id": 1}]]', '[{"order_id": 1}]] and more', '[{"order_id": 1}],', '[],[]', '[] 7', "", '["', None]
+    good = ['[{"order_id": 1}]', ' [ ] \n', '\r\n\t[]', '[{"order_id": 1, "order_id": 2}]']
+    bad = ['[{"order_id": 1}]]', '[{"order_id": 1}]] and more', '[{"order_id": 1}],', '[],[]', '[] 7', "", '["', None, "[{'order_id': 1}]", '[{"order_id": NaN}]', '[{"order_id": 1},]', '{"order_id": 1}}', '[],[]]']
     rows = [(i, "L1", "orders", b) for i, b in enumerate(good + bad)]
     files = spark.createDataFrame(rows, "file_id long, load_id string, entity string, body string")
     got = [r["reason"] for r in extracts.judge_files(files).orderBy("file_id").collect()]
@@ -247,3 +247,84 @@ def test_one_order_fact_over_both_storefronts(spark):
             want[r["order_id"]] += 1
     got = {r["order_id"]: r["item_count"] for r in both.where("storefront = 'extracts'").collect()}
     assert got == want
+
+
+def test_a_large_array_loads_and_a_cut_off_one_does_not(spark):
+    """150 MB of made-up records, more than one variant value may hold."""
+    record = """concat('{"order_id": ', i, ', "status": "pending", "note": "', repeat('x', 2000), '"}')"""
+    body = f"concat('[', array_join(transform(sequence(1, 75000), i -> {record}), ','), if(id = 1, ']', ''))"
+    files = spark.range(1, 3, numPartitions=1).selectExpr("id AS file_id", "'L1' AS load_id", "'orders' AS entity", f"{body} AS body")
+    got = extracts.judge_files(files).selectExpr("file_id", "length(body) > 150000000", "reason", "size(elements)")
+    assert sorted(map(tuple, got.collect())) == [(1, True, None, 75000), (2, True, "malformed", None)]
+
+
+TYPED = "file_id long, load_id string, entity string, received_at timestamp_ntz, body string"
+
+
+def test_columns_get_types_and_widen(spark, tmp_path):
+    """The bodies are made up for the test."""
+    files = [
+        (1, "L1", "orders", T0, '[{"order_id": 1, "n": 5, "at": "2024-01-02T03:04:05", "ok": true, "none": null}]'),
+        (2, "L2", "orders", T0, '[{"order_id": 2, "n": 2.5, "ok": null}, {"order_id": 3, "at": "2024-01-02T03:04"}]'),
+        (3, "L3", "orders", T0, '[{"order_id": 2, "n": "many", "at": 7, "big": 12345678901234567890}]'),
+        (4, "L4", "orders", T0, '[{"order_id": 2, "n": 1, "none": 1}]'),
+        (5, "L5", "orders", T0, '[{"order_id": 9, "ok": "x"}]'),
+        (6, "L4", "orders", T0, '[{"order_id": null, "ok": "x"}]'),
+    ]
+    spark.createDataFrame(files, TYPED).write.parquet(f"{tmp_path}/source_files.parquet")
+    runs = [(f"L{i}", "completed" if i < 5 else "aborted") for i in range(1, 6)]
+    spark.createDataFrame(runs, "load_id string, status string").write.parquet(f"{tmp_path}/load_runs.parquet")
+    report = {tuple(r) for r in jobs.typed_extract_load(spark, str(tmp_path)).collect()}
+    assert report == {
+        ("L1", "orders", "order_id", None, "bigint"), ("L1", "orders", "n", None, "bigint"),
+        ("L1", "orders", "at", None, "timestamp"), ("L1", "orders", "ok", None, "boolean"),
+        ("L2", "orders", "n", "bigint", "double"), ("L3", "orders", "n", "double", "string"),
+        ("L3", "orders", "at", "timestamp", "string"), ("L3", "orders", "big", None, "double"),
+        ("L4", "orders", "none", None, "bigint"),
+    }
+    table = spark.table("shop_raw.typed_orders")
+    assert {f.name: f.dataType.simpleString() for f in table.schema} == {
+        "order_id": "bigint", "n": "string", "at": "string", "ok": "boolean", "big": "double", "none": "bigint", "load_id": "string",
+    }
+    rows = {r.order_id: r for r in table.collect()}
+    assert (rows[1].n, rows[1].ok, rows[1].at, rows[1].big) == ("5", True, "2024-01-02T03:04:05", None)
+    assert (rows[2].n, rows[2].none, rows[2].load_id) == ("1", 1, "L4") and set(rows) == {1, 2, 3}
+
+
+def test_a_published_table_widens_and_keeps_its_values(spark):
+    held = spark.sql("SELECT 1L AS id, 5L AS n, true AS ok, 'L1' AS load_id UNION ALL SELECT 2L, 6L, false, 'L1'")
+    fresh = spark.sql("SELECT 2L AS id, 2.5D AS N, 'new' AS extra, 'L2' AS load_id")
+    once = typed_loads.merge_widened(held, fresh, "id")
+    assert sorted(map(tuple, once.collect())) == [(1, 5.0, True, "L1", None), (2, 2.5, None, "L2", "new")]
+    twice = typed_loads.merge_widened(once, spark.sql("SELECT 3L AS id, 'many' AS n, 'L3' AS load_id"), "id")
+    assert sorted((r.id, r.n) for r in twice.collect()) == [(1, "5.0"), (2, "2.5"), (3, "many")]
+
+
+def test_records_before_a_break_are_read():
+    """The bodies are made up for the test."""
+    read = lambda body: list(broken_files.complete_records(body))
+    assert read('[{"a": 1}, {"b": [{"c": 2}]}, {"d"') == ['{"a": 1}', '{"b": [{"c": 2}]}']
+    assert read('{"a": 1}\n{"b": "]"}\n[{"c": 3}, 4, [{"no": 1}]] {"d": 4} x {"e": 5}') == ['{"a": 1}', '{"b": "]"}', '{"c": 3}', '{"d": 4}']
+    assert read('[{"a": 1} {"b": 2}]') == ['{"a": 1}'] and read('[{"a": 1},]{"b": 2}') == ['{"a": 1}']
+    assert read('[]{"a": 1}]') == ['{"a": 1}'] and read('[{"a": NaN}]') == read("") == read("  ") == read("7") == []
+
+
+def test_recovered_records_load_in_order(spark, tmp_path):
+    """The bodies are made up for the test."""
+    files = [
+        (1, "L1", "orders", T0, '[{"order_id": "7", "status": "a"}, {"order_id": 8, "status": 5}, {"status": "b"}, 3, {"order_id": 9}]'),
+        (2, "L2", "orders", T0, '[{"order_id": 9, "status": "later"}]'),
+        (3, "L3", "orders", T0, '{"order_id": 7, "status": "last"}\n{"order_id": "x1"}\n{"order_'),
+        (4, "L4", "orders", T0, '{"order_id": 70}\n{"order_id": 71}'),
+    ]
+    spark.createDataFrame(files, TYPED).write.parquet(f"{tmp_path}/source_files.parquet")
+    runs = [("L1", "completed"), ("L2", "completed"), ("L3", "completed"), ("L4", "aborted")]
+    spark.createDataFrame(runs, "load_id string, status string").write.parquet(f"{tmp_path}/load_runs.parquet")
+    got = sorted(map(tuple, jobs.recover_rejected_files(spark, str(tmp_path)).collect()))
+    assert got == [
+        (1, 1, "orders", 7, None), (1, 2, "orders", 8, "bad_type"), (1, 3, "orders", None, "null_key"), (1, 4, "orders", 9, None),
+        (3, 1, "orders", 7, None), (3, 2, "orders", None, "bad_type"), (4, 1, "orders", 70, None), (4, 2, "orders", 71, None),
+    ]
+    held = {r.order_id: (r.status, r.load_id) for r in spark.table("shop_raw.json_orders").collect()}
+    assert held == {7: ("last", "L3"), 9: ("later", "L2")}
+    assert spark.table("shop_audit.json_records_set_aside").count() == 3
