@@ -468,17 +468,17 @@ def fct_orders_json_export(
 
 # ---- restartable and incremental loading ---------------------------------------------------
 
-# Loads applied per step when not given.
-LOADS_PER_STEP = 10
+# Loads applied per step when not given.  The state after each load is kept either way.
+LOADS_PER_STEP = 26
 
 
-def _load_log(spark: SparkSession, source_dir: str, work: str | None, name: str) -> LoadLog:
+def _load_log(spark: SparkSession, source_dir: str, work: str | None, name: str, entities=tuple(SHOP_TABLES)) -> LoadLog:
+    ensure_checkpoint_dir(spark)
     m = _models(spark, source_dir)
     if work is None:
         source = hashlib.md5(source_dir.rstrip("/").encode()).hexdigest()
         work = f"{warehouse_root(spark)}/incremental/{name}/{source}"
-    shop = {entity: m.shop(entity) for entity in SHOP_TABLES}
-    return LoadLog(spark, work, shop, m.load_runs)
+    return LoadLog(spark, work, {entity: m.shop(entity) for entity in entities}, m.load_runs)
 
 
 def resume_after_stop(
@@ -495,21 +495,43 @@ def resume_after_stop(
     return log.applied()
 
 
+def _follow_orders(spark: SparkSession, source_dir: str, work: str | None, name: str, per_step: int, max_loads: int | None):
+    log = _load_log(spark, source_dir, work, name, ("orders", "order_items"))
+    totals = incremental.OrderTotals(spark, log.work, log.raw["order_items"])
+    log.apply(
+        per_step, max_loads,
+        lambda step, loads: totals.step(step, log.delivered("orders", loads), log.delivered("order_items", loads)),
+    )
+    return totals, log.last_step()
+
+
 def incremental_fct_orders(
     spark: SparkSession, source_dir: str, work: str | None = None,
     loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
 ) -> DataFrame:
-    """Apply loads step by step, merging only touched orders into the fact; publish and return it."""
-    log = _load_log(spark, source_dir, work, "fct_orders")
-    log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.fct_step(log, *a))
-    return publish_table(log.current_mart("fct_orders", "order_id", incremental.FCT_COLUMNS), "fct_orders_by_load", PROD_DB)
+    """Apply loads step by step, changing only touched orders of the fact; publish and return it."""
+    totals, step = _follow_orders(spark, source_dir, work, "fct_orders", loads_per_step, max_loads)
+    return publish_table(totals.fact(step), "fct_orders_by_load", PROD_DB)
+
+
+def order_fact_changes(
+    spark: SparkSession, source_dir: str, work: str | None = None,
+    loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
+) -> DataFrame:
+    """Every change of the order fact, load by load; a restart neither repeats nor skips any."""
+    totals, step = _follow_orders(spark, source_dir, work, "order_changes", loads_per_step, max_loads)
+    return totals.changes(step)
 
 
 def incremental_dim_customers(
     spark: SparkSession, source_dir: str, work: str | None = None,
     loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
 ) -> DataFrame:
-    """Apply loads step by step, merging only touched customers into the dimension; publish and return it."""
-    log = _load_log(spark, source_dir, work, "dim_customers")
-    log.apply(loads_per_step, max_loads, on_step=lambda *a: incremental.dim_step(log, *a))
-    return publish_table(log.current_mart("dim_customers", "customer_id", incremental.DIM_COLUMNS), "dim_customers_by_load", PROD_DB)
+    """Apply loads step by step, changing only touched customers of the dimension; publish and return it."""
+    log = _load_log(spark, source_dir, work, "dim_customers", ("customers", "orders"))
+    counts = incremental.CustomerCounts(spark, log.work, log.raw["orders"])
+    log.apply(
+        loads_per_step, max_loads,
+        lambda step, loads: counts.step(step, log.delivered("customers", loads), log.delivered("orders", loads)),
+    )
+    return publish_table(counts.dimension(log.last_step()), "dim_customers_by_load", PROD_DB)

@@ -50,6 +50,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
+
+
 def new_version_id() -> str:
     """Sortable, unique version name: nanosecond time plus a random suffix."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

@@ -1,9 +1,10 @@
 """Streaming jobs over landed extract files.
 
-Each job runs the append stream of the entities it needs (see ``changelog``)
-and states its result over the current tables read from their logs.  ``landing`` maps an entity (``customers``, ``orders``,
-``order_items``) to the folder its files land in; ``work`` is a folder for
-change logs and checkpoints.  Re-running a job with the same ``work``
+The customer dimension and the order totals are kept up to date by every
+micro-batch (see ``following``).  The other jobs run the append stream of
+the orders (see ``changelog``) and state their result over the current table.
+``landing`` maps an entity (``customers``, ``orders``, ``order_items``) to the
+folder its files land in; ``work`` is a folder for logs and checkpoints.  Re-running a job with the same ``work``
 folder resumes each stream from its checkpoint: only files that arrived
 since are read, and no load is applied twice.
 """
@@ -15,14 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tallyhouse.operators import quality
-from tallyhouse.plans import marts, staging
+from tallyhouse.plans import staging
+from tallyhouse.plans.incremental import CustomerCounts, OrderTotals
 from tallyhouse.plans.raw import RAW_COLUMNS
 from tallyhouse.streaming.changelog import append_stream, current_table
+from tallyhouse.streaming.following import Follower
 
 # Load files read per micro-batch.  The current table doesn't depend on order, so
 # grouping arrived loads into one batch gives the same tables as one load per
 # batch while paying the per-batch cost less often.
 LOADS_PER_BATCH = 10
+# The same for the marts that every micro-batch keeps up to date.
+FILES_PER_STEP = 26
 
 KEYS = {"customers": "customer_id", "orders": "order_id", "order_items": "order_item_id"}
 STAGERS = {
@@ -65,23 +70,34 @@ def daily_status_counts(spark, landing, load_runs, work) -> DataFrame:
     )
 
 
-def customer_dimension(spark, landing, load_runs, work) -> DataFrame:
-    """The customer dimension over the current customers and orders of the streams."""
-    customers = STAGERS["customers"](current(spark, "customers", landing, load_runs, work))
-    orders = STAGERS["orders"](current(spark, "orders", landing, load_runs, work))
-    return marts.dim_customers(customers, orders).select(
-        "customer_id", "total_orders", "completed_orders", "cancelled_orders",
-        "first_ordered_at", "last_ordered_at", "customer_status", "load_id",
+def _follow(spark, landing, load_runs, work, entities, mart_of, step_of, files_per_batch):
+    schemas = {e: landed_schema(spark, landing[e]) for e in entities}
+    nothing = {e: spark.createDataFrame([], s) for e, s in schemas.items()}
+    follower = Follower(spark, work, load_runs, schemas, lambda step, e, rows: step_of(mart, step, nothing | {e: rows}))
+    mart = mart_of(follower)
+    for entity in entities:
+        follower.run(entity, landing[entity], files_per_batch)
+    return mart, follower.last_step()
+
+
+def customer_dimension(spark, landing, load_runs, work, files_per_batch: int = FILES_PER_STEP) -> DataFrame:
+    """The customer dimension, kept by every micro-batch of customers and orders."""
+    mart, step = _follow(
+        spark, landing, load_runs, f"{work}/customer_dimension", ("customers", "orders"),
+        lambda f: CustomerCounts(spark, f.work, f.raw["orders"]),
+        lambda mart, step, rows: mart.step(step, rows["customers"], rows["orders"]), files_per_batch,
     )
+    return mart.dimension(step)
 
 
-def order_line_totals(spark, landing, load_runs, work) -> DataFrame:
-    """Order totals over the current orders and lines, whichever arrived first."""
-    orders = STAGERS["orders"](current(spark, "orders", landing, load_runs, work))
-    items = STAGERS["order_items"](current(spark, "order_items", landing, load_runs, work))
-    return marts.fct_orders(orders, items).select(
-        "order_id", "status", "item_count", "total_quantity", "order_total"
+def order_line_totals(spark, landing, load_runs, work, files_per_batch: int = FILES_PER_STEP) -> DataFrame:
+    """Order totals, kept by every micro-batch of lines and orders; lines wait for their order."""
+    mart, step = _follow(
+        spark, landing, load_runs, f"{work}/order_line_totals", ("order_items", "orders"),
+        lambda f: OrderTotals(spark, f.work, f.raw["order_items"]),
+        lambda mart, step, rows: mart.step(step, rows["orders"], rows["order_items"]), files_per_batch,
     )
+    return mart.fact(step).select("order_id", "status", "item_count", "total_quantity", "order_total")
 
 
 def order_checks(spark, landing, load_runs, quality_rules, work) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.operators.incremental import LoadLog, delivered_counting_loads
+from tallyhouse.operators.keyed_log import KeyedLog
 from tallyhouse.plans import incremental
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tests.conftest import data_dir
@@ -61,3 +64,60 @@ def test_incremental_dimension_after_stop_and_at_end(spark, scratch):
     final = jobs.incremental_dim_customers(spark, folder, work, loads_per_step=9)
     assert _rows(final) == _rows(m.dim_customers.select(*incremental.DIM_COLUMNS))
     assert final.where(F.col("customer_status").isNull()).count() == 0
+
+
+def test_marts_are_right_after_every_load(spark, scratch):
+    """Four steps bring all loads; the state after each single load can be read from them."""
+    folder = data_dir("odd")
+    m = ShopModels(spark, folder)
+    shop = {e: m.shop(e) for e in SHOP_TABLES}
+    log = LoadLog(spark, tempfile.mkdtemp(prefix="each-", dir=scratch), shop, m.load_runs)
+    totals = incremental.OrderTotals(spark, log.work, log.raw["order_items"])
+    counts = incremental.CustomerCounts(spark, log.work, log.raw["orders"])
+
+    def step(n, loads):
+        customers, orders, items = (log.delivered(e, loads).checkpoint() for e in SHOP_TABLES)
+        totals.step(n, orders, items)
+        counts.step(n, customers, orders)
+
+    log.apply(26, on_step=step)
+    loads, last = delivered_counting_loads(shop, m.load_runs), log.last_step()
+    for load in (loads[3], loads[40], loads[-2]):
+        then = ShopModels(spark, folder, as_of=load)
+        assert _rows(totals.fact(last, load)) == _rows(then.fct_orders.select(*incremental.FCT_COLUMNS))
+        assert _rows(counts.dimension(last, load)) == _rows(then.dim_customers.select(*incremental.DIM_COLUMNS))
+
+    changes = defaultdict(list)
+    for r in sorted(totals.changes(last).collect(), key=lambda r: r.load_id):
+        changes[r.order_id].append(r)
+    fact = {r.order_id: r for r in m.fct_orders.collect()}
+    assert set(changes) == set(fact)
+    for order_id, row in fact.items():
+        mine = changes[order_id]
+        assert [r.change for r in mine] == ["new"] + ["changed"] * (len(mine) - 1)
+        assert sum(r.money_change for r in mine) == row.order_total == mine[-1].order_total
+        assert (mine[-1].status, mine[-1].item_count, mine[-1].customer_id) == (row.status, row.item_count, row.customer_id)
+
+
+def test_only_the_buckets_of_touched_keys_are_read(spark, scratch):
+    rows = spark.range(100_000).selectExpr("id AS order_id", "'L1' AS load_id")
+    log = KeyedLog(spark, tempfile.mkdtemp(prefix="buckets-", dir=scratch), "order_id", rows.schema)
+    log.write(1, rows)
+    log.write(2, rows.limit(0))
+    log.write(3, rows.selectExpr("order_id", "'L3' AS load_id").where("order_id < 3"))
+    keys = spark.createDataFrame([(1,), (2,), (None,), (77,)], "order_id long")
+    found = log.latest(3, keys)
+    assert sorted(map(tuple, found.collect())) == [(1, "L3"), (2, "L3"), (77, "L1")]
+    assert sorted(map(tuple, log.latest(2, keys).collect())) == [(1, "L1"), (2, "L1"), (77, "L1")]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = re.search(r"PartitionFilters: \[(.*?)\], PushedFilters", plan).group(1)
+    read = re.search(r"_bucket#\d+ IN \((.*?)\)", filters).group(1).split(",")
+    assert 1 <= len(read) <= 3 < log.buckets
+
+
+def test_empty_tables_give_empty_marts(spark, scratch):
+    folder = tempfile.mkdtemp(prefix="none-", dir=scratch)
+    for name in ("load_runs", "shop_customers", "shop_orders", "shop_order_items"):
+        spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
+    assert jobs.incremental_fct_orders(spark, folder).count() == jobs.incremental_dim_customers(spark, folder).count() == 0
+    assert jobs.order_fact_changes(spark, folder).count() == 0

@@ -95,3 +95,30 @@ def test_load_marked_completed_later_is_not_lost(spark, scratch):
     got = [[r[0] for r in stream_jobs.orders_upsert(spark, landing, runs, f"{root}/work").orderBy("order_id").collect()]
            for runs in log]
     assert got == [[1], [1, 2]]
+
+
+def test_lines_and_orders_meet_in_any_order(spark, scratch):
+    """The rows are made up for the test: lines before and after their order, an old version late, a stop between."""
+    root = tempfile.mkdtemp(prefix="meet-", dir=scratch)
+    landing = {e: f"{root}/{e}" for e in ("orders", "order_items")}
+    runs = spark.createDataFrame([(f"L{i}", "completed") for i in range(1, 9)], "load_id string, status string")
+    orders = "order_id long, customer_id long, ordered_at timestamp_ntz, status string, channel string, load_id string"
+    items = "order_item_id long, order_id long, sku string, product_name string, unit_price double, quantity long, load_id string"
+
+    def land(entity, *rows):
+        spark.createDataFrame(rows, orders if entity == "orders" else items).write.mode("append").parquet(landing[entity])
+
+    def totals():
+        got = stream_jobs.order_line_totals(spark, landing, runs, f"{root}/work").collect()
+        return {r.order_id: (r.status, r.item_count, r.total_quantity, float(r.order_total)) for r in got}
+
+    land("order_items", (1, 10, "a", "A", 2.0, 3, "L1"), (2, 11, "a", "A", 1.0, 1, "L1"))
+    land("orders", (11, 7, None, "pending", None, "L1"))
+    assert totals() == {11: ("pending", 1, 1, 1.0)}
+    land("orders", (10, 7, None, "pending", None, "L3"), (11, 7, None, "completed", None, "L3"))
+    assert totals() == {11: ("completed", 1, 1, 1.0), 10: ("pending", 1, 3, 6.0)}
+    land("order_items", (3, 10, "b", "B", 5.0, 1, "L4"), (2, 10, "a", "A", 1.0, 2, "L4"))  # line 2 moves to order 10
+    land("orders", (11, 7, None, "pending", None, "L2"))  # older than the version held
+    want = {11: ("completed", 0, 0, 0.0), 10: ("pending", 3, 6, 13.0)}
+    assert totals() == want
+    assert totals() == want
