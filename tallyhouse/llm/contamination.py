@@ -64,7 +64,11 @@ class Items:
             self.blocks.append([np.concatenate([holders[v] for v in values]) for values in near])
 
     def windows(self, found: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """(text, first shingle, one past the last) of windows that share a shingle with an item of their size."""
+        """(text, first shingle, one past the last) of windows that share enough shingles with an item of their size.
+
+        A window as similar as ``SIMILARITY`` shares at least that part of the
+        item's shingles, wherever they stand in it.
+        """
         hits = np.flatnonzero(self.coarse[found >> np.uint64(44)])
         a = np.searchsorted(self.sorted, found[hits], side="left")
         n = np.searchsorted(self.sorted, found[hits], side="right") - a
@@ -73,12 +77,14 @@ class Items:
         text = np.searchsorted(at, hit, side="right") - 1
         size = np.diff(self.offsets)[item]
         start = np.maximum(hit - self.place[pair], at[text])
-        windows, shared = np.unique(
-            np.stack([text, start, np.minimum(start + size, at[text + 1]), item], axis=1), axis=0, return_counts=True
-        )
-        # Added or lost words shift the rest of an item to another place.  Each such change costs several
-        # shingles, so a similar window still has far more than a sixteenth of them at one place.
-        return np.unique(windows[shared * 16 >= windows[:, 2] - windows[:, 1], :3], axis=0)
+        # Shared places of each text and item, in order, as one number each.
+        _, both = np.unique(text * len(self.ids) + item, return_inverse=True)
+        span = len(found) + 1
+        shared = np.unique(both * span + hit)
+        stop = np.minimum(start + size, at[text + 1])
+        inside = np.searchsorted(shared, both * span + stop) - np.searchsorted(shared, both * span + start)
+        enough = inside >= SIMILARITY * size
+        return np.unique(np.stack([text, start, stop], axis=1)[enough], axis=0)
 
     def within_radius(self, prints: np.ndarray) -> Iterator[np.ndarray]:
         """For each fingerprint, the items at most ``RADIUS`` bits away."""

@@ -13,12 +13,12 @@ text's words is its language, ties to the first in order.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +33,7 @@ SWITCH = 12.0
 #: Least share of a language's words in a script for the script to allow it.
 SCRIPT_SHARE = 0.002
 
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 #: First bytes, in UTF-8, of scripts: Latin with marks, Greek, Cyrillic, Armenian and Hebrew, Arabic, Indic, East Asian, others.
 _SCRIPTS = [(0xC3, 0xCB), (0xCD, 0xCF), (0xD0, 0xD3), (0xD4, 0xD7), (0xD8, 0xDF), (0xE0, 0xE0), (0xE3, 0xED), (0xF0, 0xF4)]
 _SCRIPT_OF = np.zeros(256, np.int64)
@@ -100,9 +100,10 @@ def best_path(fit: np.ndarray, offsets: np.ndarray, price: float) -> np.ndarray:
     order = np.argsort(-lengths, kind="stable")
     first, lengths = offsets[:-1][order], lengths[order]
     running = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0), side="left")
-    came_from = np.zeros(fit.shape, np.int8)
+    number = np.min_scalar_type(fit.shape[1])
+    came_from = np.zeros(fit.shape, number)
     state, labels = np.zeros((len(lengths), fit.shape[1]), fit.dtype), np.zeros(len(fit), np.int64)
-    same = np.arange(fit.shape[1], dtype=np.int8)
+    same = np.arange(fit.shape[1], dtype=number)
     for t, n in enumerate(running):
         before = state[:n]
         top = before.argmax(axis=1)

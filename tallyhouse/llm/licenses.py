@@ -13,11 +13,13 @@ rows, null ids and other columns don't matter.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Most words that a signature spans.
-SPAN_WORDS = 14
+SPAN_WORDS = 16
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 #: Phrases that are always reported: words, label.
@@ -93,15 +95,49 @@ NAMES = [
 ]
 
 #: How a text refers to a licence, tried around each name: opening word, further words, closing words, priority.
-#: Names that are no whole grant by themselves ("MIT", "ISC") count only in such a setting.
+#: Names of one word ("MIT", "ISC") count only in such a setting; longer ones ("Apache 2.0") also by themselves.
 SETTINGS = [
     ("spdx", r" license identifier ", r"(?: or later| only)?", 1),
     ("licensed", r" under (?:the |an? )?(?:terms of the )?", r"(?: license| licence)?", 2),
     ("released", r" under (?:the |an? )?(?:terms of the )?", r"(?: license| licence)?", 2),
     ("distributed", r" under (?:the |an? )?(?:terms of the )?", r"(?: license| licence)?", 2),
+    ("available", r" under (?:the |an? )?(?:terms of the )?", r"(?: license| licence)?", 2),
     (None, r"", r" (?:license|licence)", 3),
 ]
 
+#: Heads, grants and clauses that stand in the text of one licence: label, first word, rest.
+CLAUSES = [
+    ("apache-2.0", "compliance", r" with the license you may obtain a copy of the license"),
+    ("apache-2.0", "applicable", r" law or agreed to in writing software distributed under the license"),
+    ("apache-2.0", "perpetual", r" worldwide non exclusive no charge royalty free irrevocable copyright license"),
+    ("mit", "permission", r" notice shall be included in all copies or substantial portions"),
+    ("bsd", "redistributions", r" of source code must retain the above copyright notice"),
+    ("bsd", "redistributions", r" in binary form must reproduce the above copyright notice"),
+    ("bsd-3-clause", "neither", r" the names? of (?:\S+ ){1,5}nor the names of"),
+    ("bsd-4-clause", "advertising", r" materials mentioning features or use of this software"),
+    ("isc", "permission", r" to use copy modify and or distribute this software for any purpose"),
+    ("boost-1.0", "permission", r" is hereby granted free of charge to any person or organization"),
+    ("zlib", "altered", r" source versions must be plainly marked as such"),
+    ("zlib", "misrepresented", r" as being the original software"),
+    ("gpl", "redistribute", r" it and or modify it under the terms of the gnu general public"),
+    ("lgpl", "redistribute", r" it and or modify it under the terms of the gnu (?:lesser|library)"),
+    ("agpl-3.0", "redistribute", r" it and or modify it under the terms of the gnu affero"),
+    ("gpl", "verbatim", r" copies of this license document but changing it is not allowed"),
+    ("gpl", "copyleft", r" license for software and other kinds of works"),
+    ("mpl-2.0", "source", r" code form is subject to the terms of the mozilla public license"),
+    ("mpl-2.0", "incompatible", r" with secondary licenses as defined by the mozilla public license"),
+    ("epl-2.0", "accompanying", r" materials are made available under the terms of the eclipse public license 2 0"),
+    ("epl-1.0", "accompanying", r" materials are made available under the terms of the eclipse public license v1 0"),
+    ("unlicense", "unencumbered", r" software released into the public domain"),
+    ("cc0-1.0", "waived", r" all copyright and related or neighbou?ring rights"),
+    ("ofl-1.1", "reserved", r" font name"),
+    ("artistic-2.0", "standard", r" version of the package in source form without restriction"),
+    ("python-2.0", "psf", r" hereby grants licensee a nonexclusive royalty free world wide license"),
+    ("php-3.01", "products", r" derived from this software may not be called php"),
+    ("openssl", "product", r" includes software developed by the openssl project"),
+    ("postgresql", "permission", r" to use copy modify and distribute this software and its documentation for any purpose"),
+]
+
 #: Statements that name no licence: label, first word, rest, priority.
 STATEMENTS = [
     ("reserved", "all", r" rights (?:are )?reserved", 4),
@@ -128,7 +164,9 @@ def signature_rules() -> list[tuple[str, str, str, int, bool]]:
             if opening:
                 rules.append((opening, opening + before + first + rest + after, label, priority, False))
             else:
-                rules.append((first, first + rest + after, label, priority, False))
+                by_itself = "" if re.fullmatch(rest, "") else "?"
+                rules.append((first, f"{first}{rest}(?:{after}){by_itself}", label, priority, False))
+    rules += [(first, first + rest, label, 3, False) for label, first, rest in CLAUSES]
     rules += [(first, first + rest, label, priority, False) for label, first, rest, priority in STATEMENTS]
     return rules
 

@@ -7,7 +7,8 @@ vectors bounds what a candidate can still gain; those that can't reach the
 query's k-th best score so far are dropped, and the rest are compacted.
 
 Vectors that are null, or hold null or non-finite components, take no part.
-Components beyond 2**30 after scaling are cut to it.  Every row is a candidate,
+Products of very long vectors, which doubles can't hold exactly, are summed as
+whole numbers of any size; a score beyond a 64-bit number is cut to it.  Every row is a candidate,
 repeated ones too; of several query rows with one id the smallest vector is used.
 """
 
@@ -25,7 +26,9 @@ QUERY_BLOCK = 8192
 DIMENSIONS = 16
 #: Candidates held column-wise at a time.
 CANDIDATES = 16384
-LIMIT = 2.0**30
+#: Products of vectors shorter than this are exact as doubles.
+LONG = 2.0**26
+LARGEST = 2**63 - 1
 
 
 def _remaining(x: np.ndarray) -> np.ndarray:
@@ -82,7 +85,30 @@ def _scaled(vectors: DataFrame, scale: float) -> DataFrame:
 
 def _matrix(column: pa.ListArray) -> np.ndarray:
     flat = column.flatten().to_numpy(zero_copy_only=False)
-    return np.clip(flat, -LIMIT, LIMIT).reshape(len(column), -1)
+    return flat.reshape(len(column), -1)
+
+
+def _is_long(vectors: np.ndarray) -> np.ndarray:
+    with np.errstate(over="ignore"):
+        return np.sqrt(np.square(vectors).sum(axis=1)) >= LONG
+
+
+def _whole_numbers(vectors: np.ndarray) -> np.ndarray:
+    return np.array([[int(x) for x in v] for v in vectors.tolist()], object).reshape(vectors.shape)
+
+
+def search_exactly(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray, k: int
+) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """The same as ``search`` over one block, for components of any size."""
+    best_ids, best_scores, candidates = [], [], _whole_numbers(vectors)
+    for query_id, query in zip(query_ids.tolist(), _whole_numbers(queries)):
+        others = np.flatnonzero(ids != query_id)
+        scores = candidates[others].dot(query)
+        order = sorted(range(len(others)), key=lambda i: (-scores[i], ids[others[i]]))[:k]
+        best_ids.append(ids[others[order]])
+        best_scores.append(np.array([max(-LARGEST, min(scores[i], LARGEST)) for i in order], np.int64))
+    return best_ids, best_scores
 
 
 def top_by_inner_product(vectors: DataFrame, every: int = 20, k: int = 20, scale: float = 64.0) -> DataFrame:
@@ -111,21 +137,30 @@ def top_by_inner_product(vectors: DataFrame, every: int = 20, k: int = 20, scale
             def nearest(batches: Iterator[pa.RecordBatch], sent=sent, width=width) -> Iterator[pa.RecordBatch]:
                 query_ids, q = sent.value
 
+                long_q, found_here = _is_long(q), []
+
                 def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
                     for b in batches:
                         for a in range(0, b.num_rows, CANDIDATES):
                             piece = b.slice(a, CANDIDATES)
-                            yield piece["vec_id"].to_numpy(), _matrix(piece["x"])
-
-                ids, scores = search(query_ids, q, parts(), k)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(np.repeat(query_ids, [len(x) for x in ids])),
-                        pa.array(np.concatenate([*ids, np.zeros(0, np.int64)])),
-                        pa.array(np.concatenate([*scores, np.zeros(0)]).astype(np.int64)),
-                    ],
-                    ["query_id", "vec_id", "score"],
-                )
+                            ids, vectors = piece["vec_id"].to_numpy(), _matrix(piece["x"])
+                            long_v = _is_long(vectors)
+                            for some_q, some_v in ((~long_q, long_v), (long_q, np.ones(len(ids), bool))):
+                                if some_q.any() and some_v.any():
+                                    more = search_exactly(query_ids[some_q], q[some_q], ids[some_v], vectors[some_v], k)
+                                    found_here.append((query_ids[some_q], *more))
+                            yield (ids[~long_v], vectors[~long_v]) if long_v.any() else (ids, vectors)
+
+                usual = search(query_ids[~long_q], q[~long_q], parts(), k)
+                for asked, ids, scores in [(query_ids[~long_q], *usual), *found_here]:
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array(np.repeat(asked, [len(x) for x in ids])),
+                            pa.array(np.concatenate([*ids, np.zeros(0, np.int64)])),
+                            pa.array(np.concatenate([*(x.astype(np.int64) for x in scores), np.zeros(0, np.int64)])),
+                        ],
+                        ["query_id", "vec_id", "score"],
+                    )
 
             found = found.union(alike.mapInArrow(nearest, schema))
     ranked = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

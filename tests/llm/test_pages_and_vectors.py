@@ -68,3 +68,10 @@ def test_search_with_ties_and_unsound_vectors(spark):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
     assert sorted(map(tuple, vectors.top_by_inner_product(table).collect())) == plain_top(rows, 20, 20)
     assert vectors.top_by_inner_product(table.limit(0)).count() == 0
+
+
+def test_very_large_components_keep_their_order(spark):
+    rows = [(i, [1.0, -1.0]) for i in range(3)] + [(10 + i, [x, 1.0]) for i, x in enumerate((3e7, 5e8, 1e9, 1e9 + 64, -1e9))]
+    rows += [(20, [1.0, 0.015625]), (40, [2e4, 3.0])]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, vectors.top_by_inner_product(table).collect())) == plain_top(rows, 20, 20)

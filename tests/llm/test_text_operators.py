@@ -10,6 +10,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -367,3 +368,62 @@ def test_pipeline_keeps_clean_documents(spark):
     assert out.where("not round_trip").count() == 0
     assert out.select(F.min(F.size("ids") == F.col("n_tokens"))).first()[0]
     assert os.environ["TOKENIZER_DIR"]
+
+
+def test_names_heads_and_clauses_of_licences(spark):
+    texts = {
+        "Apache License Version 2.0, January 2004": "apache-2.0",
+        "Mozilla Public License Version 2.0": "mpl-2.0",
+        "Eclipse Public License - v 2.0": "epl-2.0",
+        "Boost Software License - Version 1.0": "boost-1.0",
+        "SIL Open Font License 1.1": "ofl-1.1",
+        "available under Apache 2.0": "apache-2.0",
+        "GNU General Public License Version 3": "gpl,gpl-3.0",
+        "CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Redistributions of source code must retain the above copyright notice, this list": "bsd",
+        "This permission notice shall be included in all copies or substantial portions of it": "mit",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General": "agpl-3.0",
+        "we met at mit and at the zlib of apache": "",
+    }
+    got = [r.labels for r in licenses.license_summary(table(spark, list(texts))).orderBy("doc_id").collect()]
+    assert got == list(texts.values())
+
+
+def test_many_languages_keep_their_numbers():
+    draw = np.random.default_rng(4)
+    fit = draw.normal(size=(40, 300)).astype(np.float32)
+    fit[:20, 277] += 9
+    fit[20:, 131] += 9
+    assert language.best_path(fit, np.array([0, 40]), 12.0).tolist() == [277] * 20 + [131] * 20
+
+
+def test_numbers_are_no_letters(spark):
+    docs = table(spark, ["one two three", "½ 12", "²", "un deux", "é"]).drop("lang").selectExpr("*", "if(doc_id = 0, 'en', 'fr') AS lang")
+    got = {r.doc_id: r.lang_pred for r in language.label_spans(docs, language.learn_languages(docs)).collect()}
+    assert got[1] == got[2] == language.UNKNOWN and language.UNKNOWN not in (got[0], got[4])
+
+
+def plain_windows(text: list[str], item: list[str]) -> float:
+    """Greatest weighted similarity of the item's shingles with any window of as many shingles."""
+    grams = lambda w: [tuple(w[i : i + 5]) for i in range(len(w) - 4)]
+    mine, theirs, best = Counter(grams(item)), grams(text), 0.0
+    for start in range(len(theirs)):
+        window = Counter(theirs[start : start + mine.total()])
+        best = max(best, (mine & window).total() / (mine | window).total())
+    return best
+
+
+def test_benchmark_matches_equal_comparing_every_window(spark):
+    items = [words(900 + i, n) for i, n in enumerate((12, 60, 300, 1000))]
+    draw, texts = random.Random(6), []
+    for item in items:
+        for changes in (0, 1, len(item) // 70, len(item) // 50, len(item) // 30, len(item) // 10):
+            text = list(item)
+            for i in range(changes):  # words added at even distances
+                text.insert((i + 1) * len(text) // (changes + 1), f"added{i}")
+            texts.append(words(draw.randrange(10**6), 40) + text + words(draw.randrange(10**6), 30))
+    docs = table(spark, [" ".join(t) for t in texts])
+    benchmark = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    got = {(r.doc_id, r.item_id) for r in contamination.benchmark_matches(docs, benchmark).collect()}
+    want = {(d, i) for d, t in enumerate(texts) for i, item in enumerate(items) if plain_windows(t, item) >= contamination.SIMILARITY}
+    assert got == want and len(want) > len(items) * 2
