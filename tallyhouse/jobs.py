@@ -19,6 +19,7 @@ from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality, typed_loads
 from tallyhouse.operators.incremental import LoadLog
 from tallyhouse.plans import checks, history, incremental, lineage, marts, refresh, reports, staging
+from tallyhouse.plans.kept_checks import KeptChecks
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tallyhouse.sources import extracts, json_arrays
 from tallyhouse.sources.tables import (
@@ -535,3 +536,14 @@ def incremental_dim_customers(
         lambda step, loads: counts.step(step, log.delivered("customers", loads), log.delivered("orders", loads)),
     )
     return publish_table(counts.dimension(log.last_step()), "dim_customers_by_load", PROD_DB)
+
+
+def incremental_check_suite(
+    spark: SparkSession, source_dir: str, work: str | None = None,
+    loads_per_step: int = LOADS_PER_STEP, max_loads: int | None = None,
+) -> DataFrame:
+    """Apply loads step by step, checking only values that changed; return the report of all declared checks."""
+    log = _load_log(spark, source_dir, work, "check_suite")
+    kept = KeptChecks(spark, log.work, log.raw, read_source(spark, source_dir, "quality_rules"))
+    log.apply(loads_per_step, max_loads, lambda step, loads: kept.step(step, {e: log.delivered(e, loads) for e in log.shop}))
+    return kept.suite(log.last_step())

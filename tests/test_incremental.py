@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallyhouse import jobs
 from tallyhouse.operators.incremental import LoadLog, delivered_counting_loads
 from tallyhouse.operators.keyed_log import KeyedLog
-from tallyhouse.plans import incremental
+from tallyhouse.plans import checks, incremental
 from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 from tests.conftest import data_dir
 
@@ -121,3 +121,13 @@ def test_empty_tables_give_empty_marts(spark, scratch):
         spark.read.parquet(f"{data_dir('odd')}/{name}.parquet").limit(0).write.parquet(f"{folder}/{name}.parquet")
     assert jobs.incremental_fct_orders(spark, folder).count() == jobs.incremental_dim_customers(spark, folder).count() == 0
     assert jobs.order_fact_changes(spark, folder).count() == 0
+
+
+def test_kept_checks_equal_the_full_suite(spark, scratch):
+    folder = data_dir("odd")
+    work = tempfile.mkdtemp(prefix="checks-", dir=scratch)
+    m = ShopModels(spark, folder)
+    loads = delivered_counting_loads({e: m.shop(e) for e in SHOP_TABLES}, m.load_runs)
+    for n, stop in ((1, loads[0]), (50, loads[50]), (None, None)):
+        got = jobs.incremental_check_suite(spark, folder, work, loads_per_step=60, max_loads=n)
+        assert _rows(got) == _rows(checks.check_suite(ShopModels(spark, folder, as_of=stop)))
