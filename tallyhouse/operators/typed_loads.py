@@ -107,6 +107,11 @@ def load_typed(judged: DataFrame, load_runs: DataFrame) -> DataFrame:
     """Publish a typed raw table per entity from the counting loads; return how the columns' types changed."""
     elements = extracts.accepted_elements(judged).join(completed_loads(load_runs), LOAD_ID, "left_semi")
     changes = type_changes(elements).checkpoint()
-    columns = column_types(changes)
-    publish_raw(judged.sparkSession, "typed", {e: typed_records(elements, e, columns[e]) for e in columns})
+    publish_typed(elements, changes, "typed")
     return changes
+
+
+def publish_typed(elements: DataFrame, changes: DataFrame, prefix: str) -> None:
+    """Publish ``<prefix>_<entity>`` for every entity, with the columns that ``changes`` end in."""
+    columns = column_types(changes)
+    publish_raw(elements.sparkSession, prefix, {e: typed_records(elements, e, columns[e]) for e in columns})

@@ -2,22 +2,24 @@
 
 Rows of ``source_files`` land as Parquet files in a folder; a streaming
 query picks them up, judges each file in its micro-batch, and writes per
-batch: the quarantined files, the per-load file report and the typed
-records of accepted files.  Every output of batch ``n`` goes to its own
+batch: the quarantined files, the per-load file report and the records of
+accepted files with all their fields.  Every output of batch ``n`` goes to its own
 ``batch=<n>`` folder and is overwritten if the batch is replayed, and the
 checkpoint records which files were read, so each file counts exactly once,
 also across restarts.
 
-The raw extract tables are the record logs compacted: per key, the record
-of the greatest counting load (then the later file and element).
+The raw extract tables are published from the log of records: per key, the
+record of the greatest counting load (then the later file and element), with
+every field as a column of the type that its values need.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyhouse.operators import extract_loads, typed_loads
 from tallyhouse.operators.loads import LOAD_ID, completed_loads
 from tallyhouse.sources import extracts
 
@@ -36,11 +38,8 @@ def ingest(
         out = f"batch={batch_id}"
         extracts.quarantine(judged).write.mode("overwrite").parquet(f"{work}/quarantine/{out}")
         extracts.file_report(judged).write.mode("overwrite").parquet(f"{work}/report/{out}")
-        for entity in extracts.DECLARED_FIELDS:
-            rows = extracts.accepted_elements(judged, entity)
-            rows.select("file_id", "pos", LOAD_ID, *extracts.typed_fields(entity)).write.mode("overwrite").parquet(
-                f"{work}/records/{entity}/{out}"
-            )
+        elements = extracts.accepted_elements(judged).select("file_id", LOAD_ID, "entity", "pos", "e")
+        elements.write.mode("overwrite").parquet(f"{work}/records/{out}")
         judged.unpersist()
 
     query = (
@@ -61,11 +60,12 @@ def report(spark: SparkSession, work: str) -> DataFrame:
 
 
 def raw_table(spark: SparkSession, work: str, entity: str, load_runs: DataFrame) -> DataFrame:
-    """Current raw records of ``entity`` from accepted files of counting loads."""
-    key = extracts.key_field(entity)
-    log = spark.read.parquet(f"{work.rstrip('/')}/records/{entity}").join(
-        completed_loads(load_runs), LOAD_ID, "left_semi"
-    )
-    w = Window.partitionBy(key).orderBy(F.desc(LOAD_ID), F.desc("file_id"), F.desc("pos"))
-    fields = [f for f, _ in extracts.DECLARED_FIELDS[entity]]
-    return log.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).select(*fields, LOAD_ID)
+    """Current raw records of ``entity`` from accepted files of counting loads, declared fields only."""
+    records = spark.read.parquet(f"{work.rstrip('/')}/records").where(F.col("entity") == entity)
+    return extract_loads.latest_records(records, load_runs, entity)
+
+
+def publish_tables(spark: SparkSession, work: str, load_runs: DataFrame) -> None:
+    """Publish the three raw tables as ``landed_<entity>``, all in one step."""
+    records = spark.read.parquet(f"{work.rstrip('/')}/records").join(completed_loads(load_runs), LOAD_ID, "left_semi")
+    typed_loads.publish_typed(records, typed_loads.type_changes(records), "landed")
