@@ -38,6 +38,8 @@ SIMILARITY = 0.8
 #: 20 bands of 4 registers: texts of similarity 0.8 share none with a chance of 1 in 40,000.
 BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
+#: Text whose arrivals are drawn at a time; a task holds some hundred times as much.
+BATCH_BYTES = 1 << 19
 #: Further hubs that a finer bucket with several classes gets at a time.
 HUBS = 4
 
@@ -93,7 +95,7 @@ def signatures(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, max_bytes=BATCH_BYTES):
         words = words_of(batch["text"])
         hashes, offsets = shingles(words.hashes(), words.offsets)
         registers = signatures(hashes, offsets).reshape(batch.num_rows, BANDS, BAND_REGISTERS)
