@@ -7,14 +7,15 @@ agree in a register with their probability Jaccard similarity.  Arrivals after
 the time by which all registers are filled are never made.
 
 Registers are joined to bands, and texts that share a band form a bucket.
-Instead of all pairs, every text of a bucket is compared with one other, the
-bucket's hub; the exact similarity decides.  Where a bucket's texts are still
-in several classes, they are grouped anew by every two buckets that they share,
-which sets unlike texts apart, and compared with several hubs of each such
-group, until a whole round finds no new link.  Work and links thus grow with
-the members of a group, not with its square.  A text's outline, the parity of
-its shingles in 256 cells, bounds how many shingles two texts can share, so
-that most pairs of unlike texts are told apart without reading them.
+Instead of all pairs, every text of a bucket is first compared with one other,
+the bucket's hub; the exact similarity decides.  Where a bucket's texts are
+still in several classes, they are grouped anew by their rarest shingles: two
+texts of similarity 0.8 share at least one among the rarest fifth of each.
+Texts that only have common phrases in common don't meet there.  In these small
+groups, hubs are compared and set aside until no group holds two classes, so
+every similar pair that shares a bucket ends in one class.  A text's outline,
+the parity of its shingles in 256 cells, bounds how many shingles two texts can
+share, so that most pairs of unlike texts are told apart without reading them.
 
 Rows of the same text are copies, whatever their other columns say; a null
 text counts as empty.  Texts without words are only compared for equality.
@@ -23,7 +24,7 @@ Rows without an id take part, but never name a class that has a row with one.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,10 @@ BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Text whose arrivals are drawn at a time; a task holds some hundred times as much.
 BATCH_BYTES = 1 << 19
-#: Further hubs that a finer bucket with several classes gets at a time.
-HUBS = 4
+#: Hubs that a group of texts with a rare shingle gets at first; each further round has four times as many.
+HUBS = 8
+#: Cells in which shingles are counted to tell rare ones from common ones.
+COUNT_BITS = 18
 
 _ID_BITS = np.uint64(52)
 
@@ -175,45 +178,63 @@ def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _hub_pairs(members: DataFrame, hubs: range) -> DataFrame:
-    """Each member (node, bucket, component) with its bucket's hubs of the given numbers, if of another component.
+def _first_hub_pairs(members: DataFrame) -> DataFrame:
+    """Each member (node, bucket) with its bucket's smallest node, so that a group meets few hubs."""
+    hubs = members.groupBy("bucket").agg(F.min("node").alias("a"))
+    return members.join(hubs, "bucket").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
-    Where members have outlines, hubs that can't be similar are left out.
-    """
-    carried = [c for c in members.columns if c != "bucket"]
 
-    def worth_comparing(hub: Column) -> Column:
-        other = hub["component"] != F.col("component")
-        return other & _may_be_similar(hub["outline"], F.col("outline")) if "outline" in carried else other
+def _count_cell(hashes: np.ndarray) -> np.ndarray:
+    return (mix(hashes) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
 
-    # Hub 0 is the smallest node, so that a group meets few hubs; of further ones, each bucket has its own.
-    order = [F.col("node").bitwiseXOR(F.xxhash64("bucket", F.lit(i))) if i else F.col("node") for i in hubs]
-    chosen = members.groupBy("bucket").agg(
-        F.array(*(F.min(F.struct(o.alias("order"), *carried)) for o in order)).alias("hubs")
-    )
-    pairs = members.join(chosen, "bucket").select(
-        "node", F.explode(F.array_distinct(F.filter("hubs", worth_comparing))).alias("hub")
-    )
-    return pairs.select(
-        F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b")
-    ).distinct()
+
+def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    for batch in small_batches(batches):
+        words = words_of(batch["text"])
+        counts += np.bincount(_count_cell(shingles(words.hashes(), words.offsets)[0]), minlength=len(counts))
+    cells = np.flatnonzero(counts)
+    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
 
 
-def _finer_buckets(members: DataFrame, compared: DataFrame) -> DataFrame:
-    """The members and their outlines by every two of their buckets, where these hold more than one component.
+def rarest_shingles(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """So many of a text's distinct shingles, rarest first, that each similar text has one of its own rarest among them.
 
-    Texts that are alike share many buckets, others seldom two.
+    This holds for any order that is the same for all texts; the counts only keep the groups small.
     """
-    both = F.flatten(
-        F.transform("buckets", lambda x: F.transform(F.filter("buckets", lambda y: y > x), lambda y: F.xxhash64(x, y)))
-    )
-    finer = (
-        members.groupBy("node", "component")
-        .agg(F.collect_list("bucket").alias("buckets"))
-        .join(compared.select("node", "outline"), "node")
-        .select("node", "component", "outline", F.explode(both).alias("bucket"))
+    own = np.unique(hashes)
+    n = len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-9)) + 1
+    return own[np.lexsort((own, counts[_count_cell(own)]))[:n]]
+
+
+def _by_rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            words = words_of(batch["text"])
+            hashes, offsets = shingles(words.hashes(), words.offsets)
+            lists = [rarest_shingles(hashes[a:b], counts) for a, b in zip(offsets, offsets[1:])]
+            at = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [batch["node"], pa.ListArray.from_arrays(at, np.concatenate(lists).view(np.int64))], ["node", "rarest"]
+            )
+
+    return rarest
+
+
+def _rare_buckets(left: DataFrame, compared: DataFrame) -> DataFrame:
+    """The texts of ``left`` (node, component) by each of their rarest shingles that several components have."""
+    found = compared.select("text").mapInArrow(_shingle_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
+    table = found.toArrow()  # at most one row per cell
+    counts = np.zeros(1 << COUNT_BITS, np.int64)
+    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
+    rare = (
+        compared.select("node", "text")
+        .join(left.select("node"), "node", "left_semi")
+        .mapInArrow(_by_rarest(counts), "node long, rarest array<long>")
+        .join(left, "node")
+        .select("node", "component", F.explode("rarest").alias("bucket"))
     )
-    return _split_buckets(finer)
+    return _split_buckets(rare.checkpoint()).join(compared.select("node", "outline"), "node")
 
 
 def _split_buckets(members: DataFrame) -> DataFrame:
@@ -222,8 +243,35 @@ def _split_buckets(members: DataFrame) -> DataFrame:
     return members.join(ends.where("low < high").select("bucket"), "bucket")
 
 
+def _hubs(members: DataFrame, n: int) -> DataFrame:
+    """Up to ``n`` members of each bucket."""
+    order = F.xxhash64("node", "bucket")
+    return (
+        members.groupBy("bucket", F.pmod(order, F.lit(n)).alias("slot"))
+        .agg(F.min(F.struct("node", "component", "outline")).alias("hub"))
+        .select("bucket", "hub")
+    )
+
+
+def _hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Each member with those hubs of its bucket that are in another component and may be similar."""
+    unlike = F.col("hub.component") != F.col("component")
+    return (
+        members.join(hubs, "bucket")
+        .where(unlike & _may_be_similar(F.col("hub.outline"), F.col("outline")))
+        .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
+        .distinct()
+    )
+
+
+def _renamed(table: DataFrame, column: str, merged: DataFrame) -> DataFrame:
+    """``table`` with the names in ``column`` replaced by those of ``merged`` (was, name), where it has one."""
+    joined = table.join(merged.withColumnRenamed("was", column), column, "left")
+    return joined.withColumn(column, F.coalesce("name", column)).drop("name")
+
+
 def similar_text_classes(docs: DataFrame) -> DataFrame:
-    """(node, component) of every distinct text that has near-copies among the others."""
+    """(node, component) of every distinct text that has near-copies among the others, and of some that have none."""
     folder = f"{ensure_checkpoint_dir(docs.sparkSession).rstrip('/')}/compared_texts/{new_version_id()}"
     texts = docs.select(text_node(F.col("text")).alias("node"), "text")
     buckets = (
@@ -238,32 +286,30 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
         _outlined, f"node long, text string, outline struct<{', '.join(f'{p}: long' for p in _OUTLINE)}>"
     ).write.parquet(folder)
     compared = docs.sparkSession.read.parquet(folder)
-    links = _verified(_hub_pairs(members.withColumn("component", F.col("node")), range(1)), compared)
-    classes = connected_components(links)
-    hubs = range(1, 1 + HUBS)
-    while True:
-        now = members.join(classes, "node", "left").select(
-            "node", "bucket", F.coalesce("component", "node").alias("component")
-        )
-        left = _finer_buckets(_split_buckets(now), compared).checkpoint()
+    classes = connected_components(_verified(_first_hub_pairs(members), compared))
+    now = members.join(classes, "node", "left").select(
+        "node", "bucket", F.coalesce("component", "node").alias("component")
+    )
+    left = _split_buckets(now).select("node", "component").distinct().checkpoint()
+    if left.isEmpty():
+        return classes
+    # Texts without a link so far are classes of their own.
+    classes = classes.union(left.join(classes, "node", "left_anti"))
+    left, n = _rare_buckets(left, compared).checkpoint(), HUBS
+    while not left.isEmpty():
+        hubs = _hubs(left, n)
         links = _verified(_hub_pairs(left, hubs), compared).checkpoint()
-        if links.isEmpty():
-            return classes
-        # From here on, whole classes are linked: a small graph.
-        name = left.select("node", "component").distinct()
-        between = links.join(name.withColumnsRenamed({"node": "a", "component": "x"}), "a").join(
-            name.withColumnsRenamed({"node": "b", "component": "y"}), "b"
-        )
-        merged = connected_components(between.select(F.col("x").alias("a"), F.col("y").alias("b")))
-        merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        alone = merged.join(classes, "component", "left_anti").select(F.col("component").alias("node"), "component")
-        classes = (
-            classes.union(alone)
-            .join(merged, "component", "left")
-            .select("node", F.coalesce("merged", "component").alias("component"))
-            .checkpoint()
-        )
-        hubs = range(hubs.stop, hubs.stop + HUBS)
+        left = left.join(hubs.select("bucket", "hub.node"), ["bucket", "node"], "left_anti")
+        if not links.isEmpty():
+            # Whole classes are linked: a small graph.
+            name = classes.withColumnsRenamed({"node": "a", "component": "x"})
+            other = classes.withColumnsRenamed({"node": "b", "component": "y"})
+            between = links.join(name, "a").join(other, "b").select(F.col("x").alias("a"), F.col("y").alias("b"))
+            merged = connected_components(between).withColumnsRenamed({"node": "was", "component": "name"})
+            classes = _renamed(classes, "component", merged).select("node", "component").checkpoint()
+            left = _renamed(left, "component", merged)
+        left, n = _split_buckets(left).checkpoint(), 4 * n
+    return classes
 
 
 def near_copy_classes(docs: DataFrame) -> DataFrame:

@@ -282,6 +282,22 @@ def test_near_copy_classes_match_comparing_all_pairs(spark):
     assert {r.doc_id for r in left} == set(want) and len(left) == len(set(want))
 
 
+def test_similar_pairs_in_a_hot_group(spark):
+    """Texts that all share two thirds of their words, in similar pairs; words are made up for the test."""
+    draw = random.Random(11)
+    common = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(300):
+        own = common[:]
+        start = draw.randrange(160)
+        own[start : start + 40] = [f"own{i}x{j}" for j in range(40)]
+        near = own[:]
+        near[draw.randrange(200)] = f"edit{i}"
+        texts += [" ".join(own), " ".join(near)]
+    got = {r.doc_id: r.class_id for r in near_copies.near_copy_classes(table(spark, texts)).collect()}
+    assert [got[i] for i in range(len(texts))] == plain_classes(texts)
+
+
 # Toxicity
 
 
