@@ -41,8 +41,8 @@ BANDS, BAND_REGISTERS = 20, 4
 REGISTERS = BANDS * BAND_REGISTERS
 #: Text whose arrivals are drawn at a time; a task holds some hundred times as much.
 BATCH_BYTES = 1 << 19
-#: Hubs that a group of texts with a rare shingle gets at first; each further round has four times as many.
-HUBS = 8
+#: Hubs that a group of texts with a rare shingle gets at first; each further round has eight times as many.
+HUBS = 16
 #: Cells in which shingles are counted to tell rare ones from common ones.
 COUNT_BITS = 18
 
@@ -308,7 +308,7 @@ def similar_text_classes(docs: DataFrame) -> DataFrame:
             merged = connected_components(between).withColumnsRenamed({"node": "was", "component": "name"})
             classes = _renamed(classes, "component", merged).select("node", "component").checkpoint()
             left = _renamed(left, "component", merged)
-        left, n = _split_buckets(left).checkpoint(), 4 * n
+        left, n = _split_buckets(left).checkpoint(), 8 * n
     return classes
 
 
