@@ -18,9 +18,9 @@ from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality, typed_loads
 from tallyhouse.operators.incremental import LoadLog
-from tallyhouse.plans import checks, history, incremental, lineage, marts, refresh, reports, staging
+from tallyhouse.plans import checks, forecast, history, incremental, issues, lineage, marts, refresh, reports, staging
 from tallyhouse.plans.kept_checks import KeptChecks
-from tallyhouse.plans.models import SHOP_TABLES, ShopModels
+from tallyhouse.plans.models import SHOP_TABLES, STAGING_TABLES, ShopModels
 from tallyhouse.sources import extracts, json_arrays
 from tallyhouse.sources.tables import (
     AUDIT_DB,
@@ -209,6 +209,12 @@ def products_bought_together(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.products_bought_together(m.stg_order_items, m.stg_orders)
 
 
+def sku_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of each product expected in the coming weeks, with a test on past weeks."""
+    m = _models(spark, source_dir)
+    return forecast.sku_demand_forecast(m.stg_order_items, m.stg_orders)
+
+
 def orphan_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     m = _models(spark, source_dir)
     return reports.orphan_orders(m.stg_orders, m.stg_customers)
@@ -348,6 +354,13 @@ def check_trend_by_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.check_failures_by_load(m.staged_versions(), rules, loads)
 
 
+def check_issue_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the log of when each violation of a declared check arose and was mended; return it read back."""
+    m = _models(spark, source_dir)
+    rules = quality.read_rules(m.quality_rules)
+    return publish_table(issues.check_issue_log(m.staged_versions(), rules, STAGING_TABLES), "check_issues", AUDIT_DB)
+
+
 # ---- JSON extract files --------------------------------------------------------------
 
 
