@@ -18,7 +18,7 @@ from tallyhouse.functions import lower_trim
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import extract_loads, quality, typed_loads
 from tallyhouse.operators.incremental import LoadLog
-from tallyhouse.plans import checks, forecast, history, incremental, issues, lineage, marts, refresh, reports, staging
+from tallyhouse.plans import checks, forecast, history, incremental, issues, lineage, marts, refresh, reports, staging, withdrawals
 from tallyhouse.plans.kept_checks import KeptChecks
 from tallyhouse.plans.models import SHOP_TABLES, STAGING_TABLES, ShopModels
 from tallyhouse.sources import extracts, json_arrays
@@ -441,8 +441,17 @@ def refresh_with_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def publish_warehouse(spark: SparkSession, source_dir: str, databases: tuple[str, str, str] = refresh.LAYERS) -> DataFrame:
-    """Publish raw tables, staging views and marts by name in one step; report what a reader finds."""
-    return refresh.publish_warehouse(_models(spark, source_dir), databases)
+    """Publish raw tables, staging views and marts by name in one step; report what a reader finds.
+
+    Loads withdrawn from these databases stay out.
+    """
+    without = withdrawals.withdrawn_loads(spark, source_dir, databases[0].strip())
+    return refresh.publish_warehouse(ShopModels(spark, source_dir, without=without), databases)
+
+
+def withdraw_load(spark: SparkSession, source_dir: str, load_id: str | None = None) -> DataFrame:
+    """Publish corrected layers without a load (default: that with most orders); list the mart rows it changes."""
+    return withdrawals.withdraw_load(spark, source_dir, load_id)
 
 
 def publish_table_swap(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -3,14 +3,17 @@
 ``ShopModels(spark, source_dir)`` exposes each layer — counting raw rows,
 raw state, staging and marts — as a DataFrame definition.  Nothing runs
 until a query asks for a result, and Catalyst prunes whatever a query does
-not use.  ``as_of`` rebuilds every layer as it stood right after that load.
+not use.  ``as_of`` rebuilds every layer as it stood right after that load,
+and ``without`` names loads to treat as if they had never completed.
 """
 
 from __future__ import annotations
 
+from collections.abc import Set
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.operators.loads import NEXT_LOAD_ID, completed_loads, counting_rows, key_versions
 from tallyhouse.plans import marts, staging
@@ -36,10 +39,11 @@ MART_INPUTS = {
 
 
 class ShopModels:
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: str | None = None):
+    def __init__(self, spark: SparkSession, source_dir: str, as_of: str | None = None, without: Set[str] = frozenset()):
         self.spark = spark
         self.source_dir = source_dir
         self.as_of = as_of
+        self.without = without
 
     # ---- sources -----------------------------------------------------------
 
@@ -48,7 +52,8 @@ class ShopModels:
 
     @cached_property
     def load_runs(self) -> DataFrame:
-        return self.source("load_runs")
+        runs = self.source("load_runs")
+        return runs.where(~F.col("load_id").isin(list(self.without))) if self.without else runs
 
     @cached_property
     def quality_rules(self) -> DataFrame:
