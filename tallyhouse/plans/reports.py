@@ -341,9 +341,11 @@ def approx_daily_buyers(fct: DataFrame) -> DataFrame:
 
 
 def approx_emails_per_country(stg_customers: DataFrame) -> DataFrame:
+    # The sketch leaves out empty text, which is one more address where it occurs.
+    empty = F.coalesce(F.max((F.col("email") == "").cast("bigint")), F.lit(0).cast("bigint"))
     return stg_customers.groupBy("country_code").agg(
         F.count(F.lit(1)).alias("customers"),
-        _about_distinct("email").alias("emails"),
+        (_about_distinct("email") + empty).alias("emails"),
     )
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import jobs
 from tallyhouse.functions import lower_trim, upper_trim
+from tallyhouse.plans import reports
 from tallyhouse.plans.models import ShopModels
 from tests.conftest import data_dir
 
@@ -31,3 +32,9 @@ def test_distinct_estimates_are_within_five_percent(spark, name, table, group, v
     got = {r[group]: r[-1] for r in getattr(jobs, name)(spark, folder).collect()}
     assert got.keys() == want.keys()
     assert not {k: (got[k], n) for k, n in want.items() if abs(got[k] - n) > 0.05 * n}
+
+
+def test_an_empty_email_is_one_address(spark):
+    rows = [("NL", ""), ("NL", ""), ("NL", "a@b.test"), ("BE", None), ("FR", "")]
+    got = reports.approx_emails_per_country(spark.createDataFrame(rows, "country_code string, email string")).collect()
+    assert {r.country_code: (r.customers, r.emails) for r in got} == {"NL": (3, 2), "BE": (1, 0), "FR": (1, 1)}
