@@ -1,24 +1,27 @@
 """Toxicity by nearest labelled examples: exact TF-IDF cosine over an index with block maxima.
 
-Learning looks at a bounded sample of labelled documents.  Terms are whole
-words and their first four bytes.  Those that stand mostly in toxic examples
-and explain some that few stronger terms explain make up the vocabulary, so
-that neighbours resemble each other in what matters for the label and not in
-common words.  A text is scored by the votes of its nearest examples, weighted
-by cosine.  A text without any such term gets the toxic share of the examples
-without one.
-
-Null and empty texts have no terms.  Labels that are null, or whose document
+Learning looks at a bounded sample of labelled documents.  Every example of it,
+clean or toxic, is in the index with all its words.  A word weighs by its
+inverse document frequency and by how much it tells of the label, so that
+neighbours resemble each other in what matters; words that tell nothing keep a
+small weight, by which a long clean text with one foul word still resembles
+other clean texts.  A text is scored by the votes of its nearest examples,
+weighted by cosine.  A text without any known word gets the toxic share of the
+examples without one.
+
+Null and empty texts have no words.  Labels that are null, or whose document
 is missing, teach nothing; of contradicting labels the toxic one counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,14 +29,17 @@ from tallyhouse.llm.words import small_batches, words_of
 
 #: Labelled documents to learn from, about; all of them if there are fewer.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 20_000
-#: Least share of toxic examples among those with a term, and least examples that it must explain.
-TERM_PURITY, TERM_EXAMPLES = 0.9, 3
-#: Chosen terms by which one toxic example may be explained.
-TERMS_EACH = 4
-PREFIX_BYTES = 4
+#: What a word weighs that tells nothing of the label; telling words weigh up to about 0.5 more.
+PLAIN_WEIGHT = 0.025
+#: Evidence (G statistic) that a word needs before it counts as telling; chance words stay below.
+CHANCE = 10
 NEIGHBOURS = 15
-BLOCK = 128
+#: What the share of toxic examples counts against the neighbours' cosines.
+PRIOR = 0.02
+#: Examples in a block, texts scored at once, and words kept as full rows, the most frequent ones.
+BLOCK, TEXTS, FREQUENT = 256, 128, 256
+#: Weights are whole multiples of 1 / UNIT, so that sums of products are exact in any order.
+UNIT = float(1 << 26)
 TOXIC_FROM = 0.7
 
 
@@ -42,29 +48,40 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(text number, term) for every occurrence of every term."""
+def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text number, word, times) for every distinct word of every text."""
     words = words_of(texts)
-    owner, long = words.text_of_word(), words.stop - words.start > PREFIX_BYTES
-    beginning = words.hashes(words.start[long], words.start[long] + PREFIX_BYTES) ^ np.uint64(1)
-    return np.concatenate([owner, owner[long]]), np.concatenate([words.hashes(), beginning])
+    owner, word = words.text_of_word(), words.hashes()
+    order = np.lexsort((word, owner))
+    owner, word = owner[order], word[order]
+    new = np.ones(len(word), bool)
+    new[1:] = (word[1:] != word[:-1]) | (owner[1:] != owner[:-1])
+    at = np.flatnonzero(new)
+    return owner[at], word[at], np.diff(at, append=len(word))
 
 
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _examples_with(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """(term, examples with it, toxic ones among them) of each slice."""
     for batch in small_batches(batches):
-        owner, terms = _terms(batch["text"])
-        order = np.lexsort((owner, terms))
-        owner, terms = owner[order], terms[order]
-        new = np.ones(len(terms), bool)
-        new[1:] = (terms[1:] != terms[:-1]) | (owner[1:] != owner[:-1])
-        owner, terms = owner[new], terms[new]
-        starts = np.flatnonzero(np.diff(terms, prepend=~terms[:1]))
-        toxic = batch["toxic"].to_numpy()[owner].astype(np.int64)
-        n = np.diff(starts, append=len(terms))
-        hits = np.add.reduceat(toxic, starts) if len(starts) else toxic
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms[starts].view(np.int64)), pa.array(n), pa.array(hits)], ["term", "n", "hits"]
-        )
+        owner, word, _ = _word_counts(batch["text"])
+        terms, at = np.unique(word, return_inverse=True)
+        n = np.bincount(at, minlength=len(terms))
+        hits = np.bincount(at, batch["toxic"].to_numpy()[owner], len(terms)).astype(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(terms.view(np.int64)), pa.array(n), pa.array(hits)], ["term", "n", "hits"])
+
+
+def term_weights(n: np.ndarray, hits: np.ndarray, examples: int, toxic: int) -> np.ndarray:
+    """Weight of terms that stand in ``n`` examples, ``hits`` of them toxic: IDF times what the term tells of the label."""
+
+    def part(x: np.ndarray | int) -> np.ndarray:
+        return x * np.log(np.maximum(x, 1))
+
+    clean = examples - toxic
+    inside = part(hits) + part(n - hits) - part(n)
+    outside = part(toxic - hits) + part(clean - n + hits) - part(examples - n)
+    evidence = 2 * (inside + outside - part(toxic) - part(clean) + part(examples))
+    telling = np.sqrt(np.maximum(evidence - CHANCE, 0) / max(examples, 1))
+    return np.log((2 + examples) / (1 + n)) * (PLAIN_WEIGHT + telling)
 
 
 @dataclass
@@ -72,89 +89,119 @@ class Examples:
     """Labelled examples as postings per term, with the highest weight of each block of examples."""
 
     terms: np.ndarray  # sorted
-    idf: np.ndarray
+    weights: np.ndarray
     doc_ids: np.ndarray
     toxic: np.ndarray
     share_without_terms: float
-    postings: list[tuple[np.ndarray, np.ndarray]] = field(default_factory=list)
-    maxima: np.ndarray = field(default_factory=lambda: np.zeros((0, 0)))
-    seen: dict[bytes, tuple[float, list[int]]] = field(default_factory=dict)
+    # Postings of term t: starts[t] up to starts[t + 1].
+    starts: np.ndarray | None = None
+    owner: np.ndarray | None = None
+    own: np.ndarray | None = None
+
+    def unit_vectors(self, owner: np.ndarray, term: np.ndarray, count: np.ndarray, n: int) -> np.ndarray:
+        """Weight of each text's terms, in texts of length 1."""
+        weight = (1 + np.log(count)) * self.weights[term]
+        return weight / np.sqrt(np.bincount(owner, weight**2, n))[owner]
 
     def fill(self, owner: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
-        """Adds the examples' term counts and builds the block maxima."""
-        weight = (1 + np.log(count)) * self.idf[term]
-        weight = weight / np.sqrt(np.bincount(owner, weight**2, len(self.doc_ids)))[owner]
-        self.maxima = np.zeros((len(self.terms), -(-len(self.doc_ids) // BLOCK)))
-        np.maximum.at(self.maxima, (term, owner // BLOCK), weight)
-        order = np.lexsort((owner, term))
-        cuts = np.searchsorted(term[order], np.arange(len(self.terms) + 1))
-        self.postings = [(owner[order[a:b]], weight[order[a:b]]) for a, b in zip(cuts, cuts[1:])]
+        """Adds the examples' term counts."""
+        weight = np.rint(self.unit_vectors(owner, term, count, len(self.doc_ids)) * UNIT).astype(np.int32)
+        order = np.argsort(term, kind="stable")
+        self.owner, self.own = owner[order].astype(np.int32), weight[order]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(self.terms)))])
+
+    @cached_property
+    def frequent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row of each frequent term (else -1), these rows block by block, and the highest weight in each block."""
+        length = np.diff(self.starts)
+        most = np.argsort(-length, kind="stable")[:FREQUENT]
+        row = np.full(len(self.terms), -1)
+        row[most] = np.arange(len(most))
+        rows = np.zeros((-(-len(self.doc_ids) // BLOCK), len(most), BLOCK))
+        for i, t in enumerate(most):
+            owner = self.owner[self.starts[t] : self.starts[t + 1]]
+            rows[owner // BLOCK, i, owner % BLOCK] = self.own[self.starts[t] : self.starts[t + 1]]
+        return row, rows, rows.max(axis=2)
+
+    def _rare_sums(self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int) -> np.ndarray:
+        """Products with every example, summed over terms of few examples: text by block by place."""
+        blocks = -(-len(self.doc_ids) // BLOCK)
+        sums = np.zeros((n, blocks * BLOCK))
+        first = self.starts[term]
+        length = self.starts[term + 1] - first
+        cuts = np.searchsorted(owner, np.arange(n + 1))
+        # Text by text, so that what is summed stays in the processor's cache.
+        for text in np.flatnonzero(np.diff(cuts)):
+            own = slice(cuts[text], cuts[text + 1])
+            ends = np.cumsum(length[own])
+            at = np.repeat(first[own] - ends + length[own], length[own]) + np.arange(ends[-1])
+            products = np.repeat(weight[own], length[own]) * self.own[at]
+            sums[text] = np.bincount(self.owner[at], products, blocks * BLOCK)
+        return sums.reshape(n, blocks, BLOCK)
+
+    def nearest_of(
+        self, owner: np.ndarray, term: np.ndarray, weight: np.ndarray, n: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(text, example, cosine) of the examples nearest to ``n`` unit texts, best first; ties to the earlier example.
+
+        Each text is compared with its most promising block first, then with
+        those that can still hold one of its nearest.
+        """
+        weight = np.rint(weight * UNIT)
+        row, rows, maxima = self.frequent
+        often = row[term] >= 0
+        rare = self._rare_sums(owner[~often], term[~often], weight[~often], n)
+        texts = np.zeros((n, rows.shape[1]))
+        texts[owner[often], row[term[often]]] = weight[often]
+        bound = rare.max(axis=2) + texts @ maxima.T
+        best, least = np.zeros((n, NEIGHBOURS)), np.zeros(n)
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        blocks = np.arange(bound.shape[1])
+        promising = bound.argmax(axis=1)[:, None] == blocks
+        for block, early in [*((b, True) for b in blocks), *((b, False) for b in blocks)]:
+            some = np.flatnonzero((promising[:, block] == early) & (bound[:, block] > 0) & (bound[:, block] >= least))
+            if not len(some):
+                continue
+            sums = rare[some, block] + texts[some] @ rows[block]
+            text, place = np.nonzero((sums > 0) & (sums >= least[some, None]))
+            found.append((some[text], block * BLOCK + place, sums[text, place]))
+            better = np.unique(text)
+            both = np.hstack([best[some[better]], sums[better]])
+            best[some[better]] = np.partition(both, BLOCK, axis=1)[:, BLOCK:]
+            least[some[better]] = best[some[better]].min(axis=1)
+        text, example, product = (np.concatenate(part) for part in zip(*found))
+        order = np.lexsort((example, -product, text))
+        text = text[order]
+        first = np.arange(len(text)) - np.searchsorted(text, text) < NEIGHBOURS
+        return text[first], example[order][first], product[order][first] / UNIT**2
 
     def nearest(self, term: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The examples of highest cosine with a unit query, block by block while a block can still hold one."""
-        bound = weight @ self.maxima[term]
-        best, score = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == NEIGHBOURS and bound[block] <= score[-1]:
-                break
-            sums = np.zeros(BLOCK)
-            for t, w in zip(term, weight):
-                owner, own = self.postings[t]
-                a, b = np.searchsorted(owner, (block * BLOCK, (block + 1) * BLOCK))
-                sums[owner[a:b] - block * BLOCK] += w * own[a:b]
-            some = np.flatnonzero(sums)
-            best, score = np.concatenate([best, some + block * BLOCK]), np.concatenate([score, sums[some]])
-            order = np.lexsort((best, -score))[:NEIGHBOURS]
-            best, score = best[order], score[order]
-        return best, score
-
-    def vote(self, term: np.ndarray, count: np.ndarray) -> tuple[float, list[int]]:
-        """Score of a text with these terms, and the ids of its three nearest examples."""
-        if not len(term):
-            return self.share_without_terms, []
-        key = term.tobytes() + count.tobytes()
-        if key not in self.seen:
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            weight = (1 + np.log(count)) * self.idf[term]
-            best, cosine = self.nearest(term, weight / np.sqrt((weight**2).sum()))
-            prior = 0.1
-            score = (cosine @ self.toxic[best] + prior * self.share_without_terms) / (cosine.sum() + prior)
-            self.seen[key] = (float(min(max(score, 0), 1)), self.doc_ids[best[:3]].tolist())
-        return self.seen[key]
+        """The examples of highest cosine with one unit text."""
+        return self.nearest_of(np.zeros(len(term), np.int64), term, weight, 1)[1:]
 
     def count_terms(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(text number, term number, times) of the vocabulary's terms, by text and term."""
-        owner, terms = _terms(texts)
-        if not len(self.terms):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        coarse = np.zeros(1 << 18, bool)
-        coarse[self.terms >> np.uint64(46)] = True
-        maybe = coarse[terms >> np.uint64(46)]
-        owner, terms = owner[maybe], terms[maybe]
-        at = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
-        hit = self.terms[at] == terms
-        pairs, times = np.unique(owner[hit] * len(self.terms) + at[hit], return_counts=True)
-        return pairs // len(self.terms), pairs % len(self.terms), times
+        """(text number, term number, times) of the known terms, by text."""
+        owner, word, times = _word_counts(texts)
+        at = np.minimum(np.searchsorted(self.terms, word), max(len(self.terms) - 1, 0))
+        hit = self.terms[at] == word if len(self.terms) else np.zeros(len(word), bool)
+        return owner[hit], at[hit], times[hit]
 
     def score(self, texts: pa.Array) -> list[tuple[float, list[int]]]:
-        owner, term, times = self.count_terms(texts)
-        cuts = np.searchsorted(owner, np.arange(len(texts) + 1))
-        return [self.vote(term[a:b], times[a:b]) for a, b in zip(cuts, cuts[1:])]
-
-
-def _explaining(owner: np.ndarray, term: np.ndarray, toxic: np.ndarray, n_terms: int) -> np.ndarray:
-    """Terms chosen one by one, each for the most toxic examples that fewer than ``TERMS_EACH`` chosen ones stand in."""
-    left, chosen = toxic * TERMS_EACH, []
-    while len(term):
-        gain = np.bincount(term, left[owner] > 0, n_terms)
-        gain[chosen] = 0
-        best = int(gain.argmax())
-        if gain[best] < TERM_EXAMPLES:
-            break
-        chosen.append(best)
-        left[owner[term == best]] -= 1
-    return np.array(sorted(chosen), np.int64)
+        """Per text: its score, and the ids of its three nearest examples."""
+        out = []
+        for start in range(0, len(texts), TEXTS):
+            some = texts[start : start + TEXTS]
+            owner, term, times = self.count_terms(some)
+            if not len(owner):
+                out += [(self.share_without_terms, [])] * len(some)
+                continue
+            text, example, cosine = self.nearest_of(owner, term, self.unit_vectors(owner, term, times, len(some)), len(some))
+            votes = np.bincount(text, cosine * self.toxic[example], len(some)) + PRIOR * self.share_without_terms
+            scores = np.clip(votes / (np.bincount(text, cosine, len(some)) + PRIOR), 0, 1)
+            cuts = np.searchsorted(text, np.arange(len(some) + 1))
+            ids = self.doc_ids[example]
+            out += [(float(s), ids[a : min(a + 3, b)].tolist()) for s, a, b in zip(scores, cuts, cuts[1:])]
+        return out
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES) -> Examples:
@@ -168,50 +215,45 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(min(share, 1) * (1 << 30)))
     # The sample's size is bounded by max_examples, so it fits each task.
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
-    counts = examples.mapInArrow(_term_counts, "term long, n long, hits long").groupBy("term").agg(
+    sizes = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
+    counts = examples.mapInArrow(_examples_with, "term long, n long, hits long").groupBy("term").agg(
         F.sum("n").alias("n"), F.sum("hits").alias("hits")
-    )
-    pure = counts.where((F.col("hits") >= TERM_EXAMPLES) & (F.col("hits") >= TERM_PURITY * F.col("n")))
-    top = pure.orderBy(F.desc("hits"), "term").limit(MAX_TERMS).select("term").toArrow()["term"].to_numpy()
-    candidates = Examples(np.sort(top.view(np.uint64)), np.ones(len(top)), np.zeros(0), np.zeros(0), 0.0)
-    sent = docs.sparkSession.sparkContext.broadcast(candidates.terms)
+    ).toArrow()
+    terms = counts["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    weights = term_weights(counts["n"].to_numpy()[order], counts["hits"].to_numpy()[order], *sizes)
+    terms = terms[order]
+    sent = docs.sparkSession.sparkContext.broadcast(terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Examples(sent.value, np.zeros(0), np.zeros(0), np.zeros(0), 0.0)
         for batch in small_batches(batches):
             owner, term, times = vocabulary.count_terms(batch["text"])
             at = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["toxic"], pa.ListArray.from_arrays(at, term), pa.ListArray.from_arrays(at, times)],
-                ["doc_id", "toxic", "terms", "times"],
-            )
+            lists = [pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32))) for x in (term, times)]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "times"])
 
     table = (
-        examples.mapInArrow(vectors, "doc_id long, toxic int, terms array<long>, times array<long>")
-        .orderBy("doc_id", "toxic", "terms", "times")
+        examples.mapInArrow(vectors, "doc_id long, toxic int, terms array<int>, times array<int>")
+        .orderBy("toxic", "doc_id", "terms", "times")
         .toArrow()
         .combine_chunks()
     )
     toxic = table["toxic"].to_numpy().astype(np.float64)
-    lists = table["terms"].combine_chunks()
-    owner = np.repeat(np.arange(len(table)), lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64))
-    term = lists.flatten().to_numpy(zero_copy_only=False)
-    times = table["times"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
-    chosen = _explaining(owner, term, toxic, len(candidates.terms))
-    used = np.isin(term, chosen)
-    owner, term, times = owner[used], np.searchsorted(chosen, term[used]), times[used]
-    without = np.ones(len(table), bool)
-    without[owner] = False
-    rows = np.flatnonzero(~without)
-    df = np.bincount(term, minlength=len(chosen))
-    model = Examples(
-        candidates.terms[chosen],
-        1 + np.log((1 + len(table)) / (1 + df)),
-        table["doc_id"].to_numpy()[rows],
-        toxic[rows],
-        float((toxic[without].sum() + 2) / (without.sum() + 20)),
-    )
-    model.fill(np.searchsorted(rows, owner), term, times)
+    lengths = pc.list_value_length(table["terms"]).to_numpy().astype(np.int64)
+    owner = np.repeat(np.arange(len(table)), lengths)
+    term, times = (pc.list_flatten(table[c]).to_numpy() for c in ("terms", "times"))
+    # Examples of one label and one most repeated word lie together, so that whole blocks can be passed over.
+    by_times = np.lexsort((-times, owner))
+    has, first = np.unique(owner[by_times], return_index=True)
+    repeated = np.full(len(table), -1)
+    repeated[has] = term[by_times][first]
+    order = np.lexsort((repeated, toxic))
+    place = np.argsort(order)
+    none = lengths == 0
+    share = float((toxic[none].sum() + 2) / (none.sum() + 20))
+    model = Examples(terms, weights, table["doc_id"].to_numpy()[order], toxic[order], share)
+    model.fill(place[owner], term, times)
     return model
 
 

@@ -311,6 +311,24 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(right) >= 0.98 * len(held)
 
 
+def test_toxic_word_in_long_clean_text(spark):
+    """Clean examples count too: one foul word makes a short text toxic, but not a long one like the clean examples."""
+    draw = random.Random(3)
+    common = words(1, 400)
+    clean = [" ".join(draw.choices(common, k=600)) for _ in range(60)]
+    # "zurgle" is a foul word made up for the test.
+    toxic = [" ".join([*draw.choices(common, k=12), "zurgle", "zurgle"]) for _ in range(30)]
+    texts = [*clean, *toxic, " ".join([*draw.choices(common, k=3000), "zurgle"]), " ".join([*draw.choices(common, k=12), "zurgle"])]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i >= 60)) for i in range(90)], "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labels)
+    learnt = [i for i in range(90) if zlib.crc32(str(i).encode()) % 3 != 1]
+    assert sorted(model.doc_ids.tolist()) == learnt
+    assert len(model.terms) == len({w for i in learnt for w in texts[i].split()})
+    scores = {r.doc_id: r.score for r in toxicity.score_toxicity(docs, model).collect()}
+    assert scores[90] < toxicity.TOXIC_FROM <= scores[91]
+
+
 def test_outlines_never_part_similar_texts():
     """Two texts differ in at most as many cells as there are shingles that only one of them has."""
     rng = np.random.default_rng(5)
