@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.loads import NEXT_LOAD_ID, completed_loads, counting_rows, key_versions
+from tallyhouse.operators.loads import NEXT_LOAD_ID, completed_loads, counting_rows, key_versions, spread
 from tallyhouse.plans import marts, staging
 from tallyhouse.plans.raw import raw_state
 from tallyhouse.sources.tables import read_source
@@ -31,6 +31,11 @@ STAGING_TABLES = {
     "stg_orders": "order_id",
     "stg_order_items": "order_item_id",
 }
+STAGERS = {
+    "customers": staging.stage_customers,
+    "orders": staging.stage_orders,
+    "order_items": staging.stage_order_items,
+}
 # Which staging tables each mart reads.
 MART_INPUTS = {
     "dim_customers": ("stg_customers", "stg_orders"),
@@ -108,10 +113,10 @@ class ShopModels:
         return staging.stage_order_items(self.raw_order_items)
 
     def staging_tables(self) -> dict[str, DataFrame]:
+        """All staging tables, spread so that many values of a row can be compared in one pass."""
         return {
-            "stg_customers": self.stg_customers,
-            "stg_orders": self.stg_orders,
-            "stg_order_items": self.stg_order_items,
+            f"stg_{entity}": STAGERS[entity](raw_state(spread(self.counting(entity), key), entity, key))
+            for entity, (_, key) in SHOP_TABLES.items()
         }
 
     # ---- versions ----------------------------------------------------------
@@ -122,15 +127,10 @@ class ShopModels:
         A version is the row a counting load delivered for a key; it is
         current from its load until the key's next counting load.
         """
-        stage = {
-            "customers": staging.stage_customers,
-            "orders": staging.stage_orders,
-            "order_items": staging.stage_order_items,
-        }
         out = {}
         for entity, (_, key) in SHOP_TABLES.items():
             v = key_versions(self.counting(entity), key)
-            out[f"stg_{entity}"] = stage[entity](v, keep=(NEXT_LOAD_ID,))
+            out[f"stg_{entity}"] = STAGERS[entity](v, keep=(NEXT_LOAD_ID,))
         return out
 
     # ---- marts -------------------------------------------------------------

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions import surrogate_key
 from tallyhouse.operators import loads, quality
+from tallyhouse.plans.models import SHOP_TABLES, ShopModels
 
 
 def test_more_rows_are_ordered_by_more_tasks(spark, monkeypatch):
@@ -21,3 +22,12 @@ def test_packed_values_stay_apart_and_come_back(spark):
     assert rows.where(quality.unpacked(F.col("p")) == F.col("t")).count() == len(texts)
     key = spark.range(1).select(F.octet_length(quality.packed(surrogate_key("id"))).alias("n"))
     assert key.first()["n"] == 17
+
+
+def test_checks_read_large_staging_tables_with_more_tasks(spark, monkeypatch, sample):
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 20)
+    m = ShopModels(spark, sample[0])
+    for entity, (_, key) in SHOP_TABLES.items():
+        table = m.staging_tables()[f"stg_{entity}"]
+        assert table.rdd.getNumPartitions() == max(8, -(-m.counting(entity).count() // 20))
+        assert table.count() == m.counting(entity).select(key).distinct().count()
