@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tallyhouse.operators import loads as load_ops
 from tallyhouse.operators import quality
 from tallyhouse.plans import marts, staging
-from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, STAGING_TABLES, ShopModels
+from tallyhouse.plans.models import MART_INPUTS, SHOP_TABLES, STAGERS, STAGING_TABLES, ShopModels
 from tallyhouse.plans.raw import raw_state
 from tallyhouse.sources.tables import (
     AUDIT_DB,
@@ -38,12 +38,6 @@ from tallyhouse.sources.tables import (
 
 log = logging.getLogger(__name__)
 
-STAGERS = {
-    "customers": staging.stage_customers,
-    "orders": staging.stage_orders,
-    "order_items": staging.stage_order_items,
-}
-
 
 def load_raw(m: ShopModels) -> tuple[dict[str, DataFrame], DataFrame]:
     """Publish the three raw tables; return them (read back) and the per-load report.
@@ -54,7 +48,7 @@ def load_raw(m: ShopModels) -> tuple[dict[str, DataFrame], DataFrame]:
     written, reports = {}, []
     for entity, (_, key) in SHOP_TABLES.items():
         rows = load_ops.null_key_guard(m.counting(entity), [key])
-        written[entity] = write_version(raw_state(rows, entity, key), f"raw_{entity}", RAW_DB)
+        written[entity] = write_version(raw_state(load_ops.spread(rows, key), entity, key), f"raw_{entity}", RAW_DB)
         reports.append(load_ops.load_report(rows, key, entity))
     tables = publish_together(m.spark, "raw", {(RAW_DB, f"raw_{e}"): at for e, at in written.items()})
     published = {e: tables[RAW_DB, f"raw_{e}"] for e in written}
