@@ -28,6 +28,8 @@ from tallyhouse.operators.loads import (
     counting_rows,
     key_versions,
     next_counting_load,
+    spread,
+    tasks_for,
 )
 from tallyhouse.operators.quality import Rule
 from tallyhouse.plans.marts import DIM_CUSTOMERS_SQL
@@ -284,7 +286,8 @@ def in_load_duplicates(tables: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     parts = []
     for table_name, (rows, key) in tables.items():
         parts.append(
-            rows.groupBy(LOAD_ID, F.col(key).alias("key_value"))
+            spread(rows.select(LOAD_ID, F.col(key).alias("key_value")), "key_value")
+            .groupBy(LOAD_ID, "key_value")
             .agg(F.count(F.lit(1)).alias("copies"))
             .where(F.col("copies") > 1)
             .select(F.lit(table_name).alias("table_name"), LOAD_ID, "key_value", "copies")
