@@ -332,17 +332,20 @@ def customer_status_moves(customers: DataFrame, orders: DataFrame, load_runs: Da
         .groupBy("customer_id")
         .agg(F.min(LOAD_ID).alias("first_load"))
     )
-    markers = first_seen.select("customer_id", F.col("first_load").alias(LOAD_ID), F.lit(0).alias("d_total"), F.lit(0).alias("d_completed"))
+    markers = first_seen.select(
+        "customer_id", F.col("first_load").alias(LOAD_ID), F.lit(0).alias("d_total"), F.lit(0).alias("d_completed"), F.lit(1).alias("known")
+    )
     per_load = (
-        events.unionByName(markers)
+        events.withColumn("known", F.lit(0))
+        .unionByName(markers)
         .groupBy("customer_id", LOAD_ID)
-        .agg(F.sum("d_total").alias("d_total"), F.sum("d_completed").alias("d_completed"))
-        .join(first_seen, "customer_id")
+        .agg(*(F.sum(c).alias(c) for c in ("d_total", "d_completed", "known")))
+        .repartition(tasks_for(o), "customer_id")
     )
     w = Window.partitionBy("customer_id").orderBy(LOAD_ID).rowsBetween(Window.unboundedPreceding, 0)
     state = per_load.withColumn("total", F.sum("d_total").over(w)).withColumn(
         "completed", F.sum("d_completed").over(w)
-    ).where(F.col(LOAD_ID) >= F.col("first_load"))
+    ).withColumn("known", F.max("known").over(w)).where("known > 0")
     state = state.withColumn("to_status", customer_status("total", "completed"))
     w2 = Window.partitionBy("customer_id").orderBy(LOAD_ID)
     moves = state.withColumn("from_status", F.lag("to_status").over(w2)).where(
