@@ -9,10 +9,10 @@ the time by which all registers are filled are never made.
 Registers are joined to bands, and texts that share a band form a bucket.
 Instead of all pairs, every text of a bucket is first compared with one other,
 the bucket's hub; the exact similarity decides.  Where a bucket's texts are
-still in several classes, they are grouped anew by their rarest shingles: two
-texts of similarity 0.8 share at least one among the rarest fifth of each.
-Texts that only have common phrases in common don't meet there.  In these small
-groups, hubs are compared and set aside until no group holds two classes, so
+still in several classes, they are grouped anew by their rarest shingles, as
+counted among these texts: two texts of similarity 0.8 share at least one among
+the rarest fifth of each.  Texts that only have common phrases in common, or the
+same template, don't meet there.  In these small groups, hubs are compared and set aside until no group holds two classes, so
 every similar pair that shares a bucket ends in one class.  A text's outline,
 the parity of its shingles in 256 cells, bounds how many shingles two texts can
 share, so that most pairs of unlike texts are told apart without reading them.
@@ -24,11 +24,11 @@ Rows without an id take part, but never name a class that has a row with one.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.components import connected_components
@@ -43,8 +43,6 @@ REGISTERS = BANDS * BAND_REGISTERS
 BATCH_BYTES = 1 << 19
 #: Hubs that a group of texts with a rare shingle gets at first; each further round has eight times as many.
 HUBS = 16
-#: Cells in which shingles are counted to tell rare ones from common ones.
-COUNT_BITS = 18
 
 _ID_BITS = np.uint64(52)
 
@@ -184,57 +182,72 @@ def _first_hub_pairs(members: DataFrame) -> DataFrame:
     return members.join(hubs, "bucket").where("a < node").select("a", F.col("node").alias("b")).distinct()
 
 
-def _count_cell(hashes: np.ndarray) -> np.ndarray:
-    return (mix(hashes) >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
-
-
-def _shingle_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
+def _distinct_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
         words = words_of(batch["text"])
-        counts += np.bincount(_count_cell(shingles(words.hashes(), words.offsets)[0]), minlength=len(counts))
-    cells = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(cells), pa.array(counts[cells])], ["cell", "n"])
+        hashes, offsets = shingles(words.hashes(), words.offsets)
+        lists = [np.unique(hashes[a:b]) for a, b in zip(offsets, offsets[1:])]
+        at = np.cumsum([0, *map(len, lists)]).astype(np.int32)
+        held = pa.ListArray.from_arrays(at, np.concatenate(lists).view(np.int64))
+        yield pa.RecordBatch.from_arrays([batch["node"], batch["component"], held], ["node", "component", "shingles"])
 
 
-def rarest_shingles(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """So many of a text's distinct shingles, rarest first, that each similar text has one of its own rarest among them.
+def _rare_buckets(left: DataFrame, compared: DataFrame) -> DataFrame:
+    """The texts of ``left`` (node, component) by each of their rare shingles that several components have.
 
-    This holds for any order that is the same for all texts; the counts only keep the groups small.
+    Only shingles of several components count, from the rarest to the most
+    common; ``rest`` is how many of them a text has from this one on.  The first
+    shingle that two texts share has all others that they share after it, so
+    it is rare: the rest makes up at least 0.8 of either text.
     """
-    own = np.unique(hashes)
-    n = len(own) - int(np.ceil(SIMILARITY * len(own) - 1e-9)) + 1
-    return own[np.lexsort((own, counts[_count_cell(own)]))[:n]]
+    held = (
+        compared.join(left, "node")
+        .select("node", "component", "text")
+        .mapInArrow(_distinct_shingles, "node long, component long, shingles array<long>")
+        .select("node", "component", F.explode("shingles").alias("bucket"))
+    )
+    common = (
+        held.groupBy("bucket")
+        .agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high")
+        .select("bucket", "n")
+    )
+    most_common_first = Window.partitionBy("node").orderBy(F.desc("n"), F.desc("bucket"))
+    ranked = held.select("node", "bucket").join(common, "bucket").withColumn("rest", F.row_number().over(most_common_first))
+    rare = (
+        ranked.join(compared.select("node", "outline"), "node")
+        .where(F.col("rest") >= SIMILARITY * F.col("outline.size") - 1e-6)
+        .join(left, "node")
+        .select("node", "component", "bucket", "rest", "outline")
+        .checkpoint()
+    )
+    return _without_repeated_buckets(_with_partners(rare))
 
 
-def _by_rarest(counts: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            words = words_of(batch["text"])
-            hashes, offsets = shingles(words.hashes(), words.offsets)
-            lists = [rarest_shingles(hashes[a:b], counts) for a, b in zip(offsets, offsets[1:])]
-            at = np.cumsum([0, *map(len, lists)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch["node"], pa.ListArray.from_arrays(at, np.concatenate(lists).view(np.int64))], ["node", "rarest"]
-            )
+def _least_shared(x_size: Column, y_size: Column) -> Column:
+    """How many shingles two similar texts of these sizes share at least."""
+    return (x_size + y_size) * (SIMILARITY / (1 + SIMILARITY)) - 1e-6
 
-    return rarest
 
+def _with_partners(members: DataFrame) -> DataFrame:
+    """Leaves out members with too short a rest to be similar to even the smallest text of their bucket."""
+    size = F.col("outline.size")
+    smallest = members.groupBy("bucket").agg(F.min(size).alias("smallest"))
+    partner = F.greatest("smallest", SIMILARITY * size)
+    return members.join(smallest, "bucket").where(F.col("rest") >= _least_shared(size, partner)).drop("smallest")
 
-def _rare_buckets(left: DataFrame, compared: DataFrame) -> DataFrame:
-    """The texts of ``left`` (node, component) by each of their rarest shingles that several components have."""
-    found = compared.select("text").mapInArrow(_shingle_counts, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n"))
-    table = found.toArrow()  # at most one row per cell
-    counts = np.zeros(1 << COUNT_BITS, np.int64)
-    counts[table["cell"].to_numpy()] = table["n"].to_numpy()
-    rare = (
-        compared.select("node", "text")
-        .join(left.select("node"), "node", "left_semi")
-        .mapInArrow(_by_rarest(counts), "node long, rarest array<long>")
-        .join(left, "node")
-        .select("node", "component", F.explode("rarest").alias("bucket"))
+
+def _without_repeated_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets with several components; of buckets that hold the same texts, only the rarest shingle's."""
+    buckets = members.groupBy("bucket").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.count("*").alias("n"),
+        F.bit_xor("node").alias("nodes"),
+        F.max("rest").alias("rest"),
     )
-    return _split_buckets(rare.checkpoint()).join(compared.select("node", "outline"), "node")
+    first = buckets.where("low < high").groupBy("n", "nodes").agg(F.max_by("bucket", "rest").alias("bucket"))
+    return members.join(first.select("bucket"), "bucket")
 
 
 def _split_buckets(members: DataFrame) -> DataFrame:
@@ -248,7 +261,7 @@ def _hubs(members: DataFrame, n: int) -> DataFrame:
     order = F.xxhash64("node", "bucket")
     return (
         members.groupBy("bucket", F.pmod(order, F.lit(n)).alias("slot"))
-        .agg(F.min(F.struct("node", "component", "outline")).alias("hub"))
+        .agg(F.min(F.struct("node", "component", "rest", "outline")).alias("hub"))
         .select("bucket", "hub")
     )
 
@@ -256,9 +269,11 @@ def _hubs(members: DataFrame, n: int) -> DataFrame:
 def _hub_pairs(members: DataFrame, hubs: DataFrame) -> DataFrame:
     """Each member with those hubs of its bucket that are in another component and may be similar."""
     unlike = F.col("hub.component") != F.col("component")
+    # All shingles that two texts share are in the rest of the first one.
+    enough = F.least("hub.rest", "rest") >= _least_shared(F.col("hub.outline.size"), F.col("outline.size"))
     return (
         members.join(hubs, "bucket")
-        .where(unlike & _may_be_similar(F.col("hub.outline"), F.col("outline")))
+        .where(unlike & enough & _may_be_similar(F.col("hub.outline"), F.col("outline")))
         .select(F.least("node", "hub.node").alias("a"), F.greatest("node", "hub.node").alias("b"))
         .distinct()
     )

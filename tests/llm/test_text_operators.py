@@ -298,6 +298,17 @@ def test_similar_pairs_in_a_hot_group(spark):
     assert [got[i] for i in range(len(texts))] == plain_classes(texts)
 
 
+def test_texts_of_one_template_are_compared_only_once(spark, monkeypatch):
+    """Texts 0.7 alike share bands, but none of the shingles by which similar texts would meet; words are made up for the test."""
+    common = [f"w{i}" for i in range(169)]
+    texts = [" ".join([*common[:50], *(f"own{i}x{j}" for j in range(31)), *common[50:]]) for i in range(60)]
+    compared, verified = [], near_copies._verified
+    monkeypatch.setattr(near_copies, "_verified", lambda pairs, of: compared.append(pairs.count()) or verified(pairs, of))
+    got = near_copies.near_copy_classes(table(spark, texts)).collect()
+    assert all(r.class_id == r.doc_id for r in got) and len(got) == 60
+    assert len(compared) == 1 and compared[0] <= 60 * near_copies.BANDS
+
+
 # Toxicity
 
 
