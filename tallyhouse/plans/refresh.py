@@ -29,9 +29,9 @@ from tallyhouse.sources.tables import (
     PROD_DB,
     RAW_DB,
     STAGING_DB,
-    ensure_checkpoint_dir,
     publish_table,
     publish_together,
+    read_back,
     version_table,
     write_version,
 )
@@ -73,10 +73,10 @@ def refresh_with_quarantine(m: ShopModels) -> DataFrame:
     Parents are judged before their children, so the orders of a customer
     set aside go too, and their lines with them.
     """
-    ensure_checkpoint_dir(m.spark)
     tables, rules, aside = load_staging(m), quality.read_rules(m.quality_rules), []
     for table, key in STAGING_TABLES.items():
-        broken = quality.broken_rows(table, tables, rules, STAGING_TABLES).checkpoint()
+        broken = quality.broken_rows(table, tables, rules, STAGING_TABLES)
+        broken = read_back(broken, "broken_rows")
         tables[table] = tables[table].join(broken.select(F.col("row_key").alias(key)), key, "left_anti")
         aside.append(broken)
     quarantine = publish_table(reduce(DataFrame.unionByName, aside), "rows_set_aside", AUDIT_DB)

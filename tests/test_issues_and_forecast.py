@@ -61,3 +61,17 @@ def test_forecast_matches_sql(spark, sample):
     con.execute(f"CREATE OR REPLACE TEMP VIEW stg_orders AS {staging.STG_ORDERS_SQL}")
     con.execute(f"CREATE OR REPLACE TEMP VIEW stg_order_items AS {staging.STG_ORDER_ITEMS_SQL}")
     assert_same_rows(jobs.sku_demand_forecast(spark, folder), con, forecast.SKU_DEMAND_FORECAST_SQL)
+
+
+def test_few_failing_values_do_not_move_all_rows(spark):
+    """The rows that hold a failing value are found where they lie, however many rows there are."""
+    rows = spark.range(20_000).selectExpr("id", "greatest(id, 1) AS code", "'1' AS load_id")
+    rule = quality.Rule(7, "codes", "code", "unique")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # far less than the rows take
+    try:
+        broken = quality.broken_rows("codes", {"codes": rows}, [rule], {"codes": "id"})
+        assert "SortMergeJoin" not in broken._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.row_key, r.rule_ids) for r in broken.collect()) == [(0, [7]), (1, [7])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
