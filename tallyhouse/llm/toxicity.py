@@ -15,7 +15,7 @@ is missing, teach nothing; of contradicting labels the toxic one counts.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -105,10 +105,24 @@ class Examples:
 
     def fill(self, owner: np.ndarray, term: np.ndarray, count: np.ndarray) -> None:
         """Adds the examples' term counts."""
-        weight = np.rint(self.unit_vectors(owner, term, count, len(self.doc_ids)) * UNIT).astype(np.int32)
-        order = np.argsort(term, kind="stable")
-        self.owner, self.own = owner[order].astype(np.int32), weight[order]
-        self.starts = np.concatenate([[0], np.cumsum(np.bincount(term, minlength=len(self.terms)))])
+        self.fill_from(np.bincount(term, minlength=len(self.terms)), [(owner, term, count)])
+
+    def fill_from(self, lengths: np.ndarray, parts: Iterable[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> None:
+        """Adds (example, term, count) part by part, so that only the postings are in memory as a whole.
+
+        Each part holds whole examples, later parts later ones; ``lengths`` says how many examples have each term.
+        """
+        free = np.cumsum(lengths) - lengths
+        self.owner = np.zeros(lengths.sum(), np.uint16 if len(self.doc_ids) <= 1 << 16 else np.int32)
+        self.own = np.zeros(len(self.owner), np.int32)
+        for owner, term, count in parts:
+            weight = np.rint(self.unit_vectors(owner, term, count, len(self.doc_ids)) * UNIT)
+            order = np.argsort(term, kind="stable")
+            term = term[order]
+            at = free[term] + np.arange(len(term)) - np.searchsorted(term, term)
+            self.owner[at], self.own[at] = owner[order], weight[order]
+            free[term] = at + 1
+        self.starts = np.concatenate([[0], free])
 
     @cached_property
     def frequent(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -216,47 +230,60 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_E
     # The sample's size is bounded by max_examples, so it fits each task.
     examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sizes = examples.agg(F.count(F.lit(1)), F.coalesce(F.sum("toxic"), F.lit(0))).first()
-    counts = examples.mapInArrow(_examples_with, "term long, n long, hits long").groupBy("term").agg(
-        F.sum("n").alias("n"), F.sum("hits").alias("hits")
-    ).toArrow()
-    terms = counts["term"].to_numpy().view(np.uint64)
-    order = np.argsort(terms)
-    weights = term_weights(counts["n"].to_numpy()[order], counts["hits"].to_numpy()[order], *sizes)
-    terms = terms[order]
+    terms, weights, lengths = _vocabulary(examples, *sizes)
     sent = docs.sparkSession.sparkContext.broadcast(terms)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Examples(sent.value, np.zeros(0), np.zeros(0), np.zeros(0), 0.0)
         for batch in small_batches(batches):
             owner, term, times = vocabulary.count_terms(batch["text"])
+            by_times = np.lexsort((-times, owner))
+            has, first = np.unique(owner[by_times], return_index=True)
+            repeated = np.full(batch.num_rows, -1, np.int32)
+            repeated[has] = term[by_times][first]
             at = np.searchsorted(owner, np.arange(batch.num_rows + 1)).astype(np.int32)
             lists = [pa.ListArray.from_arrays(at, pa.array(x.astype(np.int32))) for x in (term, times)]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["toxic"], *lists], ["doc_id", "toxic", "terms", "times"])
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["toxic"], pa.array(repeated), *lists], ["doc_id", "toxic", "repeated", "terms", "times"]
+            )
 
+    # Examples of one label and one most repeated word lie together, so that whole blocks can be passed over.
     table = (
-        examples.mapInArrow(vectors, "doc_id long, toxic int, terms array<int>, times array<int>")
-        .orderBy("toxic", "doc_id", "terms", "times")
+        examples.mapInArrow(vectors, "doc_id long, toxic int, repeated int, terms array<int>, times array<int>")
+        .orderBy("toxic", "repeated", "doc_id", "terms", "times")
+        .drop("repeated")
         .toArrow()
-        .combine_chunks()
     )
+    sent.destroy()
     toxic = table["toxic"].to_numpy().astype(np.float64)
-    lengths = pc.list_value_length(table["terms"]).to_numpy().astype(np.int64)
-    owner = np.repeat(np.arange(len(table)), lengths)
-    term, times = (pc.list_flatten(table[c]).to_numpy() for c in ("terms", "times"))
-    # Examples of one label and one most repeated word lie together, so that whole blocks can be passed over.
-    by_times = np.lexsort((-times, owner))
-    has, first = np.unique(owner[by_times], return_index=True)
-    repeated = np.full(len(table), -1)
-    repeated[has] = term[by_times][first]
-    order = np.lexsort((repeated, toxic))
-    place = np.argsort(order)
-    none = lengths == 0
+    none = pc.list_value_length(table["terms"]).to_numpy() == 0
     share = float((toxic[none].sum() + 2) / (none.sum() + 20))
-    model = Examples(terms, weights, table["doc_id"].to_numpy()[order], toxic[order], share)
-    model.fill(place[owner], term, times)
+    model = Examples(terms, weights, table["doc_id"].to_numpy(), toxic, share)
+    model.fill_from(lengths, _term_counts(table))
     return model
 
 
+def _vocabulary(examples: DataFrame, n_examples: int, n_toxic: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The examples' terms, sorted, with their weights and the number of examples that have them."""
+    counts = examples.mapInArrow(_examples_with, "term long, n long, hits long").groupBy("term").agg(
+        F.sum("n").alias("n"), F.sum("hits").alias("hits")
+    ).toArrow()
+    terms = counts["term"].to_numpy().view(np.uint64)
+    order = np.argsort(terms)
+    n = counts["n"].to_numpy()[order]
+    return terms[order], term_weights(n, counts["hits"].to_numpy()[order], n_examples, n_toxic), n
+
+
+def _term_counts(table: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(example, term, times) of a few examples at a time."""
+    start = 0
+    for batch in table.to_batches(max_chunksize=4 * BLOCK):
+        lengths = pc.list_value_length(batch["terms"]).to_numpy()
+        owner = np.repeat(np.arange(start, start + batch.num_rows), lengths)
+        yield owner, *(pc.list_flatten(batch[c]).to_numpy() for c in ("terms", "times"))
+        start += batch.num_rows
+
+
 def score_toxicity(docs: DataFrame, model: Examples) -> DataFrame:
     """Per row: doc_id, held_out, score (0 to 1), predicted and evidence, the nearest examples' ids."""
     sent = docs.sparkSession.sparkContext.broadcast(model)

@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -322,6 +323,31 @@ def test_toxicity_of_held_out_documents(spark):
     assert len(right) >= 0.98 * len(held)
 
 
+def test_example_index_is_filled_in_little_memory():
+    """Filling needs little beyond the postings themselves, and parts give what all examples at once give."""
+    n, each, n_terms = 2000, 500, 5000
+    draw = np.random.default_rng(4)
+    term = np.concatenate([np.sort(draw.choice(n_terms, each, replace=False)) for _ in range(n)]).astype(np.int32)
+    times = draw.integers(1, 9, len(term), np.int32)
+
+    def empty():
+        return toxicity.Examples(np.arange(n_terms, dtype=np.uint64), np.ones(n_terms), np.arange(n), np.zeros(n), 0.1)
+
+    def parts():
+        for i in range(0, n, 100):
+            some = slice(i * each, (i + 100) * each)
+            yield np.repeat(np.arange(i, i + 100), each), term[some], times[some]
+
+    whole, model = empty(), empty()
+    whole.fill(np.repeat(np.arange(n), each), term, times)
+    tracemalloc.start()
+    model.fill_from(np.bincount(term, minlength=n_terms), parts())
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12 * len(term)
+    assert all(np.array_equal(getattr(model, a), getattr(whole, a)) for a in ("starts", "owner", "own"))
+
+
 def test_toxic_word_in_long_clean_text(spark):
     """Clean examples count too: one foul word makes a short text toxic, but not a long one like the clean examples."""
     draw = random.Random(3)
