@@ -131,3 +131,23 @@ def test_kept_checks_equal_the_full_suite(spark, scratch):
     for n, stop in ((1, loads[0]), (50, loads[50]), (None, None)):
         got = jobs.incremental_check_suite(spark, folder, work, loads_per_step=60, max_loads=n)
         assert _rows(got) == _rows(checks.check_suite(ShopModels(spark, folder, as_of=stop)))
+
+
+def test_a_step_moves_its_rows_once(spark, scratch):
+    """Picking one row per key and load places the rows as they are written; an exact copy or an older batch is dropped."""
+    rows = spark.createDataFrame(
+        [(k, load, b) for k in range(300) for load in ("a", "b") for b in (1, 2, 2)], "order_id long, load_id string, batch long"
+    )
+    log = KeyedLog(spark, tempfile.mkdtemp(prefix="log-", dir=scratch), "order_id", rows.schema)
+    one = log.one_per_load(rows, newest="batch")
+    plan = one._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    log.write(1, one)
+    assert _rows(log.brought(1)) == _rows(rows.where("batch = 2").distinct())
+
+
+def test_marts_store_no_text_that_they_do_not_read(spark, scratch):
+    work = tempfile.mkdtemp(prefix="text-", dir=scratch)
+    jobs.order_fact_changes(spark, data_dir("sf0.001"), work, max_loads=3)
+    stored = spark.read.parquet(f"{work}/raw/order_items")
+    assert stored.count() > 0 and stored.where("sku IS NOT NULL OR product_name IS NOT NULL").isEmpty()
