@@ -75,3 +75,13 @@ def test_few_failing_values_do_not_move_all_rows(spark):
         assert sorted((r.row_key, r.rule_ids) for r in broken.collect()) == [(0, [7]), (1, [7])]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_only_values_of_several_rows_are_followed(spark):
+    """A row that is sent again doesn't clash with itself; a row without a key counts as one more row."""
+    cells = spark.createDataFrame(
+        [(1, "u", b"again", b"k1"), (1, "u", b"again", b"k1"), (1, "u", b"two", b"k1"), (1, "u", b"two", b"k2"),
+         (1, "u", b"keyless", None), (1, "u", b"keyless", b"k3"), (2, "c", b"child", b"k1"), (2, "c", b"child", b"k2")],
+        "rule_id long, role string, value binary, row_key binary",
+    )
+    assert {(r.rule_id, bytes(r.item)) for r in issues._shared_values(cells).collect()} == {(1, b"two"), (1, b"keyless")}
