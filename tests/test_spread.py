@@ -64,3 +64,17 @@ def test_a_log_gives_back_the_rows_of_one_step(spark, tmp_path):
         log.write(step, spark.range(3).select(F.col("id").alias("k"), F.lit(text).alias("v")))
     assert sorted(map(tuple, log.brought(2).collect())) == [(0, "b"), (1, "b"), (2, "b")]
     assert log.brought(3).count() == 0
+
+
+def test_rows_are_compared_by_more_tasks_for_each_unique_column(spark, monkeypatch):
+    """Values that repeat, nulls and a row without a key are found as ever. Rows are made up for the test."""
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 20)
+    compared = []
+    monkeypatch.setattr(quality, "read_back", lambda rows, name: compared.append(rows) or rows)
+    code = F.when(F.col("id") < 3, "same").when(F.col("id") != 5, F.col("id").cast("string"))
+    rows = spark.range(300).select(F.when(F.col("id") != 1, F.col("id")).alias("id"), code.alias("code"), F.lit("L1").alias("load_id"))
+    rules = [quality.Rule(1, "codes", "id", "unique"), quality.Rule(2, "codes", "code", "unique"), quality.Rule(3, "codes", "code", "not_null")]
+    broken = quality.broken_rows("codes", {"codes": rows}, rules, {"codes": "id"})
+    assert {(r.row_key, tuple(r.rule_ids)) for r in broken.collect()} == {(0, (2,)), (None, (2,)), (2, (2,)), (5, (3,))}
+    plan = compared[0]._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"hashpartitioning\(rule_id#\d+L, value#\d+, 15\), REPARTITION_BY_NUM", plan)) == 2
