refresh_warehouse: check the stored staging tables rule by rule

Symptom: refresh_warehouse spilled while it ran the declared checks.
Evidence: on 40 times sf0.1 (0.47 GB, 6 tasks in a 5 GB heap) one stage grouped the values of all rules at once; it spilled 10414 MB of memory as 1174 MB on disk, and its largest task held 604 MB.
Fix: the staging tables are stored by then, so each rule that compares rows reads its own columns and groups its own values; jobs that compute staging tables on the way still read them once.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2768 -> 2180 s, shuffle 6.53 -> 6.41 GB, spill 1.68 -> 0.00 GB, read 4.09 -> 6.81 GB, longest task 79 -> 26 s, peak JVM execution memory of a task 1007 -> 436 MB; at 6 GB of input CPU 16423 -> 13317 s, shuffle 39.11 -> 40.89 GB, spill 29.93 -> 10.19 GB, read 24.92 -> 41.41 GB, longest task 110 -> 52 s, peak JVM execution memory of a task 1074 -> 940 MB; with hot keys, at 1 GB of input CPU 2346 -> 2581 s, shuffle 6.27 -> 6.18 GB, spill 1.64 -> 0.00 GB, read 3.93 -> 6.49 GB, longest task 65 -> 32 s, peak JVM execution memory of a task 1007 -> 403 MB.

@@ -88,7 +88,7 @@ def refresh_with_quarantine(m: ShopModels) -> DataFrame:
 def refresh(m: ShopModels) -> list[tuple[str, bool, int | None]]:
     """Run every step; return (mart, built, rows) per mart."""
     staged = load_staging(m)
-    suite = publish_table(quality.check_suite(staged, m.quality_rules), "check_report", AUDIT_DB)
+    suite = publish_table(quality.check_suite(staged, m.quality_rules, stored=True), "check_report", AUDIT_DB)
     with_refs = suite.join(m.quality_rules.select("rule_id", "ref_table"), "rule_id")
     gate = {r["mart"]: r["built"] for r in quality.mart_gate(with_refs, MART_INPUTS).collect()}
     builders = {

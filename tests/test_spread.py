@@ -78,3 +78,14 @@ def test_rows_are_compared_by_more_tasks_for_each_unique_column(spark, monkeypat
     assert {(r.row_key, tuple(r.rule_ids)) for r in broken.collect()} == {(0, (2,)), (None, (2,)), (2, (2,)), (5, (3,))}
     plan = compared[0]._jdf.queryExecution().executedPlan().toString()
     assert len(re.findall(r"hashpartitioning\(rule_id#\d+L, value#\d+, 15\), REPARTITION_BY_NUM", plan)) == 2
+
+
+def test_stored_tables_are_checked_rule_by_rule_with_the_same_failures(spark, monkeypatch, sample):
+    monkeypatch.setattr(loads, "ROWS_PER_TASK", 20)
+    m = ShopModels(spark, sample[0])
+    tables, rules = {t: rows.checkpoint() for t, rows in m.staging_tables().items()}, quality.read_rules(m.quality_rules)
+    found = quality.check_failures(tables, rules, stored=True)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("REPARTITION_BY_NUM") == sum(r.check_name == "unique" for r in rules)
+    once = {r.rule_id: r.failures for r in quality.check_failures(tables, rules).collect() if r.failures}
+    assert {r.rule_id: r.failures for r in found.collect() if r.failures} == once
